@@ -208,3 +208,8 @@ def word_counts(lines: DataFrame, line: str = "line", keep_empty: bool = True) -
 def word_count_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word count over the feed's lines treated as one text file."""
     return word_counts(key_lines(spark, base_dir))
+
+
+def replay_tumbling_sum_flush(spark: SparkSession, base_dir: str) -> DataFrame:
+    """2 s tumbling sums under ascending watermarks, every window closed at the end."""
+    return ascending_tumbling_sums(key_lines(spark, base_dir))
