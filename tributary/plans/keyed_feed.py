@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions import text as T
+from tributary.operators.patterns import match_pattern
 from tributary.operators.watermark import counts_in_window, lateness_class, with_watermark_before
 from tributary.operators.windows import with_window
 from tributary.sources.tables import load_table
-from tributary.sources.topics import (KEYED, KEYED_TIME, KEYED_TIME_TRIMMED, Layout,
+from tributary.sources.topics import (KEYED, KEYED_TIME, KEYED_TIME_TRIMMED, PATTERN_EVENTS, Layout,
                                       parse_lines)
 
 SECOND = 1000
@@ -213,3 +214,34 @@ def word_count_text(spark: SparkSession, base_dir: str) -> DataFrame:
 def replay_tumbling_sum_flush(spark: SparkSession, base_dir: str) -> DataFrame:
     """2 s tumbling sums under ascending watermarks, every window closed at the end."""
     return ascending_tumbling_sums(key_lines(spark, base_dir))
+
+
+# --- sequence patterns ------------------------------------------------------------
+
+def pattern_events(lines: DataFrame, delay_ms: int = 5 * SECOND,
+                   carried_max: int | None = None) -> DataFrame:
+    """Trimmed ``id,time,count`` events, minus those older than the watermark
+    (largest earlier arrival-order time minus ``delay_ms``) when they arrive."""
+    parsed = parse_lines(lines, PATTERN_EVENTS).select("msg_id", "arrival_ts", "id", "time", "count")
+    marked = with_watermark_before(parsed, "time", delay_ms, carried_max=carried_max)
+    return marked.where(F.col("wm").isNull() | (F.col("time") >= F.col("wm"))).drop("wm")
+
+
+def key_pattern(lines: DataFrame, emit: str = "all") -> DataFrame:
+    """An ``a`` event, directly followed by a count above 2, then 2 to 4
+    events whose id contains ``a``, over the unkeyed time-ordered sequence."""
+    ev = pattern_events(lines).select("msg_id", "id", "time", "count")
+    m = match_pattern(ev, ["time", "msg_id"], start=F.col("id") == "a",
+                      middle=F.col("count") > 2, end=F.col("id").contains("a"), emit=emit)
+    return m.select("start_msg_id", "k", "end_msg_id", F.col("start_id").alias("id"),
+                    F.col("start_time").alias("time"), F.col("start_count").alias("count"))
+
+
+def key_pattern_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every match of the three-stage pattern, one row per (start, k)."""
+    return key_pattern(key_lines(spark, base_dir), "all")
+
+
+def key_pattern_longest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The longest match of the three-stage pattern per start event."""
+    return key_pattern(key_lines(spark, base_dir), "longest")
