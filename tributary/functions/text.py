@@ -47,6 +47,7 @@ def jvm_trim(c: str | Column) -> Column:
 
 
 def is_digits(c: str | Column) -> Column:
+    """Non-empty and made only of ASCII digits."""
     return col(c).rlike(DIGITS)
 
 

@@ -16,7 +16,7 @@ associative, so they are computed as a two-level parallel prefix scan:
    range, whose exclusive prefix is a tiny window and is broadcast back.
 
 The broadcast side is bounded by the number of ranges, never by the data.
-The scanned ranges are checkpointed before the totals are taken: range
+The scanned ranges are written once before the totals are taken: range
 bounds are sampled per shuffle, so two independent reads of the same
 repartition could disagree on which rows form range ``i``.  Reading one
 materialized copy keeps totals and rows consistent and cuts the lineage, so
@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.session import checkpoint_root
+from tributary.session import checkpoint_root, work_dir
 
 _NONE = -(2**63)  # sentinel for "no earlier row" in running maxima
 
@@ -121,7 +121,11 @@ def running(df: DataFrame, order_by: list[str], aggs: list[Running],
     schema = T.StructType(
         ordered.schema.fields + [T.StructField(o, T.LongType(), False) for o in locals_]
     )
-    scanned = ordered.mapInArrow(_local_scan(aggs, inputs, locals_), schema).checkpoint(eager=True)
+    # One written copy in the shared checkpoint folder: totals and rows read
+    # the same ranges, and the lineage stops here.
+    copy = work_dir(spark, "ordered-scan")
+    ordered.mapInArrow(_local_scan(aggs, inputs, locals_), schema).write.parquet(copy)
+    scanned = spark.read.parquet(copy)
 
     # Per-range totals, then the exclusive prefix over ranges: at most n rows.
     totals = scanned.groupBy("__range").agg(

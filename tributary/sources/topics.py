@@ -76,22 +76,27 @@ def _typed(raw: Column, f: Field) -> Column:
     return value
 
 
-def reject_reason(line: str | Column, layout: Layout) -> Column:
-    """Why a line fails ``layout``, or null when it parses."""
-    c = T.col(line)
-    parts = T.fields(c)
+def _reason(line: Column, size: Column, typed: list[Column], layout: Layout) -> Column:
     bad_number = F.lit(False)
-    for f in layout.numeric():
-        bad_number = bad_number | _typed(F.get(parts, f.position - 1), f).isNull()
+    for t in typed:
+        bad_number = bad_number | t.isNull()
     return (
-        F.when(c.isNull(), F.lit("null"))
-        .when(F.length(c) == 0, F.lit("empty"))
-        .when(c.contains(layout.marker), F.lit("marker"))
-        .when(F.size(parts) < layout.min_fields, F.lit("too_few_fields"))
+        F.when(line.isNull(), F.lit("null"))
+        .when(F.length(line) == 0, F.lit("empty"))
+        .when(line.contains(layout.marker), F.lit("marker"))
+        .when(size < layout.min_fields, F.lit("too_few_fields"))
         .when(bad_number, F.lit("bad_number"))
     )
 
 
+def reject_reason(line: str | Column, layout: Layout) -> Column:
+    """Why a line fails ``layout``, or null when it parses (a single expression)."""
+    c = T.col(line)
+    parts = T.fields(c)
+    typed = [_typed(F.get(parts, f.position - 1), f) for f in layout.numeric()]
+    return _reason(c, F.size(parts), typed, layout)
+
+
 def parse_lines(df: DataFrame, layout: Layout, line: str = "line",
                 keep_invalid: bool = False) -> DataFrame:
     """Add one typed column per layout field.
