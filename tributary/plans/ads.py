@@ -17,7 +17,12 @@ from tributary.operators.scan import Running, running
 from tributary.operators.watermark import counts_in_window, with_watermark_before
 from tributary.operators.windows import with_window
 from tributary.sources.tables import load_table
+from pyspark.sql.streaming import StreamingQuery
+
+from tributary.plans.feeds import EventTimeJob
+from tributary.session import work_dir
 from tributary.sources.topics import ADS, CLICKS, parse_lines
+from tributary.streaming.topic import deliver, replayed_topic
 
 SECOND = 1000
 MINUTE = 60 * SECOND
@@ -55,9 +60,29 @@ def window_join(click_rows: DataFrame, serve_rows: DataFrame, size_ms: int = 10
         T.millis_to_timestamp("ws").alias("window_start"))
 
 
+def start_window_join(click_stream: DataFrame, ad_stream: DataFrame, out_dir: str,
+                      checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Stream-stream window join of two topic streams into a Parquet table.
+
+    Every valid event is kept whenever it arrives, so join state is not
+    bounded by a watermark; :func:`watermarked_window_join` is the bounded
+    form that drops events arriving after their window closed.
+    """
+    pairs = window_join(parse_lines(click_stream, CLICKS), parse_lines(ad_stream, ADS))
+    return (pairs.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+            .queryName("click_ad_window_join").trigger(**(trigger or {"availableNow": True}))
+            .start(out_dir))
+
+
 def click_ad_window_join(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clicks paired with serves of the same ad in the same 10 s window."""
-    return window_join(clicks(spark, base_dir), serves(spark, base_dir))
+    """Clicks paired with serves of the same ad in the same 10 s window, with
+    both topics read as streams."""
+    root = work_dir(spark, "click-ad-window-join")
+    deliver(load_table(spark, base_dir, "click_log"), f"{root}/clicks")
+    deliver(load_table(spark, base_dir, "ad_log"), f"{root}/ads")
+    start_window_join(replayed_topic(spark, f"{root}/clicks"), replayed_topic(spark, f"{root}/ads"),
+                      f"{root}/pairs", f"{root}/_checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/pairs")
 
 
 def interval_join(click_rows: DataFrame, serve_rows: DataFrame,
@@ -210,9 +235,16 @@ def user_click_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.col("events").cast("bigint").alias("clicks"))
 
 
+SLIDING_CLICK_COUNT_PER_AD = EventTimeJob(
+    "sliding_click_count_per_ad", "click_log", CLICKS, "emit_time",
+    lambda lines, carried: sliding_clicks_per_ad(parse_lines(lines, CLICKS), carried),
+    ("ad_id", "window_start", "window_end"), ("clicks",))
+
+
 def sliding_click_count_per_ad(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clicks per ad in sliding 10 s / 5 s event-time windows, 5 s watermark."""
-    return sliding_clicks_per_ad(clicks(spark, base_dir))
+    """Clicks per ad in sliding 10 s / 5 s event-time windows, 5 s watermark,
+    consumed as a checkpointed stream."""
+    return SLIDING_CLICK_COUNT_PER_AD.run_stream(spark, base_dir)
 
 
 # --- publishing ---------------------------------------------------------------------
@@ -235,7 +267,6 @@ def publish_clicks_to_topic(spark: SparkSession, base_dir: str, out_dir: str | N
     Without Kafka options the topic is a folder under the session's
     checkpoint root; the published records are read back and returned.
     """
-    from tributary.session import work_dir
     from tributary.sources.messages import publish
 
     target = out_dir or work_dir(spark, "click-topic")

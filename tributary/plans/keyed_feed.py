@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions import text as T
 from tributary.operators.patterns import match_pattern
+from tributary.plans.feeds import EventTimeJob
 from tributary.operators.watermark import counts_in_window, lateness_class, with_watermark_before
 from tributary.operators.windows import with_window
 from tributary.sources.tables import load_table
@@ -41,19 +42,19 @@ def watermarked_events(lines: DataFrame, layout: Layout, delay_ms: int,
     return events.withColumn("ts", T.millis_to_timestamp("t"))
 
 
-# --- windowed counts and sums -------------------------------------------------
+# --- event-time windows ------------------------------------------------------------
 
-def sliding_counts(lines: DataFrame, carried_max: int | None = None) -> DataFrame:
-    """Per key, 10 s windows sliding by 5 s, 5 s watermark: counted rows ``n``."""
-    ev = watermarked_events(lines, KEYED_TIME, 5 * SECOND, carried_max)
-    win = with_window(ev, "ts", 10 * SECOND, 5 * SECOND)
-    return (win.where(counts_in_window("wm", "window_end_ms"))
-            .groupBy(*WINDOW_COLUMNS).agg(F.count(F.lit(1)).alias("n")))
+def _counted(lines: DataFrame, layout: Layout, delay_ms: int, carried: int | None, size_ms: int,
+             slide_ms: int | None = None, offset_ms: int = 0, lateness_ms: int = 0) -> DataFrame:
+    """Valid events expanded to their windows, keeping only the counted ones."""
+    ev = watermarked_events(lines, layout, delay_ms, carried)
+    win = with_window(ev, "ts", size_ms, slide_ms, offset_ms)
+    return win.where(counts_in_window("wm", "window_end_ms", lateness_ms))
 
 
-def sliding_key_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sliding 10 s / 5 s event-time count per key with a 5 s watermark."""
-    return sliding_counts(key_lines(spark, base_dir))
+def _sliding_counts(lines: DataFrame, carried: int | None) -> DataFrame:
+    return (_counted(lines, KEYED_TIME, 5 * SECOND, carried, 10 * SECOND, 5 * SECOND)
+            .groupBy(*WINDOW_COLUMNS).agg(F.count(F.lit(1)).alias("n")))
 
 
 def offset_window_rows(lines: DataFrame, carried_max: int | None = None) -> DataFrame:
@@ -64,19 +65,11 @@ def offset_window_rows(lines: DataFrame, carried_max: int | None = None) -> Data
     return win.withColumn("class", lateness_class("wm", "window_end_ms", 5 * SECOND))
 
 
-def tumbling_offset_count_late(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Offset tumbling count per key that keeps late rows within the allowed lateness."""
-    rows = offset_window_rows(key_lines(spark, base_dir))
-    return (rows.where(F.col("class") != "dropped")
+def _offset_counts(lines: DataFrame, carried: int | None) -> DataFrame:
+    return (offset_window_rows(lines, carried).where(F.col("class") != "dropped")
             .groupBy(*WINDOW_COLUMNS).agg(F.count(F.lit(1)).alias("n")))
 
 
-def late_row_classes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each valid event labelled on_time, late or dropped for its window."""
-    rows = offset_window_rows(key_lines(spark, base_dir))
-    return rows.select("msg_id", "key", "window_start", "class")
-
-
 def window_firings(rows: DataFrame) -> DataFrame:
     """The firing log implied by classified rows.
 
@@ -102,58 +95,111 @@ def window_firings(rows: DataFrame) -> DataFrame:
     return first.unionByName(late)
 
 
-def late_window_firings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Firing log of offset tumbling windows with allowed lateness."""
-    return window_firings(offset_window_rows(key_lines(spark, base_dir)))
-
-
-def sliding_average_time(lines: DataFrame, carried_max: int | None = None) -> DataFrame:
-    """Sliding 10 s / 5 s windows: count and truncated mean event time in ms."""
-    ev = watermarked_events(lines, KEYED_TIME_TRIMMED, 5 * SECOND, carried_max)
-    win = with_window(ev, "ts", 10 * SECOND, 5 * SECOND)
+def _time_sums(lines: DataFrame, carried: int | None) -> DataFrame:
     # Sum in decimal(38,0) so a busy window cannot overflow 64 bits.
-    return (win.where(counts_in_window("wm", "window_end_ms"))
+    return (_counted(lines, KEYED_TIME_TRIMMED, 5 * SECOND, carried, 10 * SECOND, 5 * SECOND)
             .groupBy(*WINDOW_COLUMNS)
-            .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("t").cast("decimal(38,0)")).alias("__sum"))
-            .select(*WINDOW_COLUMNS, "n",
-                    F.expr("__sum div n").cast("double").alias("avg_ms")))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("t").cast("decimal(38,0)")).alias("sum_t")))
 
 
-def sliding_truncated_average(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per key and sliding window, the event-time mean truncated to whole ms."""
-    return sliding_average_time(key_lines(spark, base_dir))
+def _truncated_average(parts: DataFrame) -> DataFrame:
+    return parts.select(*WINDOW_COLUMNS, F.col("n").cast("bigint").alias("n"),
+                        F.expr("sum_t div n").cast("double").alias("avg_ms"))
 
 
-def sliding_average_count(lines: DataFrame, carried_max: int | None = None) -> DataFrame:
-    ev = watermarked_events(lines, KEYED, 5 * SECOND, carried_max)
-    win = with_window(ev, "ts", 10 * SECOND, 5 * SECOND)
-    return (win.where(counts_in_window("wm", "window_end_ms"))
+def _count_sums(lines: DataFrame, carried: int | None) -> DataFrame:
+    return (_counted(lines, KEYED, 5 * SECOND, carried, 10 * SECOND, 5 * SECOND)
             .groupBy(*WINDOW_COLUMNS)
-            .agg(F.count(F.lit(1)).alias("n"), F.avg("count").alias("avg_count")))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("count").alias("sum_c")))
+
+
+def _exact_average(parts: DataFrame) -> DataFrame:
+    return parts.select(*WINDOW_COLUMNS, F.col("n").cast("bigint").alias("n"),
+                        (F.col("sum_c") / F.col("n")).cast("double").alias("avg_count"))
+
+
+def _tumbling_sums(size_ms: int, delay_ms: int):
+    def partials(lines: DataFrame, carried: int | None) -> DataFrame:
+        return (_counted(lines, KEYED, delay_ms, carried, size_ms)
+                .groupBy(*WINDOW_COLUMNS).agg(F.sum("count").alias("total")))
+    return partials
+
+
+_WINDOW_KEY = tuple(WINDOW_COLUMNS)
+
+SLIDING_KEY_COUNT = EventTimeJob(
+    "sliding_key_count", "key_lines", KEYED_TIME, "t", _sliding_counts, _WINDOW_KEY, ("n",))
+TUMBLING_OFFSET_COUNT_LATE = EventTimeJob(
+    "tumbling_offset_count_late", "key_lines", KEYED_TIME, "t", _offset_counts, _WINDOW_KEY, ("n",))
+LATE_ROW_CLASSES = EventTimeJob(
+    "late_row_classes", "key_lines", KEYED_TIME, "t",
+    lambda lines, c: offset_window_rows(lines, c).select("msg_id", "key", "window_start", "class"),
+    ("msg_id",))
+LATE_WINDOW_FIRINGS = EventTimeJob(
+    "late_window_firings", "key_lines", KEYED_TIME, "t",
+    lambda lines, c: offset_window_rows(lines, c).select(
+        "msg_id", "arrival_ts", "key", "window_start", "window_end", "class"),
+    ("msg_id",), finish=window_firings)
+SLIDING_TRUNCATED_AVERAGE = EventTimeJob(
+    "sliding_truncated_average", "key_lines", KEYED_TIME_TRIMMED, "t", _time_sums, _WINDOW_KEY,
+    ("n", "sum_t"), _truncated_average)
+SLIDING_EXACT_AVERAGE = EventTimeJob(
+    "sliding_exact_average", "key_lines", KEYED, "t", _count_sums, _WINDOW_KEY,
+    ("n", "sum_c"), _exact_average)
+TUMBLING_PARSED_SUM = EventTimeJob(
+    "tumbling_parsed_sum", "key_lines", KEYED, "t", _tumbling_sums(10 * SECOND, 5 * SECOND),
+    _WINDOW_KEY, ("total",))
+# Ascending timestamps: the watermark trails the largest time by 1 ms.  At
+# the end of a bounded replay every window still open is emitted, which the
+# combined result already holds.
+REPLAY_TUMBLING_SUM_FLUSH = EventTimeJob(
+    "replay_tumbling_sum_flush", "key_lines", KEYED, "t", _tumbling_sums(2 * SECOND, 1),
+    _WINDOW_KEY, ("total",))
 
 
-def sliding_exact_average(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per key and sliding window, the exact mean of the count field."""
-    return sliding_average_count(key_lines(spark, base_dir))
+def sliding_key_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sliding 10 s / 5 s event-time count per key with a 5 s watermark, as a stream."""
+    return SLIDING_KEY_COUNT.run_stream(spark, base_dir)
+
+
+def topic_sliding_count_restart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sliding key count as a named, checkpointed, resumable topic consumer."""
+    return SLIDING_KEY_COUNT.run_stream(spark, base_dir)
+
 
+def tumbling_offset_count_late(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Offset tumbling count per key keeping rows within the allowed lateness, as a stream."""
+    return TUMBLING_OFFSET_COUNT_LATE.run_stream(spark, base_dir)
+
+
+def late_row_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each valid event labelled on_time, late or dropped for its window."""
+    return LATE_ROW_CLASSES.run_stream(spark, base_dir)
 
-def tumbling_sums(lines: DataFrame, size_ms: int, delay_ms: int,
-                  carried_max: int | None = None) -> DataFrame:
-    """Per key and tumbling window, the sum of the count field of counted rows."""
-    ev = watermarked_events(lines, KEYED, delay_ms, carried_max)
-    win = with_window(ev, "ts", size_ms)
-    return (win.where(counts_in_window("wm", "window_end_ms"))
-            .groupBy(*WINDOW_COLUMNS).agg(F.sum("count").alias("total")))
+
+def late_window_firings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Firing log of offset tumbling windows with allowed lateness."""
+    return LATE_WINDOW_FIRINGS.run_stream(spark, base_dir)
+
+
+def sliding_truncated_average(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per key and sliding window, the event-time mean truncated to whole ms."""
+    return SLIDING_TRUNCATED_AVERAGE.run_stream(spark, base_dir)
+
+
+def sliding_exact_average(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per key and sliding window, the exact mean of the count field."""
+    return SLIDING_EXACT_AVERAGE.run_stream(spark, base_dir)
 
 
 def tumbling_parsed_sum(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed parse, then 10 s tumbling sums per key under a 5 s watermark."""
-    return tumbling_sums(key_lines(spark, base_dir), 10 * SECOND, 5 * SECOND)
+    """Typed parse, then 10 s tumbling sums per key under a 5 s watermark, as a stream."""
+    return TUMBLING_PARSED_SUM.run_stream(spark, base_dir)
 
 
-def ascending_tumbling_sums(lines: DataFrame, carried_max: int | None = None) -> DataFrame:
-    """2 s tumbling sums under an ascending-timestamp watermark (delay 1 ms)."""
-    return tumbling_sums(lines, 2 * SECOND, 1, carried_max)
+def replay_tumbling_sum_flush(spark: SparkSession, base_dir: str) -> DataFrame:
+    """2 s tumbling sums of a replayed feed, every window closed at the end."""
+    return REPLAY_TUMBLING_SUM_FLUSH.run_stream(spark, base_dir)
 
 
 # --- processing-time windows and plain counts ---------------------------------
@@ -211,15 +257,11 @@ def word_count_text(spark: SparkSession, base_dir: str) -> DataFrame:
     return word_counts(key_lines(spark, base_dir))
 
 
-def replay_tumbling_sum_flush(spark: SparkSession, base_dir: str) -> DataFrame:
-    """2 s tumbling sums under ascending watermarks, every window closed at the end."""
-    return ascending_tumbling_sums(key_lines(spark, base_dir))
-
 
 # --- sequence patterns ------------------------------------------------------------
 
-def pattern_events(lines: DataFrame, delay_ms: int = 5 * SECOND,
-                   carried_max: int | None = None) -> DataFrame:
+def pattern_events(lines: DataFrame, carried_max: int | None = None,
+                   delay_ms: int = 5 * SECOND) -> DataFrame:
     """Trimmed ``id,time,count`` events, minus those older than the watermark
     (largest earlier arrival-order time minus ``delay_ms``) when they arrive."""
     parsed = parse_lines(lines, PATTERN_EVENTS).select("msg_id", "arrival_ts", "id", "time", "count")
@@ -227,21 +269,30 @@ def pattern_events(lines: DataFrame, delay_ms: int = 5 * SECOND,
     return marked.where(F.col("wm").isNull() | (F.col("time") >= F.col("wm"))).drop("wm")
 
 
-def key_pattern(lines: DataFrame, emit: str = "all") -> DataFrame:
+def match_key_pattern(events: DataFrame, emit: str = "all") -> DataFrame:
     """An ``a`` event, directly followed by a count above 2, then 2 to 4
     events whose id contains ``a``, over the unkeyed time-ordered sequence."""
-    ev = pattern_events(lines).select("msg_id", "id", "time", "count")
-    m = match_pattern(ev, ["time", "msg_id"], start=F.col("id") == "a",
-                      middle=F.col("count") > 2, end=F.col("id").contains("a"), emit=emit)
+    m = match_pattern(events.select("msg_id", "id", "time", "count"), ["time", "msg_id"],
+                      start=F.col("id") == "a", middle=F.col("count") > 2,
+                      end=F.col("id").contains("a"), emit=emit)
     return m.select("start_msg_id", "k", "end_msg_id", F.col("start_id").alias("id"),
                     F.col("start_time").alias("time"), F.col("start_count").alias("count"))
 
 
+KEY_PATTERN_MATCHES = EventTimeJob(
+    "key_pattern_matches", "key_lines", PATTERN_EVENTS, "time", pattern_events, ("msg_id",),
+    finish=lambda ev: match_key_pattern(ev, "all"))
+KEY_PATTERN_LONGEST = EventTimeJob(
+    "key_pattern_longest", "key_lines", PATTERN_EVENTS, "time", pattern_events, ("msg_id",),
+    finish=lambda ev: match_key_pattern(ev, "longest"))
+
+
 def key_pattern_matches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every match of the three-stage pattern, one row per (start, k)."""
-    return key_pattern(key_lines(spark, base_dir), "all")
+    """Every match of the three-stage pattern, one row per (start, k); events are
+    read as a stream and matched over the whole ordered sequence."""
+    return KEY_PATTERN_MATCHES.run_stream(spark, base_dir)
 
 
 def key_pattern_longest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The longest match of the three-stage pattern per start event."""
-    return key_pattern(key_lines(spark, base_dir), "longest")
+    return KEY_PATTERN_LONGEST.run_stream(spark, base_dir)
