@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pyspark.sql.streaming import StreamingQuery
+
+from tributary.session import work_dir
 from tributary.sources.tables import load_table
+from tributary.streaming.sink import append_batch, latest_per_key
+from tributary.streaming.stateful import changelog_stream
+from tributary.streaming.topic import deliver
 
 AGE_SUM_BY_SEX_AND_ID = """
 SELECT id, sum(age) AS age_sum
@@ -42,9 +48,44 @@ def age_sum_sql(spark: SparkSession, rows: DataFrame, bound: int = 192) -> DataF
     return spark.sql(AGE_SUM_BY_SEX_AND_ID.format(view=view), args={"bound": bound})
 
 
+# The streaming form keeps ``sex`` in its output so each update can be
+# matched to its group; the reported result then drops it.
+AGE_SUM_BY_SEX_AND_ID_TRACKED = """
+SELECT sex, id, sum(age) AS age_sum
+FROM {view}
+WHERE id < :bound
+GROUP BY sex, id
+"""
+
+
+def replay_profiles(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
+    """The profile table replayed as a stream in ``seq`` order."""
+    table = profiles(spark, base_dir)
+    deliver(table, f"{root}/source", order_by=("seq",))
+    return spark.readStream.schema(table.schema).parquet(f"{root}/source")
+
+
+def start_updates(stream_result: DataFrame, root: str, name: str,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Run a streaming aggregate in update mode, appending each batch's updated rows."""
+    def each(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch, f"{root}/updates", batch_id)
+
+    return (stream_result.writeStream.outputMode("update").foreachBatch(each)
+            .option("checkpointLocation", f"{root}/_checkpoint").queryName(name)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
 def profile_age_sum_below_id(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sum of age per (sex, id) for ids below 192, selecting id and the sum."""
-    return age_sum_sql(spark, profiles(spark, base_dir))
+    """Continuous SQL over the replayed profile stream: sum of age per (sex, id)
+    for ids below 192, reported as id and the sum once the stream is consumed."""
+    root = work_dir(spark, "profile-age-sum")
+    stream = replay_profiles(spark, base_dir, root)
+    view = "profile_stream"
+    stream.createOrReplaceTempView(view)
+    query = spark.sql(AGE_SUM_BY_SEX_AND_ID_TRACKED.format(view=view), args={"bound": 192})
+    start_updates(query, root, "profile_age_sum_below_id").awaitTermination()
+    return latest_per_key(spark, f"{root}/updates", ["sex", "id"], ["age_sum"]).select("id", "age_sum")
 
 
 def age_by_id(rows: DataFrame, bound: int = 192) -> DataFrame:
@@ -53,8 +94,11 @@ def age_by_id(rows: DataFrame, bound: int = 192) -> DataFrame:
 
 
 def profile_age_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sum of age per id for ids below 192."""
-    return age_by_id(profiles(spark, base_dir))
+    """Fluent form over the replayed profile stream: sum of age per id below 192."""
+    root = work_dir(spark, "profile-age-by-id")
+    stream = replay_profiles(spark, base_dir, root)
+    start_updates(age_by_id(stream), root, "profile_age_by_id").awaitTermination()
+    return latest_per_key(spark, f"{root}/updates", ["id"], ["age_sum"])
 
 
 def changelog(rows: DataFrame, bound: int = 192) -> DataFrame:
@@ -80,15 +124,17 @@ def changelog(rows: DataFrame, bound: int = 192) -> DataFrame:
     return first.unionByName(pairs)
 
 
-def write_changelog_csv(changes: DataFrame, path: str) -> None:
-    """Write the changelog as headed CSV, replacing earlier output."""
-    changes.write.mode("overwrite").option("header", True).csv(path)
-
+def write_changelog_csv(changes: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a batch changelog as headed CSV (``mode="overwrite"`` replaces earlier output)."""
+    changes.write.mode(mode).option("header", True).csv(path)
 
-def profile_age_changelog(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Changelog of the per-(sex, id) age sum, written to CSV and read back."""
-    from tributary.session import work_dir
 
-    out = out_dir or work_dir(spark, "profile-changelog")
-    write_changelog_csv(changelog(profiles(spark, base_dir)), out)
-    return spark.read.schema(CHANGELOG_SCHEMA).option("header", True).csv(out)
+def profile_age_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Changelog of the per-(sex, id) age sum over the replayed profile stream,
+    kept as per-group state and written as CSV; returns the CSV read back."""
+    root = work_dir(spark, "profile-changelog")
+    stream = replay_profiles(spark, base_dir, root)
+    (changelog_stream(stream).writeStream.format("csv").option("header", True)
+     .option("checkpointLocation", f"{root}/_checkpoint").queryName("profile_age_changelog")
+     .trigger(availableNow=True).start(f"{root}/csv")).awaitTermination()
+    return spark.read.schema(CHANGELOG_SCHEMA).option("header", True).csv(f"{root}/csv")

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tributary.session import work_dir
 from tributary.sources.tables import load_table
+from tributary.streaming.stateful import running_min_stream
+from tributary.streaming.topic import deliver
 
 
 def readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -26,11 +29,25 @@ def running_min(rows: DataFrame, key: str = "key", order: str = "seq", value: st
     return rows.select(order, key, value, m.alias(out))
 
 
+def replayed_running_min(spark: SparkSession, base_dir: str, initial: int | None,
+                         out: str) -> DataFrame:
+    """Replay the readings in ``seq`` order through the stateful stream."""
+    root = work_dir(spark, f"running-min-{out}")
+    table = readings(spark, base_dir)
+    deliver(table, f"{root}/source", order_by=("seq",))
+    stream = spark.readStream.schema(table.schema).parquet(f"{root}/source")
+    (running_min_stream(stream, initial, out).writeStream.format("parquet")
+     .option("checkpointLocation", f"{root}/_checkpoint").queryName(f"running_min_{out}")
+     .trigger(availableNow=True).start(f"{root}/rows")).awaitTermination()
+    return spark.read.parquet(f"{root}/rows")
+
+
 def running_min_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Running minimum per key, null until the key has a non-null reading."""
-    return running_min(readings(spark, base_dir))
+    """Running minimum per key over the replayed readings, with per-key state;
+    null until the key has a non-null reading."""
+    return replayed_running_min(spark, base_dir, None, "running_min")
 
 
 def running_min_zero_initial(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Running minimum whose per-key state starts at zero."""
-    return running_min(readings(spark, base_dir), initial=0, out="state_min")
+    """Running minimum whose per-key state starts at zero, over the replayed readings."""
+    return replayed_running_min(spark, base_dir, 0, "state_min")

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.functions import text as T
+from tributary.session import work_dir
 from tributary.sources.tables import load_table
-from tributary.sources.topics import ADS, CLICKS, KEYED_TIME, Layout, parse_lines
+from tributary.sources.topics import ADS, CLICKS, KEYED, KEYED_TIME, Layout, parse_lines
+from tributary.streaming.ingest import start_ingest
+from tributary.streaming.topic import deliver, replayed_topic
 
 # Each topic with its payload layout and the field holding the event time.
 TOPIC_TIMES: dict[str, tuple[Layout, str]] = {
@@ -46,3 +50,42 @@ def delay_quantiles(delays: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def approx_arrival_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """How long valid messages take to arrive after their event time, per topic."""
     return delay_quantiles(arrival_delays(spark, base_dir))
+
+
+# --- continuous typed ingestion --------------------------------------------------------
+
+INGEST_COLUMNS = {
+    "click_log": (CLICKS, [F.col("msg_id"), F.col("arrival_ts"), F.col("user_id"), F.col("username"),
+                           F.col("ad_id"), T.millis_to_timestamp("emit_time").alias("emit_ts")]),
+    "ad_log": (ADS, [F.col("msg_id"), F.col("arrival_ts"), F.col("ad_id"), F.col("ad_name"),
+                     F.col("ad_type"), T.millis_to_timestamp("emit_time").alias("emit_ts")]),
+    "key_lines": (KEYED, [F.col("msg_id"), F.col("arrival_ts"), F.col("key"),
+                          T.millis_to_timestamp("t").alias("event_ts"), F.col("count")]),
+}
+
+
+def ingest_topic(spark: SparkSession, base_dir: str, topic: str, root: str | None = None) -> DataFrame:
+    """Replay a topic table as a stream into a typed table plus a quarantine;
+    returns the typed table once the stream has caught up."""
+    layout, columns = INGEST_COLUMNS[topic]
+    root = root or work_dir(spark, f"ingest-{topic}")
+    deliver(load_table(spark, base_dir, topic), f"{root}/topic")
+    for q in start_ingest(replayed_topic(spark, f"{root}/topic"), layout, columns, f"{root}/rows",
+                          f"{root}/quarantine", f"{root}/_checkpoint", name=f"ingest_{topic}"):
+        q.awaitTermination()
+    return spark.read.parquet(f"{root}/rows")
+
+
+def click_stream_ingest_restart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed click table from the click topic; bad messages quarantined."""
+    return ingest_topic(spark, base_dir, "click_log")
+
+
+def ad_stream_ingest_restart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed ad-serve table from the ad topic; bad messages quarantined."""
+    return ingest_topic(spark, base_dir, "ad_log")
+
+
+def key_stream_ingest_restart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed keyed events from the key-line feed; bad lines quarantined."""
+    return ingest_topic(spark, base_dir, "key_lines")
