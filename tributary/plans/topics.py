@@ -54,20 +54,24 @@ def approx_arrival_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFr
 
 # --- continuous typed ingestion --------------------------------------------------------
 
-INGEST_COLUMNS = {
-    "click_log": (CLICKS, [F.col("msg_id"), F.col("arrival_ts"), F.col("user_id"), F.col("username"),
-                           F.col("ad_id"), T.millis_to_timestamp("emit_time").alias("emit_ts")]),
-    "ad_log": (ADS, [F.col("msg_id"), F.col("arrival_ts"), F.col("ad_id"), F.col("ad_name"),
-                     F.col("ad_type"), T.millis_to_timestamp("emit_time").alias("emit_ts")]),
-    "key_lines": (KEYED, [F.col("msg_id"), F.col("arrival_ts"), F.col("key"),
-                          T.millis_to_timestamp("t").alias("event_ts"), F.col("count")]),
-}
+def _ingest_columns(topic: str) -> tuple[Layout, list]:
+    """The payload layout of a topic and the typed columns of its ingested table."""
+    if topic == "click_log":
+        return CLICKS, [F.col("msg_id"), F.col("arrival_ts"), F.col("user_id"), F.col("username"),
+                        F.col("ad_id"), T.millis_to_timestamp("emit_time").alias("emit_ts")]
+    if topic == "ad_log":
+        return ADS, [F.col("msg_id"), F.col("arrival_ts"), F.col("ad_id"), F.col("ad_name"),
+                     F.col("ad_type"), T.millis_to_timestamp("emit_time").alias("emit_ts")]
+    if topic == "key_lines":
+        return KEYED, [F.col("msg_id"), F.col("arrival_ts"), F.col("key"),
+                       T.millis_to_timestamp("t").alias("event_ts"), F.col("count")]
+    raise ValueError(f"no ingest layout for topic {topic!r}")
 
 
 def ingest_topic(spark: SparkSession, base_dir: str, topic: str, root: str | None = None) -> DataFrame:
     """Replay a topic table as a stream into a typed table plus a quarantine;
     returns the typed table once the stream has caught up."""
-    layout, columns = INGEST_COLUMNS[topic]
+    layout, columns = _ingest_columns(topic)
     root = root or work_dir(spark, f"ingest-{topic}")
     deliver(load_table(spark, base_dir, topic), f"{root}/topic")
     for q in start_ingest(replayed_topic(spark, f"{root}/topic"), layout, columns, f"{root}/rows",
