@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from tributary.functions import text as T
 from tributary.operators.patterns import match_pattern
 from tributary.plans.feeds import EventTimeJob
+from tributary.session import work_dir
+from tributary.streaming.sink import latest_per_key, start_update_sink
+from tributary.streaming.topic import deliver, replayed_topic
 from tributary.operators.watermark import counts_in_window, lateness_class, with_watermark_before
 from tributary.operators.windows import with_window
 from tributary.sources.tables import load_table
@@ -216,9 +219,31 @@ def arrival_token_counts(lines: DataFrame) -> DataFrame:
     return win.groupBy("token", "window_start", "window_end").agg(F.count(F.lit(1)).alias("n"))
 
 
+def arrival_window_counts(rows: DataFrame, key: str, delay: str = "10 seconds") -> DataFrame:
+    """Streaming count per ``key`` in 10 s / 5 s windows of ``arrival_ts``.
+
+    Arrival time only moves forward in a topic, so a short watermark delay
+    loses nothing and lets Spark drop the state of closed windows.
+    """
+    w = F.window("arrival_ts", "10 seconds", "5 seconds").alias("w")
+    return (rows.withWatermark("arrival_ts", delay).groupBy(w, key)
+            .agg(F.count(F.lit(1)).alias("n"))
+            .select(key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n"))
+
+
+def run_arrival_counts(spark: SparkSession, base_dir: str, name: str, keyed, key: str) -> DataFrame:
+    """Replay the feed as a stream and keep arrival-window counts in update mode."""
+    root = work_dir(spark, name)
+    deliver(key_lines(spark, base_dir), f"{root}/topic")
+    counts = arrival_window_counts(keyed(replayed_topic(spark, f"{root}/topic")), key)
+    start_update_sink(counts, root, name).awaitTermination()
+    return latest_per_key(spark, f"{root}/updates", [key, "window_start"], ["window_end", "n"]) \
+        .select(key, "window_start", "window_end", "n")
+
+
 def arrival_token_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Token counts in 10 s / 5 s windows over arrival (processing) time."""
-    return arrival_token_counts(key_lines(spark, base_dir))
+    """Token counts in 10 s / 5 s windows over arrival (processing) time, as a stream."""
+    return run_arrival_counts(spark, base_dir, "arrival_token_count", arrival_tokens, "token")
 
 
 def arrival_first_fields(lines: DataFrame) -> DataFrame:
@@ -232,8 +257,8 @@ def arrival_first_field_counts(lines: DataFrame) -> DataFrame:
 
 
 def arrival_first_field_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Line counts per first field in 10 s / 5 s arrival-time windows."""
-    return arrival_first_field_counts(key_lines(spark, base_dir))
+    """Line counts per first field in 10 s / 5 s arrival-time windows, as a stream."""
+    return run_arrival_counts(spark, base_dir, "arrival_first_field_count", arrival_first_fields, "key")
 
 
 def word_counts(lines: DataFrame, line: str = "line", keep_empty: bool = True) -> DataFrame:

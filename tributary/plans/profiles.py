@@ -13,11 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pyspark.sql.streaming import StreamingQuery
-
 from tributary.session import work_dir
 from tributary.sources.tables import load_table
-from tributary.streaming.sink import append_batch, latest_per_key
+from tributary.streaming.sink import latest_per_key, start_update_sink
 from tributary.streaming.stateful import changelog_stream
 from tributary.streaming.topic import deliver
 
@@ -65,17 +63,6 @@ def replay_profiles(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
     return spark.readStream.schema(table.schema).parquet(f"{root}/source")
 
 
-def start_updates(stream_result: DataFrame, root: str, name: str,
-                  trigger: dict | None = None) -> StreamingQuery:
-    """Run a streaming aggregate in update mode, appending each batch's updated rows."""
-    def each(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, f"{root}/updates", batch_id)
-
-    return (stream_result.writeStream.outputMode("update").foreachBatch(each)
-            .option("checkpointLocation", f"{root}/_checkpoint").queryName(name)
-            .trigger(**(trigger or {"availableNow": True})).start())
-
-
 def profile_age_sum_below_id(spark: SparkSession, base_dir: str) -> DataFrame:
     """Continuous SQL over the replayed profile stream: sum of age per (sex, id)
     for ids below 192, reported as id and the sum once the stream is consumed."""
@@ -84,7 +71,7 @@ def profile_age_sum_below_id(spark: SparkSession, base_dir: str) -> DataFrame:
     view = "profile_stream"
     stream.createOrReplaceTempView(view)
     query = spark.sql(AGE_SUM_BY_SEX_AND_ID_TRACKED.format(view=view), args={"bound": 192})
-    start_updates(query, root, "profile_age_sum_below_id").awaitTermination()
+    start_update_sink(query, root, "profile_age_sum_below_id").awaitTermination()
     return latest_per_key(spark, f"{root}/updates", ["sex", "id"], ["age_sum"]).select("id", "age_sum")
 
 
@@ -97,7 +84,7 @@ def profile_age_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fluent form over the replayed profile stream: sum of age per id below 192."""
     root = work_dir(spark, "profile-age-by-id")
     stream = replay_profiles(spark, base_dir, root)
-    start_updates(age_by_id(stream), root, "profile_age_by_id").awaitTermination()
+    start_update_sink(age_by_id(stream), root, "profile_age_by_id").awaitTermination()
     return latest_per_key(spark, f"{root}/updates", ["id"], ["age_sum"])
 
 

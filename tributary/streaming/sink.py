@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -32,3 +33,15 @@ def latest_per_key(spark: SparkSession, path: str, key: list[str], value_cols: l
     best = df.groupBy(*[F.col(k) for k in key]).agg(
         F.max_by(F.struct(*value_cols), "batch_id").alias("__v"))
     return best.select(*key, *[F.col(f"__v.{c}").alias(c) for c in value_cols])
+
+
+def start_update_sink(stream_result: DataFrame, root: str, name: str,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Run a streaming aggregate in update mode, appending each batch's
+    updated rows to ``root/updates``; read it back with :func:`latest_per_key`."""
+    def each(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch, f"{root}/updates", batch_id)
+
+    return (stream_result.writeStream.outputMode("update").foreachBatch(each)
+            .option("checkpointLocation", f"{root}/_checkpoint").queryName(name)
+            .trigger(**(trigger or {"availableNow": True})).start())
