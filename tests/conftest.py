@@ -22,3 +22,24 @@ def spark():
     session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def topic(spark):
+    """Build a topic-shaped DataFrame from payload lines in arrival order."""
+    import datetime as dt
+
+    def make(lines, start_id=0):
+        base = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
+        rows = [(start_id + i, 0, base + dt.timedelta(seconds=i), line) for i, line in enumerate(lines)]
+        return spark.createDataFrame(
+            rows, "msg_id bigint, topic_partition int, arrival_ts timestamp, line string")
+
+    return make
+
+
+@pytest.fixture()
+def scratch(spark):
+    from tributary.session import work_dir
+
+    return work_dir(spark, "test")
