@@ -29,6 +29,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,6 +97,19 @@ def _local_scan(aggs: list[Running], inputs: list[str], outputs: list[str]):
     return scan
 
 
+MAX_RANGES = 20_000
+
+
+def default_ranges(df: DataFrame) -> int:
+    """As many ranges as the input has partitions, within [1, MAX_RANGES].
+
+    Input partitions follow the data size (one per file split), so a small
+    table is scanned by a few tasks and a very large one by thousands, while
+    the broadcast table of per-range totals stays at most MAX_RANGES rows.
+    """
+    return max(1, min(MAX_RANGES, df.rdd.getNumPartitions()))
+
+
 def running(df: DataFrame, order_by: list[str], aggs: list[Running],
             ranges: int | None = None, initial: dict[str, int] | None = None) -> DataFrame:
     """Add one column per :class:`Running` aggregate over the global order.
@@ -103,17 +117,21 @@ def running(df: DataFrame, order_by: list[str], aggs: list[Running],
     ``order_by`` must be a total order (end it with a unique column) so the
     result is deterministic.  ``initial`` seeds an aggregate with a value
     carried in from rows processed earlier, such as a previous micro-batch.
+    ``ranges`` defaults to :func:`default_ranges`.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = ranges or default_ranges(df)
     initial = initial or {}
     inputs = [f"__in_{a.name}" for a in aggs]
     locals_ = [f"__loc_{a.name}" for a in aggs]
 
+    # Range partitioning first samples its input, then shuffles it: cache the
+    # input so the upstream scan and parse run once, not twice.
+    source = df.select("*", *[_scan_input(a).alias(i) for a, i in zip(aggs, inputs)]).persist(
+        StorageLevel.MEMORY_AND_DISK)
     ordered = (
-        df.select("*", *[_scan_input(a).alias(i) for a, i in zip(aggs, inputs)])
-        .repartitionByRange(n, *order_by)
+        source.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("__range", F.spark_partition_id())
     )
@@ -124,7 +142,10 @@ def running(df: DataFrame, order_by: list[str], aggs: list[Running],
     # One written copy in the shared checkpoint folder: totals and rows read
     # the same ranges, and the lineage stops here.
     copy = work_dir(spark, "ordered-scan")
-    ordered.mapInArrow(_local_scan(aggs, inputs, locals_), schema).write.parquet(copy)
+    try:
+        ordered.mapInArrow(_local_scan(aggs, inputs, locals_), schema).write.parquet(copy)
+    finally:
+        source.unpersist()
     scanned = spark.read.parquet(copy)
 
     # Per-range totals, then the exclusive prefix over ranges: at most n rows.
