@@ -6,7 +6,8 @@ import pytest
 from oracle import assert_same
 from tributary.plans import keyed_feed, topics
 from tributary.sources.tables import load_table
-from tributary.streaming.stateful import changelog_stream, running_min_stream
+from tributary.streaming.stateful import (changelog_rows, running_min_rows, start_running_min,
+                                          start_sum_changelog)
 from tributary.streaming.topic import deliver, replayed_topic
 
 
@@ -56,12 +57,10 @@ def test_running_min_state_survives_restart(spark, data_root, scratch):
     for part in (first, second):
         deliver(part, f"{scratch}/src", order_by=("seq",))
         stream = spark.readStream.schema(table.schema).parquet(f"{scratch}/src")
-        (running_min_stream(stream).writeStream.format("parquet")
-         .option("checkpointLocation", f"{scratch}/cp").trigger(availableNow=True)
-         .start(f"{scratch}/out")).awaitTermination()
+        start_running_min(stream, scratch).awaitTermination()
     from tributary.plans.readings import running_min
 
-    assert_same(spark.read.parquet(f"{scratch}/out"), running_min(table).toPandas())
+    assert_same(running_min_rows(spark, scratch), running_min(table).toPandas())
 
 
 def test_changelog_stream_survives_restart_and_nets_to_sums(spark, data_root, scratch):
@@ -69,13 +68,11 @@ def test_changelog_stream_survives_restart_and_nets_to_sums(spark, data_root, sc
     first, second = _halves(table, "seq")
     for part in (first, second):
         deliver(part, f"{scratch}/src", order_by=("seq",))
-        stream = spark.readStream.schema(table.schema).parquet(f"{scratch}/src")
-        (changelog_stream(stream).writeStream.format("parquet")
-         .option("checkpointLocation", f"{scratch}/cp").trigger(availableNow=True)
-         .start(f"{scratch}/out")).awaitTermination()
+        stream = spark.readStream.schema(table.schema).parquet(f"{scratch}/src").where("id < 192")
+        start_sum_changelog(stream, scratch, ["sex", "id"], "seq", "age", ["id"], "age_sum").awaitTermination()
     from tributary.plans.profiles import changelog
 
-    log = spark.read.parquet(f"{scratch}/out")
+    log = changelog_rows(spark, scratch)
     assert_same(log, changelog(table).toPandas())
     net = (log.groupBy("id").agg(F.sum(F.when(F.col("is_add"), F.col("age_sum"))
                                        .otherwise(-F.col("age_sum"))).alias("s")))

@@ -28,7 +28,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,16 +39,17 @@ from pyspark.sql import types as T
 from tributary.session import checkpoint_root, work_dir
 
 _NONE = -(2**63)  # sentinel for "no earlier row" in running maxima
+_NONE_MIN = 2**63 - 1  # the same for running minima
 
 
 @dataclass(frozen=True)
 class Running:
     """One running aggregate.
 
-    ``kind`` is ``"max"``, ``"sum"`` or ``"count"``.  With ``inclusive=False``
+    ``kind`` is ``"max"``, ``"min"``, ``"sum"`` or ``"count"``.  With ``inclusive=False``
     the value covers only rows strictly before the current one.  Nulls in
     ``column`` are skipped.  An empty running max is null; an empty sum or
-    count is 0.
+    count is 0.  (An empty running max or min is null.)
     """
 
     name: str
@@ -55,9 +58,17 @@ class Running:
     inclusive: bool = True
 
 
+def _identity(kind: str) -> int:
+    return _NONE if kind == "max" else _NONE_MIN if kind == "min" else 0
+
+
+def _combine(kind: str):
+    return F.max if kind == "max" else F.min if kind == "min" else F.sum
+
+
 def _scan_input(agg: Running) -> F.Column:
-    if agg.kind == "max":
-        return F.coalesce(F.col(agg.column).cast("bigint"), F.lit(_NONE))
+    if agg.kind in ("max", "min"):
+        return F.coalesce(F.col(agg.column).cast("bigint"), F.lit(_identity(agg.kind)))
     if agg.kind == "sum":
         return F.coalesce(F.col(agg.column).cast("bigint"), F.lit(0))
     if agg.kind == "count":
@@ -71,13 +82,15 @@ def _local_scan(aggs: list[Running], inputs: list[str], outputs: list[str]):
     inclusive = [a.inclusive for a in aggs]
 
     def scan(batches):
-        carry = [(_NONE if k == "max" else 0) for k in kinds]
+        carry = [_identity(k) for k in kinds]
         for batch in batches:
             cols = {}
             for i, (k, src) in enumerate(zip(kinds, inputs)):
                 x = batch.column(src).to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
                 if k == "max":
                     run = np.maximum.accumulate(np.maximum(x, carry[i])) if len(x) else x
+                elif k == "min":
+                    run = np.minimum.accumulate(np.minimum(x, carry[i])) if len(x) else x
                 else:
                     run = np.cumsum(x) + carry[i] if len(x) else x
                 if inclusive[i]:
@@ -150,16 +163,13 @@ def running(df: DataFrame, order_by: list[str], aggs: list[Running],
 
     # Per-range totals, then the exclusive prefix over ranges: at most n rows.
     totals = scanned.groupBy("__range").agg(
-        *[(F.max if a.kind == "max" else F.sum)(i).alias(i) for a, i in zip(aggs, inputs)]
+        *[_combine(a.kind)(i).alias(i) for a, i in zip(aggs, inputs)]
     )
     before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(
         "__range",
-        *[
-            (F.coalesce(F.max(i).over(before), F.lit(_NONE)) if a.kind == "max"
-             else F.coalesce(F.sum(i).over(before), F.lit(0))).alias(f"__pre_{a.name}")
-            for a, i in zip(aggs, inputs)
-        ],
+        *[F.coalesce(_combine(a.kind)(i).over(before), F.lit(_identity(a.kind))).alias(f"__pre_{a.name}")
+          for a, i in zip(aggs, inputs)],
     )
 
     joined = scanned.join(F.broadcast(prefix), "__range")
@@ -168,11 +178,12 @@ def running(df: DataFrame, order_by: list[str], aggs: list[Running],
     for a, loc in zip(aggs, locals_):
         pre = F.col(f"__pre_{a.name}")
         seed = initial.get(a.name)
-        if a.kind == "max":
-            v = F.greatest(pre, F.col(loc))
+        if a.kind in ("max", "min"):
+            pick = F.greatest if a.kind == "max" else F.least
+            v = pick(pre, F.col(loc))
             if seed is not None:
-                v = F.greatest(v, F.lit(int(seed)))
-            v = F.when(v != F.lit(_NONE), v)
+                v = pick(v, F.lit(int(seed)))
+            v = F.when(v != F.lit(_identity(a.kind)), v)
         else:
             v = pre + F.col(loc)
             if seed is not None:
@@ -180,3 +191,137 @@ def running(df: DataFrame, order_by: list[str], aggs: list[Running],
         result.append(v.alias(a.name))
     keep = [c for c in df.columns]
     return joined.select(*keep, *result)
+
+
+# --- per-key (segmented) running aggregates ------------------------------------------
+
+
+def _same_key_as_previous(batch: pa.RecordBatch, keys: list[str], prev_last: list | None):
+    """Row i has the same key as row i-1; row 0 compares with ``prev_last``,
+    the last key of the previous batch (False when there is none)."""
+    n = batch.num_rows
+    same = np.ones(n, dtype=bool)
+    if n == 0:
+        return same
+    for k in keys:
+        col = batch.column(k)
+        if n > 1:
+            a, b = col.slice(1), col.slice(0, n - 1)
+            eq = pc.fill_null(pc.equal(a, b), False)
+            both_null = pc.and_(pc.is_null(a), pc.is_null(b))
+            same[1:] &= pc.or_(eq, both_null).to_numpy(zero_copy_only=False)
+    same[0] = prev_last is not None and [batch.column(k)[0].as_py() for k in keys] == prev_last
+    return same
+
+
+def _segmented_local_scan(keys: list[str], aggs: list[Running], inputs: list[str]):
+    kinds = [a.kind for a in aggs]
+
+    def scan(batches):
+        carry = [_identity(k) for k in kinds]
+        last_key = None
+        seg_offset = 0
+        pos0 = 0
+        for batch in batches:
+            n = batch.num_rows
+            starts = ~_same_key_as_previous(batch, keys, last_key)
+            local_seg = np.cumsum(starts)  # 0 = rows continuing the previous batch's segment
+            cols = {}
+            for i, (k, src) in enumerate(zip(kinds, inputs)):
+                x = batch.column(src).to_numpy(zero_copy_only=False).astype(np.int64)
+                before = carry[i]
+                if n and not starts[0]:  # fold the carried value into the continuing segment
+                    x[0] = (max(x[0], before) if k == "max" else min(x[0], before) if k == "min"
+                            else x[0] + before)
+                grouped = pd.Series(x).groupby(local_seg)
+                inc = (grouped.cummax() if k == "max" else grouped.cummin() if k == "min"
+                       else grouped.cumsum()).to_numpy(dtype=np.int64)
+                # exclusive value: the previous row's running value, or the
+                # identity where a segment starts (integers only, no NaN)
+                exc = np.empty(n, dtype=np.int64)
+                if n:
+                    exc[0] = before
+                    exc[1:] = inc[:-1]
+                    exc[starts] = _identity(k)
+                    carry[i] = int(inc[-1])
+                cols[f"__inc_{aggs[i].name}"] = inc
+                cols[f"__exc_{aggs[i].name}"] = exc
+            seg = seg_offset + local_seg
+            seg_offset = int(seg[-1]) if n else seg_offset
+            if n:
+                last_key = [batch.column(k)[n - 1].as_py() for k in keys]
+            names = batch.schema.names
+            arrays = [batch.column(c) for c in names]
+            extra = {name: pa.array(v, type=pa.int64()) for name, v in cols.items()}
+            extra["__first_seg"] = pa.array(seg == 1)
+            extra["__pos"] = pa.array(np.arange(pos0, pos0 + n, dtype=np.int64))
+            pos0 += n
+            yield pa.RecordBatch.from_arrays(arrays + list(extra.values()),
+                                             names=names + list(extra.keys()))
+
+    return scan
+
+
+def running_by(df: DataFrame, keys: list[str], order_by: list[str], aggs: list[Running],
+               ranges: int | None = None) -> DataFrame:
+    """Running aggregates per key (a segmented scan), skew-proof.
+
+    Like ``Window.partitionBy(keys).orderBy(order_by)`` with a running frame,
+    but a key is not bound to one task: rows are range-partitioned by
+    ``keys + order_by``, so a key holding a third of all rows is spread over
+    many ranges.  Each range scans its rows once; a range that starts in the
+    middle of a key receives that key's total from the ranges before it
+    (found on the per-range table of first key, last key and last-segment
+    total, at most one row per range).  Null keys form their own group.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = ranges or default_ranges(df)
+    inputs = [f"__in_{a.name}" for a in aggs]
+    source = df.select("*", *[_scan_input(a).alias(i) for a, i in zip(aggs, inputs)]).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    ordered = (source.repartitionByRange(n, *keys, *order_by)
+               .sortWithinPartitions(*keys, *order_by)
+               .withColumn("__range", F.spark_partition_id()))
+    extra = []
+    for a in aggs:
+        extra += [T.StructField(f"__inc_{a.name}", T.LongType(), False),
+                  T.StructField(f"__exc_{a.name}", T.LongType(), False)]
+    extra += [T.StructField("__first_seg", T.BooleanType(), False),
+              T.StructField("__pos", T.LongType(), False)]
+    schema = T.StructType(ordered.schema.fields + extra)
+    copy = work_dir(spark, "segmented-scan")
+    try:
+        ordered.mapInArrow(_segmented_local_scan(keys, aggs, inputs), schema).write.parquet(copy)
+    finally:
+        source.unpersist()
+    scanned = spark.read.parquet(copy)
+
+    key_struct = F.struct(*keys)
+    ranges_t = scanned.groupBy("__range").agg(
+        F.min_by(key_struct, "__pos").alias("fk"), F.max_by(key_struct, "__pos").alias("lk"),
+        *[F.max_by(f"__inc_{a.name}", "__pos").alias(f"last_{a.name}") for a in aggs])
+    r = ranges_t.select("__range", *[F.col(f"fk.{k}").alias(f"k_{k}") for k in keys])
+    j = ranges_t.select(F.col("__range").alias("__j"), *[F.col(f"lk.{k}").alias(f"l_{k}") for k in keys],
+                        *[f"last_{a.name}" for a in aggs])
+    same_key = F.lit(True)
+    for k in keys:
+        same_key = same_key & F.col(f"k_{k}").eqNullSafe(F.col(f"l_{k}"))
+    # For range r: combine the last segments of earlier ranges ending in r's first key.
+    carried = (r.join(j, same_key & (F.col("__j") < F.col("__range")))
+               .groupBy("__range")
+               .agg(*[_combine(a.kind)(f"last_{a.name}").alias(f"__c_{a.name}") for a in aggs]))
+    joined = scanned.join(F.broadcast(carried), "__range", "left")
+
+    result = []
+    for a in aggs:
+        local = F.col(f"__inc_{a.name}" if a.inclusive else f"__exc_{a.name}")
+        c = F.col(f"__c_{a.name}")
+        if a.kind in ("max", "min"):
+            pick = F.greatest if a.kind == "max" else F.least
+            v = F.when(F.col("__first_seg") & c.isNotNull(), pick(local, c)).otherwise(local)
+            v = F.when(v != F.lit(_identity(a.kind)), v)
+        else:
+            v = F.when(F.col("__first_seg") & c.isNotNull(), local + c).otherwise(local)
+        result.append(v.alias(a.name))
+    return joined.select(*df.columns, *result)

@@ -13,11 +13,12 @@ unless ``wm >= window_end - 1 ms`` (plus any allowed lateness).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions import text as T
 from tributary.operators.patterns import match_pattern
+from tributary.operators.scan import Running, running_by
 from tributary.plans.feeds import EventTimeJob
 from tributary.session import work_dir
 from tributary.streaming.sink import latest_per_key, start_update_sink
@@ -86,10 +87,10 @@ def window_firings(rows: DataFrame) -> DataFrame:
     first = (per_window.where(F.col("on_time") > 0)
              .select(*WINDOW_COLUMNS, F.lit(1).alias("firing_no"),
                      F.col("on_time").alias("n"), F.lit(False).alias("is_late")))
-    # Late rows are a small share of a window, ranked per window in arrival order.
-    by_arrival = Window.partitionBy(*WINDOW_COLUMNS).orderBy("arrival_ts", "msg_id")
-    late = (kept.where(F.col("class") == "late")
-            .withColumn("late_no", F.row_number().over(by_arrival))
+    # Late rows ranked per window in arrival order, by a per-window segmented
+    # count, so a window flooded with late rows is still spread over tasks.
+    late_rows = kept.where(F.col("class") == "late").select(*WINDOW_COLUMNS, "arrival_ts", "msg_id")
+    late = (running_by(late_rows, WINDOW_COLUMNS, ["arrival_ts", "msg_id"], [Running("late_no", "count")])
             .join(per_window, WINDOW_COLUMNS)
             .select(*WINDOW_COLUMNS,
                     (F.col("late_no") + (F.col("on_time") > 0).cast("int")).cast("int").alias("firing_no"),

@@ -9,14 +9,15 @@ first row, nothing when the sum is unchanged).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tributary.operators.changelog import sum_changelog
 from tributary.session import work_dir
 from tributary.sources.tables import load_table
 from tributary.streaming.sink import latest_per_key, start_update_sink
-from tributary.streaming.stateful import changelog_stream
+from tributary.streaming.stateful import changelog_rows, start_sum_changelog
 from tributary.streaming.topic import deliver
 
 AGE_SUM_BY_SEX_AND_ID = """
@@ -89,26 +90,9 @@ def profile_age_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def changelog(rows: DataFrame, bound: int = 192) -> DataFrame:
-    """Retract/add changes of the per-(sex, id) age sum, one or two per input row.
-
-    ``null`` is a sum value of its own: it differs from any number, and a
-    group stays ``null`` until its first non-null age.
-    """
-    per_group = Window.partitionBy("sex", "id").orderBy("seq")
-    running = per_group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = (rows.where(F.col("id") < bound).select("seq", "sex", "id", "age")
-            .withColumn("new", F.sum("age").over(running))
-            .withColumn("pos", F.row_number().over(per_group))
-            .withColumn("old", F.lag("new").over(per_group)))
-    first = sums.where(F.col("pos") == 1).select(
-        "seq", F.lit(1).alias("change_no"), F.lit(True).alias("is_add"), "id",
-        F.col("new").alias("age_sum"))
-    changed = sums.where((F.col("pos") > 1) & ~F.col("new").eqNullSafe(F.col("old")))
-    pairs = changed.select("seq", "id", F.explode(F.array(
-        F.struct(F.lit(1).alias("change_no"), F.lit(False).alias("is_add"), F.col("old").alias("age_sum")),
-        F.struct(F.lit(2).alias("change_no"), F.lit(True).alias("is_add"), F.col("new").alias("age_sum")),
-    )).alias("c")).select("seq", "c.change_no", "c.is_add", "id", "c.age_sum")
-    return first.unionByName(pairs)
+    """Retract/add changes of the per-(sex, id) age sum, one or two per input row,
+    for ids below ``bound``; see :mod:`tributary.operators.changelog`."""
+    return sum_changelog(rows.where(F.col("id") < bound), ["sex", "id"], "seq", "age", ["id"], "age_sum")
 
 
 def write_changelog_csv(changes: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -118,10 +102,11 @@ def write_changelog_csv(changes: DataFrame, path: str, mode: str = "errorifexist
 
 def profile_age_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Changelog of the per-(sex, id) age sum over the replayed profile stream,
-    kept as per-group state and written as CSV; returns the CSV read back."""
+    with per-group state carried between micro-batches; the changelog is
+    written as headed CSV and returned as read back from it."""
     root = work_dir(spark, "profile-changelog")
-    stream = replay_profiles(spark, base_dir, root)
-    (changelog_stream(stream).writeStream.format("csv").option("header", True)
-     .option("checkpointLocation", f"{root}/_checkpoint").queryName("profile_age_changelog")
-     .trigger(availableNow=True).start(f"{root}/csv")).awaitTermination()
+    stream = replay_profiles(spark, base_dir, root).where(F.col("id") < 192)
+    start_sum_changelog(stream, root, ["sex", "id"], "seq", "age", ["id"], "age_sum",
+                        name="profile_age_changelog").awaitTermination()
+    write_changelog_csv(changelog_rows(spark, root), f"{root}/csv")
     return spark.read.schema(CHANGELOG_SCHEMA).option("header", True).csv(f"{root}/csv")

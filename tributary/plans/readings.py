@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.operators.scan import Running, running_by
 from tributary.session import work_dir
 from tributary.sources.tables import load_table
-from tributary.streaming.stateful import running_min_stream
+from tributary.streaming.stateful import running_min_rows, start_running_min
 from tributary.streaming.topic import deliver
 
 
@@ -21,12 +22,13 @@ def running_min(rows: DataFrame, key: str = "key", order: str = "seq", value: st
 
     With ``initial`` the state starts at that value instead of empty, so the
     result never exceeds it (a state cell that reads as 0 before any update).
+    A per-key segmented scan, so one very busy key is still spread over many
+    tasks.
     """
-    so_far = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    m = F.min(value).over(so_far)
+    scanned = running_by(rows.select(order, key, value), [key], [order], [Running(out, "min", value)])
     if initial is not None:
-        m = F.least(F.lit(initial).cast("bigint"), m)
-    return rows.select(order, key, value, m.alias(out))
+        scanned = scanned.withColumn(out, F.least(F.lit(initial).cast("bigint"), F.col(out)))
+    return scanned
 
 
 def replayed_running_min(spark: SparkSession, base_dir: str, initial: int | None,
@@ -36,10 +38,12 @@ def replayed_running_min(spark: SparkSession, base_dir: str, initial: int | None
     table = readings(spark, base_dir)
     deliver(table, f"{root}/source", order_by=("seq",))
     stream = spark.readStream.schema(table.schema).parquet(f"{root}/source")
-    (running_min_stream(stream, initial, out).writeStream.format("parquet")
-     .option("checkpointLocation", f"{root}/_checkpoint").queryName(f"running_min_{out}")
-     .trigger(availableNow=True).start(f"{root}/rows")).awaitTermination()
-    return spark.read.parquet(f"{root}/rows")
+    start_running_min(stream, root, name=f"running_min_{out}").awaitTermination()
+    rows = running_min_rows(spark, root)
+    m = F.col("running_min")
+    if initial is not None:
+        m = F.least(F.lit(initial).cast("bigint"), m)
+    return rows.select("seq", "key", "value", m.alias(out))
 
 
 def running_min_per_key(spark: SparkSession, base_dir: str) -> DataFrame:

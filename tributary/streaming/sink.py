@@ -27,9 +27,10 @@ def read_batches(spark: SparkSession, path: str, key: list[str],
     return df.dropDuplicates(["batch_id", *key])
 
 
-def latest_per_key(spark: SparkSession, path: str, key: list[str], value_cols: list[str]) -> DataFrame:
-    """For update-mode outputs: each key's row from its latest batch."""
-    df = read_batches(spark, path, key)
+def latest_per_key(spark: SparkSession, path: str, key: list[str], value_cols: list[str],
+                   before_batch: int | None = None) -> DataFrame:
+    """Each key's row from its latest batch (before ``before_batch`` if given)."""
+    df = read_batches(spark, path, key, before_batch)
     best = df.groupBy(*[F.col(k) for k in key]).agg(
         F.max_by(F.struct(*value_cols), "batch_id").alias("__v"))
     return best.select(*key, *[F.col(f"__v.{c}").alias(c) for c in value_cols])

@@ -1,129 +1,77 @@
 """Per-key streaming state: running minimum and retract/add changelogs.
 
-Both keep one small state row per key in Spark's state store
-(``applyInPandasWithState``), so state survives stops and restarts through
-the checkpoint.  Rows of one key must reach the stream in order (a replay in
-``seq`` order, or a topic keyed so one key stays in one partition); within a
-micro-batch each key's rows are sorted by ``seq`` before they are folded in.
-Values travel as a null flag plus a non-null bigint so that 64-bit readings
-keep every digit on their way through pandas.
+Each micro-batch is processed with the batch operators (a per-key segmented
+scan, so a busy key is spread over tasks), seeded with every key's state from
+earlier batches as one extra "prior" row per key.  Seeding is a union, not a
+join, so a hot key costs no skewed join.  The new per-key state and the
+output rows are appended with their batch id (see :mod:`.sink`); a re-run
+batch rewrites the same rows, which readers drop, so restarts neither lose
+nor repeat anything.  Rows of one key must reach the stream in order (a
+replay in ``seq`` order, or a topic keyed so a key stays in one partition).
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-RUNNING_MIN_OUT = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("key", T.IntegerType()),
-    T.StructField("value", T.LongType()), T.StructField("running_min", T.LongType()),
-])
-RUNNING_MIN_STATE = T.StructType([T.StructField("has_min", T.BooleanType()),
-                                  T.StructField("min", T.LongType())])
-
-
-def _running_min_fn(initial: int | None):
-    # A closure, so it is shipped to Python workers by value.
-    def fold(key, frames, state):
-        if state.exists:
-            has_min, current = state.get
-        else:
-            has_min, current = (initial is not None), (initial or 0)
-        rows = pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="stable")
-        v = rows["__v"].to_numpy(dtype=np.int64)
-        present = ~rows["__null"].to_numpy(dtype=bool)
-        big = np.iinfo(np.int64).max
-        filled = np.where(present, v, big)
-        seen = np.cumsum(present) > 0
-        run = np.minimum.accumulate(filled)
-        if has_min:
-            run = np.minimum(run, current)
-            seen = np.ones_like(seen)
-        out = pd.DataFrame({
-            "seq": rows["seq"].to_numpy(dtype=np.int64),
-            "key": np.full(len(rows), key[0]),
-            "value": pd.array(np.where(present, v, 0), dtype="Int64"),
-            "running_min": pd.array(run, dtype="Int64"),
-        })
-        out.loc[~present, "value"] = pd.NA
-        out.loc[~seen, "running_min"] = pd.NA
-        if len(rows):
-            has_any = bool(seen[-1])
-            state.update((has_any, int(run[-1]) if has_any else 0))
-        yield out
-
-    return fold
-
-
-def running_min_stream(readings: DataFrame, initial: int | None = None,
-                       out: str = "running_min") -> DataFrame:
-    """Streaming running minimum per ``key`` over ``seq`` order.
-
-    With ``initial`` the state starts at that value instead of empty.
-    """
-    prepared = readings.select("seq", "key", F.col("value").isNull().alias("__null"),
-                               F.coalesce("value", F.lit(0)).alias("__v"))
-    result = prepared.groupBy("key").applyInPandasWithState(
-        _running_min_fn(initial), RUNNING_MIN_OUT, RUNNING_MIN_STATE, "append",
-        GroupStateTimeout.NoTimeout)
-    return result.withColumnRenamed("running_min", out)
-
-
-CHANGELOG_OUT = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("change_no", T.IntegerType()),
-    T.StructField("is_add", T.BooleanType()), T.StructField("id", T.LongType()),
-    T.StructField("age_sum", T.LongType()),
-])
-CHANGELOG_STATE = T.StructType([T.StructField("seen", T.BooleanType()),
-                                T.StructField("has_sum", T.BooleanType()),
-                                T.StructField("total", T.LongType())])
-
-
-def _changelog_fold():
-    # A closure, so it is shipped to Python workers by value.
-    def fold(key, frames, state):
-        seen, has_sum, total = state.get if state.exists else (False, False, 0)
-        rows = pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="stable")
-        seq = rows["seq"].to_numpy(dtype=np.int64)
-        present = ~rows["__null"].to_numpy(dtype=bool)
-        ages = np.where(present, rows["__v"].to_numpy(dtype=np.int64), 0)
-        new_total = total + np.cumsum(ages)
-        new_has = has_sum | (np.cumsum(present) > 0)
-        old_total = np.concatenate([[total], new_total[:-1]])
-        old_has = np.concatenate([[has_sum], new_has[:-1]])
-        first = np.zeros(len(rows), dtype=bool)
-        if not seen and len(rows):
-            first[0] = True
-        changed = ~first & ((new_has != old_has) | (new_has & (new_total != old_total)))
-        gid = key[1]
-        parts = [
-            pd.DataFrame({"seq": seq[first], "change_no": 1, "is_add": True, "id": gid,
-                          "age_sum": pd.array(np.where(new_has[first], new_total[first], 0), dtype="Int64"),
-                          "__has": new_has[first]}),
-            pd.DataFrame({"seq": seq[changed], "change_no": 1, "is_add": False, "id": gid,
-                          "age_sum": pd.array(old_total[changed], dtype="Int64"),
-                          "__has": old_has[changed]}),
-            pd.DataFrame({"seq": seq[changed], "change_no": 2, "is_add": True, "id": gid,
-                          "age_sum": pd.array(new_total[changed], dtype="Int64"),
-                          "__has": new_has[changed]}),
-        ]
-        out = pd.concat(parts, ignore_index=True)
-        out.loc[~out["__has"].astype(bool), "age_sum"] = pd.NA
-        if len(rows):
-            state.update((True, bool(new_has[-1]), int(new_total[-1])))
-        yield out.drop(columns="__has").astype({"seq": "int64", "change_no": "int32", "id": "int64"})
-
-    return fold
-
-
-def changelog_stream(profiles: DataFrame, bound: int = 192) -> DataFrame:
-    """Streaming retract/add changelog of ``sum(age)`` per ``(sex, id)`` for ids below ``bound``."""
-    prepared = profiles.where(F.col("id") < bound).select(
-        "seq", "sex", "id", F.col("age").isNull().alias("__null"),
-        F.coalesce("age", F.lit(0)).alias("__v"))
-    return prepared.groupBy("sex", "id").applyInPandasWithState(
-        _changelog_fold(), CHANGELOG_OUT, CHANGELOG_STATE, "append", GroupStateTimeout.NoTimeout)
+from pyspark.sql.streaming import StreamingQuery
+
+from tributary.operators import changelog as CL
+from tributary.operators.scan import Running, running_by
+from tributary.streaming.exact import path_exists
+from tributary.streaming.sink import append_batch, latest_per_key, read_batches
+
+
+def _prior_state(spark: SparkSession, path: str, keys: list[str], cols: list[str],
+                 batch_id: int) -> DataFrame | None:
+    if not path_exists(spark, path):
+        return None
+    return latest_per_key(spark, path, keys, cols, before_batch=batch_id)
+
+
+def _start(stream: DataFrame, root: str, each, name: str, trigger: dict | None) -> StreamingQuery:
+    return (stream.writeStream.foreachBatch(each).option("checkpointLocation", f"{root}/_checkpoint")
+            .queryName(name).trigger(**(trigger or {"availableNow": True})).start())
+
+
+def start_running_min(stream: DataFrame, root: str, key: str = "key", order: str = "seq",
+                      value: str = "value", trigger: dict | None = None,
+                      name: str = "running_min") -> StreamingQuery:
+    """Running minimum per ``key``: rows go to ``root/rows``, state to ``root/state``."""
+    def each(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select(order, key, value, F.lit(False).alias("prior"))
+        prior = _prior_state(spark, f"{root}/state", [key], ["min"], batch_id)
+        if prior is not None:
+            rows = rows.unionByName(prior.select(F.lit(CL.FIRST_ORDER).alias(order), key,
+                                                 F.col("min").alias(value), F.lit(True).alias("prior")))
+        scanned = running_by(rows, [key], [order], [Running("running_min", "min", value)])
+        append_batch(scanned.where(~F.col("prior")).drop("prior"), f"{root}/rows", batch_id)
+        append_batch(scanned.groupBy(key).agg(F.min("running_min").alias("min")), f"{root}/state", batch_id)
+
+    return _start(stream, root, each, name, trigger)
+
+
+def running_min_rows(spark: SparkSession, root: str, order: str = "seq") -> DataFrame:
+    return read_batches(spark, f"{root}/rows", [order]).drop("batch_id")
+
+
+def start_sum_changelog(stream: DataFrame, root: str, keys: list[str], order: str, value: str,
+                        report: list[str], out: str, trigger: dict | None = None,
+                        name: str = "changelog") -> StreamingQuery:
+    """Changelog of ``sum(value)`` per ``keys``: changes to ``root/changes``."""
+    def each(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        inputs = CL.changelog_inputs(batch, keys, order, value)
+        prior = _prior_state(spark, f"{root}/state", keys, ["total", "values", "rows"], batch_id)
+        if prior is not None:
+            inputs = inputs.unionByName(CL.seed_rows(prior, keys, order))
+        scanned = CL.running_sums(inputs, keys, order)
+        append_batch(CL.changes(scanned, order, report, out), f"{root}/changes", batch_id)
+        append_batch(CL.end_state(scanned, keys, order), f"{root}/state", batch_id)
+
+    return _start(stream, root, each, name, trigger)
+
+
+def changelog_rows(spark: SparkSession, root: str, order: str = "seq") -> DataFrame:
+    return read_batches(spark, f"{root}/changes", [order, "change_no"]).drop("batch_id")
