@@ -113,6 +113,21 @@ def _local_scan(aggs: list[Running], inputs: list[str], outputs: list[str]):
 MAX_RANGES = 20_000
 
 
+def _ordered_ranges(df: DataFrame, n: int, order: list) -> tuple[DataFrame | None, DataFrame]:
+    """``df`` sorted into ``n`` consecutive ranges, with a ``__range`` column.
+
+    Range partitioning first samples its input, then shuffles it, so the
+    input is cached to be computed once; the cached frame is returned for
+    the caller to release.  A single range needs neither: one task sorts it.
+    """
+    if n == 1:
+        return None, df.coalesce(1).sortWithinPartitions(*order).withColumn("__range", F.lit(0))
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = (source.repartitionByRange(n, *order).sortWithinPartitions(*order)
+               .withColumn("__range", F.spark_partition_id()))
+    return source, ordered
+
+
 def default_ranges(df: DataFrame) -> int:
     """As many ranges as the input has partitions, within [1, MAX_RANGES].
 
@@ -139,15 +154,8 @@ def running(df: DataFrame, order_by: list[str], aggs: list[Running],
     inputs = [f"__in_{a.name}" for a in aggs]
     locals_ = [f"__loc_{a.name}" for a in aggs]
 
-    # Range partitioning first samples its input, then shuffles it: cache the
-    # input so the upstream scan and parse run once, not twice.
-    source = df.select("*", *[_scan_input(a).alias(i) for a, i in zip(aggs, inputs)]).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    ordered = (
-        source.repartitionByRange(n, *order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumn("__range", F.spark_partition_id())
-    )
+    source, ordered = _ordered_ranges(
+        df.select("*", *[_scan_input(a).alias(i) for a, i in zip(aggs, inputs)]), n, list(order_by))
 
     schema = T.StructType(
         ordered.schema.fields + [T.StructField(o, T.LongType(), False) for o in locals_]
@@ -158,7 +166,8 @@ def running(df: DataFrame, order_by: list[str], aggs: list[Running],
     try:
         ordered.mapInArrow(_local_scan(aggs, inputs, locals_), schema).write.parquet(copy)
     finally:
-        source.unpersist()
+        if source is not None:
+            source.unpersist()
     scanned = spark.read.parquet(copy)
 
     # Per-range totals, then the exclusive prefix over ranges: at most n rows.
@@ -278,11 +287,8 @@ def running_by(df: DataFrame, keys: list[str], order_by: list[str], aggs: list[R
     checkpoint_root(spark)
     n = ranges or default_ranges(df)
     inputs = [f"__in_{a.name}" for a in aggs]
-    source = df.select("*", *[_scan_input(a).alias(i) for a, i in zip(aggs, inputs)]).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    ordered = (source.repartitionByRange(n, *keys, *order_by)
-               .sortWithinPartitions(*keys, *order_by)
-               .withColumn("__range", F.spark_partition_id()))
+    source, ordered = _ordered_ranges(
+        df.select("*", *[_scan_input(a).alias(i) for a, i in zip(aggs, inputs)]), n, [*keys, *order_by])
     extra = []
     for a in aggs:
         extra += [T.StructField(f"__inc_{a.name}", T.LongType(), False),
@@ -294,7 +300,8 @@ def running_by(df: DataFrame, keys: list[str], order_by: list[str], aggs: list[R
     try:
         ordered.mapInArrow(_segmented_local_scan(keys, aggs, inputs), schema).write.parquet(copy)
     finally:
-        source.unpersist()
+        if source is not None:
+            source.unpersist()
     scanned = spark.read.parquet(copy)
 
     key_struct = F.struct(*keys)
