@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tributary.plans.feeds import EventTimeJob
 from tributary.session import work_dir
 from tributary.sources.topics import ADS, CLICKS, parse_lines
-from tributary.streaming.topic import deliver, replayed_topic
+from tributary.streaming.topic import table_stream
 
 SECOND = 1000
 MINUTE = 60 * SECOND
@@ -78,9 +78,7 @@ def click_ad_window_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clicks paired with serves of the same ad in the same 10 s window, with
     both topics read as streams."""
     root = work_dir(spark, "click-ad-window-join")
-    deliver(load_table(spark, base_dir, "click_log"), f"{root}/clicks")
-    deliver(load_table(spark, base_dir, "ad_log"), f"{root}/ads")
-    start_window_join(replayed_topic(spark, f"{root}/clicks"), replayed_topic(spark, f"{root}/ads"),
+    start_window_join(table_stream(spark, base_dir, "click_log"), table_stream(spark, base_dir, "ad_log"),
                       f"{root}/pairs", f"{root}/_checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/pairs")
 

@@ -25,11 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tributary.session import work_dir
-from tributary.sources.tables import load_table
 from tributary.sources.topics import Layout, parse_lines
 from tributary.streaming import exact
 from tributary.streaming.sink import read_batches
-from tributary.streaming.topic import deliver, replayed_topic
+from tributary.streaming.topic import table_stream
 
 
 @dataclass(frozen=True)
@@ -66,8 +65,7 @@ class EventTimeJob:
         return self.finish(parts)
 
     def run_stream(self, spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-        """Replay the topic table as a stream, process all of it, return the result."""
+        """Read the topic table as a stream, process all of it, return the result."""
         root = root or work_dir(spark, self.name)
-        deliver(load_table(spark, base_dir, self.topic), f"{root}/topic")
-        self.start(replayed_topic(spark, f"{root}/topic"), root).awaitTermination()
+        self.start(table_stream(spark, base_dir, self.topic), root).awaitTermination()
         return self.result(spark, root)

@@ -22,7 +22,7 @@ from tributary.operators.scan import Running, running_by
 from tributary.plans.feeds import EventTimeJob
 from tributary.session import work_dir
 from tributary.streaming.sink import latest_per_key, start_update_sink
-from tributary.streaming.topic import deliver, replayed_topic
+from tributary.streaming.topic import table_stream
 from tributary.operators.watermark import counts_in_window, lateness_class, with_watermark_before
 from tributary.operators.windows import with_window
 from tributary.sources.tables import load_table
@@ -233,10 +233,9 @@ def arrival_window_counts(rows: DataFrame, key: str, delay: str = "10 seconds")
 
 
 def run_arrival_counts(spark: SparkSession, base_dir: str, name: str, keyed, key: str) -> DataFrame:
-    """Replay the feed as a stream and keep arrival-window counts in update mode."""
+    """Read the feed as a stream and keep arrival-window counts in update mode."""
     root = work_dir(spark, name)
-    deliver(key_lines(spark, base_dir), f"{root}/topic")
-    counts = arrival_window_counts(keyed(replayed_topic(spark, f"{root}/topic")), key)
+    counts = arrival_window_counts(keyed(table_stream(spark, base_dir, "key_lines")), key)
     start_update_sink(counts, root, name).awaitTermination()
     return latest_per_key(spark, f"{root}/updates", [key, "window_start"], ["window_end", "n"]) \
         .select(key, "window_start", "window_end", "n")

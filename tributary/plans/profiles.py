@@ -18,7 +18,7 @@ from tributary.session import work_dir
 from tributary.sources.tables import load_table
 from tributary.streaming.sink import latest_per_key, start_update_sink
 from tributary.streaming.stateful import changelog_rows, start_sum_changelog
-from tributary.streaming.topic import deliver
+from tributary.streaming.topic import table_stream
 
 AGE_SUM_BY_SEX_AND_ID = """
 SELECT id, sum(age) AS age_sum
@@ -58,10 +58,9 @@ GROUP BY sex, id
 
 
 def replay_profiles(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
-    """The profile table replayed as a stream in ``seq`` order."""
-    table = profiles(spark, base_dir)
-    deliver(table, f"{root}/source", order_by=("seq",))
-    return spark.readStream.schema(table.schema).parquet(f"{root}/source")
+    """The profile table read as a stream; each micro-batch is put in ``seq``
+    order by the jobs, and batches follow the table's files."""
+    return table_stream(spark, base_dir, "profile_updates")
 
 
 def profile_age_sum_below_id(spark: SparkSession, base_dir: str) -> DataFrame:

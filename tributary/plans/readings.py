@@ -9,7 +9,7 @@ from tributary.operators.scan import Running, running_by
 from tributary.session import work_dir
 from tributary.sources.tables import load_table
 from tributary.streaming.stateful import running_min_rows, start_running_min
-from tributary.streaming.topic import deliver
+from tributary.streaming.topic import table_stream
 
 
 def readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -33,11 +33,9 @@ def running_min(rows: DataFrame, key: str = "key", order: str = "seq", value: st
 
 def replayed_running_min(spark: SparkSession, base_dir: str, initial: int | None,
                          out: str) -> DataFrame:
-    """Replay the readings in ``seq`` order through the stateful stream."""
+    """Read the readings as a stream through the per-key running minimum."""
     root = work_dir(spark, f"running-min-{out}")
-    table = readings(spark, base_dir)
-    deliver(table, f"{root}/source", order_by=("seq",))
-    stream = spark.readStream.schema(table.schema).parquet(f"{root}/source")
+    stream = table_stream(spark, base_dir, "keyed_values")
     start_running_min(stream, root, name=f"running_min_{out}").awaitTermination()
     rows = running_min_rows(spark, root)
     m = F.col("running_min")

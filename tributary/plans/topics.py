@@ -10,7 +10,7 @@ from tributary.session import work_dir
 from tributary.sources.tables import load_table
 from tributary.sources.topics import ADS, CLICKS, KEYED, KEYED_TIME, Layout, parse_lines
 from tributary.streaming.ingest import start_ingest
-from tributary.streaming.topic import deliver, replayed_topic
+from tributary.streaming.topic import table_stream
 
 # Each topic with its payload layout and the field holding the event time.
 TOPIC_TIMES: dict[str, tuple[Layout, str]] = {
@@ -69,12 +69,11 @@ def _ingest_columns(topic: str) -> tuple[Layout, list]:
 
 
 def ingest_topic(spark: SparkSession, base_dir: str, topic: str, root: str | None = None) -> DataFrame:
-    """Replay a topic table as a stream into a typed table plus a quarantine;
+    """Read a topic table as a stream into a typed table plus a quarantine;
     returns the typed table once the stream has caught up."""
     layout, columns = _ingest_columns(topic)
     root = root or work_dir(spark, f"ingest-{topic}")
-    deliver(load_table(spark, base_dir, topic), f"{root}/topic")
-    for q in start_ingest(replayed_topic(spark, f"{root}/topic"), layout, columns, f"{root}/rows",
+    for q in start_ingest(table_stream(spark, base_dir, topic), layout, columns, f"{root}/rows",
                           f"{root}/quarantine", f"{root}/_checkpoint", name=f"ingest_{topic}"):
         q.awaitTermination()
     return spark.read.parquet(f"{root}/rows")

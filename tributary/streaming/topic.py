@@ -2,9 +2,10 @@
 
 Jobs read messages in the topic shape ``msg_id, topic_partition,
 arrival_ts, line``.  A Kafka topic is mapped onto it by
-:func:`kafka_topic`; for replays and tests, :func:`deliver` appends a table
-(or any slice of it) to a folder that :func:`replayed_topic` reads as a
-file stream.  Every call to :func:`deliver` is one delivery: later
+:func:`kafka_topic`; a stored table is read in place as a file stream by
+:func:`table_stream`; and :func:`deliver` appends a table (or any slice of
+it) to a folder that :func:`replayed_topic` reads, to feed a stream in
+several deliveries.  Every call to :func:`deliver` is one delivery: later
 deliveries get later file times, and a micro-batch always takes whole
 deliveries, so batches follow delivery order.
 """
@@ -28,6 +29,25 @@ def deliver(rows: DataFrame, folder: str, order_by: tuple[str, ...] = ("arrival_
     rows.sortWithinPartitions(*order_by).write.mode("append").parquet(folder)
 
 
+def table_stream(spark: SparkSession, base_dir: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """The table ``<base_dir>/<name>.parquet`` read in place as a file stream.
+
+    Its files are the stream's input, so nothing is copied.  The file source
+    wants a folder, so a table stored as one file is named by a glob that
+    matches just that file.
+    """
+    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    is_dir = jpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(jpath).isDirectory()
+    source = path if is_dir else f"{base_dir.rstrip('/')}/{{{name}.parquet}}"
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
+
+
 def replayed_topic(spark: SparkSession, folder: str, schema: T.StructType = TOPIC_SCHEMA,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """A replay folder as a streaming DataFrame."""
