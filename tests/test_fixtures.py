@@ -128,7 +128,7 @@ def test_sessions_split_at_exactly_the_gap(topic):
     gap = 30 * 60 * 1000
     times = [0, gap - 1, 2 * gap - 2, 4 * gap - 2, 4 * gap - 2]
     clicks = _clicks(topic, [f"5,u,1,{t}" for t in times] + [f"6,w,1,{t}" for t in (0, gap)])
-    s = ads.sessions(clicks, "user_id", "emit_time", "msg_id", bucket_ms=gap // 2)
+    s = ads.sessions(clicks, "user_id", "emit_time", "msg_id")
     got = sorted((r["user_id"], r["start_ms"], r["last_ms"], r["events"]) for r in s.collect())
     assert got == [(5, 0, 2 * gap - 2, 3), (5, 4 * gap - 2, 4 * gap - 2, 2), (6, 0, 0, 1), (6, gap, gap, 1)]
 

@@ -9,11 +9,11 @@ still too large.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions import text as T
-from tributary.operators.scan import Running, running
+from tributary.operators.scan import Running, running, running_by
 from tributary.operators.watermark import counts_in_window, with_watermark_before
 from tributary.operators.windows import with_window
 from tributary.sources.tables import load_table
@@ -195,33 +195,26 @@ def sliding_clicks_per_ad(click_rows: DataFrame, carried_max: int | None = None)
 # --- sessions ---------------------------------------------------------------------
 
 def sessions(events: DataFrame, user: str, time_ms: str, tiebreak: str,
-             gap_ms: int = 30 * MINUTE, bucket_ms: int = 60 * MINUTE) -> DataFrame:
+             gap_ms: int = 30 * MINUTE) -> DataFrame:
     """Group each user's events into sessions closed by a gap of ``gap_ms``.
 
     A new session starts at an event at least ``gap_ms`` after the user's
-    previous event.  To keep a very active user from landing in one task,
-    events are first split into segments per ``(user, time bucket)``; only
-    the much smaller segment table is then ordered per user, where a
-    segment joins the previous session unless the gap before it is large
-    enough.
+    previous event; equal times stay together.  Both steps are per-user
+    segmented scans (the previous event's time, then the running count of
+    session starts), so a user with a huge share of the events is spread
+    over many tasks; the final grouping aggregates partially before its
+    shuffle.  Returns ``user, start_ms, last_ms, events``.
     """
+    order = [time_ms, tiebreak]
     t = F.col(time_ms)
-    ev = events.select(user, time_ms, tiebreak, F.floor(t / bucket_ms).alias("__b"))
-    in_bucket = Window.partitionBy(user, "__b").orderBy(time_ms, tiebreak)
-    prev = F.lag(t).over(in_bucket)
-    flagged = ev.withColumn("__new", (prev.isNull() | (t - prev >= gap_ms)).cast("int"))
-    flagged = flagged.withColumn("__seg", F.sum("__new").over(
-        in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    segments = flagged.groupBy(user, "__b", "__seg").agg(
-        F.min(t).alias("__first"), F.max(t).alias("__last"), F.count(F.lit(1)).alias("__n"))
-    by_user = Window.partitionBy(user).orderBy("__b", "__seg")
-    prev_last = F.lag("__last").over(by_user)
-    starts = (prev_last.isNull() | (F.col("__first") - prev_last >= gap_ms)).cast("int")
-    numbered = segments.withColumn("__starts", starts).withColumn(
-        "__session", F.sum("__starts").over(by_user.rowsBetween(Window.unboundedPreceding, 0)))
+    prev = running_by(events.select(user, time_ms, tiebreak), [user], order,
+                      [Running("__prev", "max", time_ms, inclusive=False)])
+    starts = (F.col("__prev").isNull() | (t - F.col("__prev") >= gap_ms)).cast("bigint")
+    numbered = running_by(prev.withColumn("__starts", starts), [user], order,
+                          [Running("__session", "sum", "__starts")])
     return numbered.groupBy(user, "__session").agg(
-        F.min("__first").alias("start_ms"), F.max("__last").alias("last_ms"),
-        F.sum("__n").alias("events")).drop("__session")
+        F.min(t).alias("start_ms"), F.max(t).alias("last_ms"),
+        F.count(F.lit(1)).alias("events")).drop("__session")
 
 
 def user_click_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
