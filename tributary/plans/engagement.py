@@ -10,9 +10,10 @@ large for exact distinct counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.operators.scan import Running, running
 from tributary.sources.tables import load_table
 
 
@@ -62,27 +63,27 @@ def audience_per_ad_type_approx(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 AD_AVG_CLICKS_QUERY = """
-SELECT ad_id, users, avg_clicks,
-       CAST(row_number() OVER (ORDER BY avg_clicks DESC NULLS LAST, ad_id) AS INT) AS rank
-FROM (
-  SELECT ad_id, count(DISTINCT user_id) AS users, avg(click_times) AS avg_clicks
-  FROM (SELECT DISTINCT * FROM {table})
-  GROUP BY ad_id
-  HAVING count(DISTINCT user_id) > {min_users}
-)
+SELECT ad_id, count(DISTINCT user_id) AS users, avg(click_times) AS avg_clicks
+FROM (SELECT DISTINCT * FROM {table})
+GROUP BY ad_id
+HAVING count(DISTINCT user_id) > :min_users
 """
 
 
 def ad_avg_clicks(spark: SparkSession, rows: DataFrame, min_users: int = 3) -> DataFrame:
     """SQL report: de-duplicated rows, mean clicks per ad, ads reaching more
-    than ``min_users`` users, ranked by mean clicks (ties by ad id).
+    than ``min_users`` users, ranked 1, 2, 3 ... by mean clicks (nulls last,
+    ties by ad id).
 
-    The ranking is a global ``ORDER BY`` over the per-ad groups, which are
-    far fewer than the rows.
+    The ranking is a running count over that order, computed by the
+    parallel prefix scan rather than one global window task.
     """
     view = "engagement_rows"
     rows.createOrReplaceTempView(view)
-    return spark.sql(AD_AVG_CLICKS_QUERY.format(table=view, min_users=int(min_users)))
+    groups = spark.sql(AD_AVG_CLICKS_QUERY.format(table=view), args={"min_users": int(min_users)})
+    ranked = running(groups, [F.col("avg_clicks").desc_nulls_last(), F.col("ad_id").asc()],
+                     [Running("rank", "count")])
+    return ranked.select("ad_id", "users", "avg_clicks", F.col("rank").cast("int").alias("rank"))
 
 
 def ad_avg_clicks_having(spark: SparkSession, base_dir: str) -> DataFrame:
