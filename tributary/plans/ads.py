@@ -263,3 +263,51 @@ def publish_clicks_to_topic(spark: SparkSession, base_dir: str, out_dir: str | N
     target = out_dir or work_dir(spark, "click-topic")
     publish(click_records(clicks(spark, base_dir)), path=target)
     return spark.read.parquet(target)
+
+
+# --- feed health reports --------------------------------------------------------------
+
+def late_click_share(click_rows: DataFrame, size_ms: int = 10 * SECOND,
+                     delay_ms: int = 5 * SECOND) -> DataFrame:
+    """Per tumbling window: valid clicks, those dropped because the arrival-order
+    watermark had already closed the window, and the dropped share.
+
+    A monitor for choosing the watermark delay: with no late data the share
+    is 0 everywhere.
+    """
+    ev = with_watermark_before(click_rows.select("msg_id", "arrival_ts", "emit_time"),
+                               "emit_time", delay_ms)
+    ws = tumbling_start("emit_time", size_ms)
+    dropped = (~counts_in_window("wm", ws + F.lit(size_ms))).cast("bigint")
+    per_window = (ev.withColumn("ws", ws).groupBy("ws")
+                  .agg(F.count(F.lit(1)).alias("clicks"), F.sum(dropped).alias("dropped")))
+    return per_window.select(T.millis_to_timestamp("ws").alias("window_start"), "clicks",
+                             F.col("dropped").cast("bigint").alias("dropped"),
+                             (F.col("dropped") / F.col("clicks")).alias("dropped_share"))
+
+
+def late_click_share_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of clicks per 10 s window that arrive after a 5 s watermark closed it."""
+    return late_click_share(clicks(spark, base_dir))
+
+
+def name_variants(serve_rows: DataFrame) -> DataFrame:
+    """Per ad: serves, distinct names served under, the most served name (ties
+    to the smallest name) and its share of the ad's serves.
+
+    Serves are first counted per ``(ad_id, ad_name)`` with a partial
+    aggregate, so the hot ad collapses to one row per name before the
+    per-ad step.
+    """
+    per_name = serve_rows.groupBy("ad_id", "ad_name").agg(F.count(F.lit(1)).alias("n"))
+    per_ad = per_name.groupBy("ad_id").agg(
+        F.sum("n").alias("serves"), F.count(F.lit(1)).alias("names"),
+        F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("ad_name"))).alias("__top"))
+    return per_ad.select("ad_id", F.col("serves").cast("bigint").alias("serves"), "names",
+                         F.col("__top.ad_name").alias("top_name"),
+                         (-F.col("__top.neg_n") / F.col("serves")).alias("top_share"))
+
+
+def ad_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each ad is served under another name, from the serve topic."""
+    return name_variants(serves(spark, base_dir))

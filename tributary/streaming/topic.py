@@ -70,6 +70,11 @@ def kafka_topic(spark: SparkSession, servers: str, topic: str,
            .option("subscribe", topic)
            .option("startingOffsets", starting_offsets)
            .load())
+    return from_kafka_records(raw)
+
+
+def from_kafka_records(raw: DataFrame) -> DataFrame:
+    """Kafka source rows (partition, offset, timestamp, value) in the topic shape."""
     return raw.select(
         (F.col("partition").cast("bigint") * F.lit(10**12) + F.col("offset")).alias("msg_id"),
         F.col("partition").alias("topic_partition"),
