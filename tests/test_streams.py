@@ -78,3 +78,18 @@ def test_changelog_stream_survives_restart_and_nets_to_sums(spark, data_root, sc
                                        .otherwise(-F.col("age_sum"))).alias("s")))
     sums = table.where("id < 192").groupBy("id").agg(F.sum("age").alias("s"))
     assert sorted(net.na.fill(0).collect()) == sorted(sums.na.fill(0).collect())
+
+
+def test_batch_outputs_read_once_per_batch(spark, scratch):
+    from tributary.streaming.sink import append_batch, read_batches
+
+    rows = spark.createDataFrame([(1, 10), (2, 20)], "k int, v int")
+    append_batch(rows, f"{scratch}/out", 0)
+    append_batch(rows, f"{scratch}/out", 0)  # the same batch written again after a restart
+    append_batch(rows.where("k = 1"), f"{scratch}/out", 1)
+    # an attempt that wrote rows but died before committing
+    rows.withColumn("batch_id", F.lit(2).cast("bigint")).withColumn("attempt", F.lit("lost")) \
+        .write.mode("append").parquet(f"{scratch}/out")
+    got = sorted(tuple(r) for r in read_batches(spark, f"{scratch}/out").select("batch_id", "k").collect())
+    assert got == [(0, 1), (0, 2), (1, 1)]
+    assert read_batches(spark, f"{scratch}/out", before_batch=1).count() == 2

@@ -31,7 +31,7 @@ def path_exists(spark, path: str) -> bool:
 
 def carried_max(spark, root: str, batch_id: int) -> int | None:
     """Largest event time over all batches before ``batch_id`` (None if none)."""
-    if not path_exists(spark, f"{root}/_max"):
+    if not path_exists(spark, f"{root}/_max/_commits"):
         return None
     prior = read_batches(spark, f"{root}/_max", [], before_batch=batch_id)
     return prior.agg(F.max("max_t")).first()[0]

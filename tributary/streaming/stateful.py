@@ -24,7 +24,7 @@ from tributary.streaming.sink import append_batch, latest_per_key, read_batches
 
 def _prior_state(spark: SparkSession, path: str, keys: list[str], cols: list[str],
                  batch_id: int) -> DataFrame | None:
-    if not path_exists(spark, path):
+    if not path_exists(spark, f"{path}/_commits"):
         return None
     return latest_per_key(spark, path, keys, cols, before_batch=batch_id)
 
