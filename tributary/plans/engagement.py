@@ -10,6 +10,8 @@ large for exact distinct counts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,7 +80,7 @@ def ad_avg_clicks(spark: SparkSession, rows: DataFrame, min_users: int = 3) -> D
     The ranking is a running count over that order, computed by the
     parallel prefix scan rather than one global window task.
     """
-    view = "engagement_rows"
+    view = f"engagement_rows_{uuid.uuid4().hex[:8]}"  # one view per call, safe for concurrent jobs
     rows.createOrReplaceTempView(view)
     groups = spark.sql(AD_AVG_CLICKS_QUERY.format(table=view), args={"min_users": int(min_users)})
     ranked = running(groups, [F.col("avg_clicks").desc_nulls_last(), F.col("ad_id").asc()],

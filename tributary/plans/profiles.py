@@ -9,6 +9,8 @@ first row, nothing when the sum is unchanged).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,7 +44,7 @@ def profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def age_sum_sql(spark: SparkSession, rows: DataFrame, bound: int = 192) -> DataFrame:
     """The continuous SQL query, with the id bound passed as a parameter."""
-    view = "profile_rows"
+    view = f"profile_rows_{uuid.uuid4().hex[:8]}"  # one view per call, safe for concurrent jobs
     rows.createOrReplaceTempView(view)
     return spark.sql(AGE_SUM_BY_SEX_AND_ID.format(view=view), args={"bound": bound})
 
@@ -68,7 +70,7 @@ def profile_age_sum_below_id(spark: SparkSession, base_dir: str) -> DataFrame:
     for ids below 192, reported as id and the sum once the stream is consumed."""
     root = work_dir(spark, "profile-age-sum")
     stream = replay_profiles(spark, base_dir, root)
-    view = "profile_stream"
+    view = f"profile_stream_{uuid.uuid4().hex[:8]}"  # one view per call, safe for concurrent jobs
     stream.createOrReplaceTempView(view)
     query = spark.sql(AGE_SUM_BY_SEX_AND_ID_TRACKED.format(view=view), args={"bound": 192})
     start_update_sink(query, root, "profile_age_sum_below_id").awaitTermination()
