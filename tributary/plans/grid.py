@@ -75,14 +75,16 @@ def csv_column_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
     return column_extremes(grid_lines(spark, base_dir))
 
 
-def ingest(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Write valid lines as a typed table and rejected lines to a quarantine."""
+def ingest(lines: DataFrame, table_path: str, quarantine_path: str,
+           mode: str = "errorifexists") -> None:
+    """Write valid lines as a typed table and rejected lines to a quarantine
+    (``mode="overwrite"`` replaces earlier output)."""
     c = classify(lines).cache()
     try:
         c.where(F.col("kind") == "valid").select("line_no", *COLUMNS) \
-            .write.mode("overwrite").parquet(table_path)
+            .write.mode(mode).parquet(table_path)
         c.where(F.col("kind") == "rejected").select("line_no", F.col("line").alias("text")) \
-            .write.mode("overwrite").parquet(quarantine_path)
+            .write.mode(mode).parquet(quarantine_path)
     finally:
         c.unpersist()
 

@@ -3,7 +3,7 @@
 Records are ``(key, value)`` strings.  With Kafka connection options the
 rows go to a Kafka topic through Spark's Kafka sink (the connector jar must
 be on the classpath); otherwise they are written to a folder that acts as a
-file-backed topic, one Parquet dataset replaced on each run.
+file-backed topic.
 """
 
 from __future__ import annotations
@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 
 
 def publish(records: DataFrame, *, path: str | None = None, kafka_servers: str | None = None,
-            topic: str | None = None) -> None:
-    """Write ``records`` (with ``key`` and ``value`` columns) to a topic."""
+            topic: str | None = None, mode: str = "append") -> None:
+    """Write ``records`` (with ``key`` and ``value`` columns) to a topic; a
+    file-backed topic is appended to unless ``mode`` says otherwise."""
     if kafka_servers:
         (records.select("key", "value").write.format("kafka")
          .option("kafka.bootstrap.servers", kafka_servers).option("topic", topic).save())
     elif path:
-        records.write.mode("overwrite").parquet(path)
+        records.write.mode(mode).parquet(path)
     else:
         raise ValueError("give a Kafka server list and topic, or a folder path")
 
