@@ -71,3 +71,23 @@ def test_sliding_counts_total_two_per_row_without_drops(spark, topic, times):
     lines = [f"k,{t}" for t in ordered]
     total = keyed_feed.SLIDING_KEY_COUNT.batch(topic(lines)).agg(F.sum("n")).first()[0]
     assert total == 2 * len(lines)
+
+
+@SETTINGS
+@given(ids=st.lists(st.tuples(st.sampled_from(["u", "v"]), st.sampled_from(["a", "b", "ab", "x"])),
+                    min_size=0, max_size=40),
+       seed=st.integers(0, 10**6))
+def test_keyed_pattern_matches_model_per_key(spark, ids, seed):
+    rnd = random.Random(seed)
+    events = [(i, user, ident, rnd.choice([1, 3])) for i, (user, ident) in enumerate(ids)]
+    df = spark.createDataFrame(events or [(0, "z", "z", 0)],
+                               "msg_id long, user string, id string, count long")
+    if not events:
+        df = df.limit(0)
+    m = match_pattern(df, ["msg_id"], F.col("id") == "a", F.col("count") > 2,
+                      F.col("id").contains("a"), keys=["user"])
+    got = sorted((r["start_msg_id"], r["k"], r["end_msg_id"]) for r in m.collect())
+    want = []
+    for user in ("u", "v"):
+        want += model_matches([(e[0], e[2], e[3]) for e in events if e[1] == user])
+    assert got == sorted(want)

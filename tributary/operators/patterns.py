@@ -7,7 +7,8 @@ and have no time bound; each start can yield one match per ``k``.
 
 Instead of running an automaton per event, the sequence is numbered once:
 
-* ``pos`` - the event's position in the order (a parallel prefix count), so
+* ``pos`` - the event's position in the order (a parallel prefix count, per
+  key when the pattern is keyed), so
   "the very next event" is the equi-join ``pos = start.pos + 1``;
 * ``ends`` - the running count of end-condition events up to each event, so
   "the k-th matching event after the middle" is the equi-join
@@ -19,10 +20,10 @@ event ids are distributed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.operators.scan import Running, running
+from tributary.operators.scan import Running, running, running_by
 
 
 def number_sequence(events: DataFrame, order_by: list[str], end_condition: Column,
@@ -30,13 +31,10 @@ def number_sequence(events: DataFrame, order_by: list[str], end_condition: Colum
     """Add ``__pos`` (0-based position) and ``__ends`` (inclusive count of
     end-condition events), globally or per ``keys``."""
     flagged = events.withColumn("__is_end", end_condition.cast("bigint"))
+    numbering = [Running("__pos", "count", inclusive=False), Running("__ends", "sum", "__is_end")]
     if keys:
-        w = Window.partitionBy(*keys).orderBy(*order_by)
-        return (flagged.withColumn("__pos", F.row_number().over(w) - 1)
-                .withColumn("__ends", F.sum("__is_end").over(
-                    w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    return running(flagged, order_by, [Running("__pos", "count", inclusive=False),
-                                       Running("__ends", "sum", "__is_end")])
+        return running_by(flagged, keys, order_by, numbering)
+    return running(flagged, order_by, numbering)
 
 
 def match_pattern(events: DataFrame, order_by: list[str], start: Column, middle: Column,
@@ -46,7 +44,8 @@ def match_pattern(events: DataFrame, order_by: list[str], start: Column, middle:
 
     Returns one row per match with ``start_<col>`` for every input column of
     the start event, ``k`` and ``end_<id_col>``.  ``emit="longest"`` keeps
-    only the largest ``k`` per start.
+    only the largest ``k`` per start.  With ``keys`` each key's events form
+    their own sequence (``keys`` must be columns of ``events``).
     """
     keys = keys or []
     cols = events.columns
