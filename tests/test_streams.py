@@ -93,3 +93,21 @@ def test_batch_outputs_read_once_per_batch(spark, scratch):
     got = sorted(tuple(r) for r in read_batches(spark, f"{scratch}/out").select("batch_id", "k").collect())
     assert got == [(0, 1), (0, 2), (1, 1)]
     assert read_batches(spark, f"{scratch}/out", before_batch=1).count() == 2
+
+
+def test_watermarked_join_stream_resumes_exactly(spark, data_root, scratch):
+    from tributary.plans import ads
+
+    base = str(data_root / "sf0.01")
+    clicks, serves = load_table(spark, base, "click_log"), load_table(spark, base, "ad_log")
+    key = F.unix_micros("arrival_ts")
+    bound = clicks.select(F.percentile_approx(key, 0.5, 10000)).first()[0]
+    for part in (key < bound, key >= bound):
+        deliver(clicks.where(part), f"{scratch}/clicks")
+        deliver(serves.where(part), f"{scratch}/ads")
+        ads.start_watermarked_join(replayed_topic(spark, f"{scratch}/clicks"),
+                                   replayed_topic(spark, f"{scratch}/ads"), scratch).awaitTermination()
+    want = ads.watermarked_window_join(ads.clicks(spark, base), ads.serves(spark, base))
+    got = ads.watermarked_join_result(spark, scratch)
+    assert got.count() > 0
+    assert_same(got, want.toPandas())

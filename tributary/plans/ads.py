@@ -22,6 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tributary.plans.feeds import EventTimeJob
 from tributary.session import work_dir
 from tributary.sources.topics import ADS, CLICKS, parse_lines
+from tributary.streaming.exact import path_exists
+from tributary.streaming.sink import append_batch, read_batches
 from tributary.streaming.topic import table_stream
 
 SECOND = 1000
@@ -110,38 +112,91 @@ def click_ad_interval_join(spark: SparkSession, base_dir: str) -> DataFrame:
     return interval_join(clicks(spark, base_dir), serves(spark, base_dir))
 
 
-def watermarked_window_join(click_rows: DataFrame, serve_rows: DataFrame,
-                            size_ms: int = 10 * SECOND, delay_ms: int = 5 * SECOND) -> DataFrame:
-    """The window join as a streaming job runs it.
-
-    Each input keeps its own watermark (its largest earlier event time in
-    the joint arrival order, minus ``delay_ms``); the join's watermark is the
-    smaller of the two, and it only exists once both inputs have data.  An
-    event whose window has closed under the joint watermark when it arrives
-    is dropped before pairing.
-    """
+def _joint_sides(click_rows: DataFrame, serve_rows: DataFrame) -> DataFrame:
+    """Clicks and serves as one table with a ``side`` tag (0 click, 1 serve)."""
     c = click_rows.select("msg_id", "arrival_ts", F.lit(0).alias("side"), "ad_id", "emit_time",
                           "username", F.lit(None).cast("string").alias("ad_name"),
                           F.lit(None).cast("string").alias("ad_type"))
     a = serve_rows.select("msg_id", "arrival_ts", F.lit(1).alias("side"), "ad_id", "emit_time",
                           F.lit(None).cast("string").alias("username"), "ad_name", "ad_type")
-    both = c.unionByName(a).select(
+    return c.unionByName(a).select(
         "*",
         F.when(F.col("side") == 0, F.col("emit_time")).alias("click_t"),
         F.when(F.col("side") == 1, F.col("emit_time")).alias("ad_t"))
-    marked = running(both, ["arrival_ts", "side", "msg_id"], [
+
+
+def kept_under_joint_watermark(click_rows: DataFrame, serve_rows: DataFrame,
+                               size_ms: int = 10 * SECOND, delay_ms: int = 5 * SECOND,
+                               carried: tuple[int | None, int | None] = (None, None)) -> DataFrame:
+    """Events of both inputs that arrive before the joint watermark closed their window.
+
+    Each input keeps its own watermark (its largest earlier event time in
+    the joint arrival order ``arrival_ts, side, msg_id``, minus ``delay_ms``);
+    the join's watermark is the smaller of the two and exists once both
+    inputs have data.  ``carried`` holds each input's largest event time from
+    earlier micro-batches.
+    """
+    seeds = {n: v for n, v in (("click_max", carried[0]), ("ad_max", carried[1])) if v is not None}
+    marked = running(_joint_sides(click_rows, serve_rows), ["arrival_ts", "side", "msg_id"], [
         Running("click_max", "max", "click_t", inclusive=False),
-        Running("ad_max", "max", "ad_t", inclusive=False)])
+        Running("ad_max", "max", "ad_t", inclusive=False)], initial=seeds)
     joint = F.least(F.col("click_max"), F.col("ad_max")) - F.lit(delay_ms)
     ws = tumbling_start("emit_time", size_ms)
-    kept = (marked.withColumn("ws", ws)
-            .where(counts_in_window(joint, F.col("ws") + F.lit(size_ms))))
+    return marked.where(counts_in_window(joint, ws + F.lit(size_ms))).drop("click_max", "ad_max")
+
+
+def watermarked_window_join(click_rows: DataFrame, serve_rows: DataFrame,
+                            size_ms: int = 10 * SECOND, delay_ms: int = 5 * SECOND) -> DataFrame:
+    """The window join as a streaming job runs it: events arriving after the
+    joint watermark closed their window are dropped before pairing."""
+    kept = kept_under_joint_watermark(click_rows, serve_rows, size_ms, delay_ms)
     return window_join(kept.where("side = 0"), kept.where("side = 1"), size_ms)
 
 
+def start_watermarked_join(click_stream: DataFrame, ad_stream: DataFrame, root: str,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Both topics as one stream; each micro-batch keeps the events that beat
+    the joint watermark (carrying both inputs' largest event times from
+    earlier batches) and appends them to ``root/kept``."""
+    both = (click_stream.withColumn("topic_side", F.lit(0))
+            .unionByName(ad_stream.withColumn("topic_side", F.lit(1))))
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            carried = (None, None)
+            if path_exists(spark, f"{root}/_max/_commits"):
+                prior = read_batches(spark, f"{root}/_max", before_batch=batch_id)
+                row = prior.agg(F.max("click_max"), F.max("ad_max")).first()
+                carried = (row[0], row[1])
+            c = parse_lines(batch.where("topic_side = 0"), CLICKS)
+            a = parse_lines(batch.where("topic_side = 1"), ADS)
+            kept = kept_under_joint_watermark(c, a, carried=carried)
+            append_batch(kept, f"{root}/kept", batch_id)
+            maxima = _joint_sides(c, a).agg(F.max("click_t").alias("click_max"),
+                                            F.max("ad_t").alias("ad_max"))
+            append_batch(maxima, f"{root}/_max", batch_id)
+        finally:
+            batch.unpersist()
+
+    return (both.writeStream.foreachBatch(each).option("checkpointLocation", f"{root}/_checkpoint")
+            .queryName("click_ad_window_join_watermarked")
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def watermarked_join_result(spark: SparkSession, root: str) -> DataFrame:
+    kept = read_batches(spark, f"{root}/kept")
+    return window_join(kept.where("side = 0"), kept.where("side = 1"))
+
+
 def click_ad_window_join_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Window join that drops events arriving after the joint watermark closed their window."""
-    return watermarked_window_join(clicks(spark, base_dir), serves(spark, base_dir))
+    """Window join that drops events arriving after the joint watermark closed
+    their window, with both topics read as one stream."""
+    root = work_dir(spark, "click-ad-window-join-watermarked")
+    start_watermarked_join(table_stream(spark, base_dir, "click_log"),
+                           table_stream(spark, base_dir, "ad_log"), root).awaitTermination()
+    return watermarked_join_result(spark, root)
 
 
 # --- windowed reports -----------------------------------------------------------
