@@ -149,7 +149,7 @@ def running(df: DataFrame, order_by: list[str], aggs: list[Running],
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = ranges or default_ranges(df)
+    n = min(ranges or default_ranges(df), MAX_RANGES)  # bounds the broadcast prefix table
     initial = initial or {}
     inputs = [f"__in_{a.name}" for a in aggs]
     locals_ = [f"__loc_{a.name}" for a in aggs]
@@ -285,7 +285,7 @@ def running_by(df: DataFrame, keys: list[str], order_by: list[str], aggs: list[R
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = ranges or default_ranges(df)
+    n = min(ranges or default_ranges(df), MAX_RANGES)  # bounds the broadcast carry table
     inputs = [f"__in_{a.name}" for a in aggs]
     source, ordered = _ordered_ranges(
         df.select("*", *[_scan_input(a).alias(i) for a, i in zip(aggs, inputs)]), n, [*keys, *order_by])
