@@ -205,3 +205,27 @@ def test_running_minimum(spark):
     assert got == [21, 1, 4, 21, -3, -3, None, 5]
     zero = [r["state_min"] for r in readings.running_min(df, initial=0, out="state_min").orderBy("seq").collect()]
     assert zero == [0, 0, 0, 0, -3, -3, 0, 0]
+
+
+def test_arrival_window_counts(topic):
+    # lines arrive one second apart from 2026-05-04 00:00:00
+    lines = ["a,b,a", "", None, "a,,A", " a\r"]
+    start = dt.datetime(2026, 5, 4)
+
+    def offset(r):
+        return int((r["window_start"] - start).total_seconds())
+
+    per_window = {}
+    for r in keyed_feed.arrival_token_counts(topic(lines)).collect():
+        per_window.setdefault(offset(r), {})[r["token"]] = r["n"]
+    assert per_window == {-5: {"a": 3, "b": 1, "A": 1, " a\r": 1}, 0: {"a": 3, "b": 1, "A": 1, " a\r": 1}}
+    firsts = keyed_feed.arrival_first_field_counts(topic(lines)).collect()
+    assert sorted((r["key"], r["n"]) for r in firsts if offset(r) == 0) == [("", 1), (" a\r", 1), ("a", 2)]
+
+
+def test_stream_reads_a_table_folder_in_place(spark, topic, scratch):
+    lines = KEYED_LINES + ["b,1569486061000,1", "bad", "a-1,1,1"]
+    topic(lines).repartition(3).write.parquet(f"{scratch}/tables/key_lines.parquet")
+    streamed = keyed_feed.SLIDING_KEY_COUNT.run_stream(spark, f"{scratch}/tables", root=f"{scratch}/run")
+    batch = keyed_feed.SLIDING_KEY_COUNT.batch(topic(lines))
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
