@@ -60,3 +60,42 @@ def test_time_helpers(spark):
     assert row["ms"] == row["s"]
     text = df.select(format_millis("ms").alias("t")).first()["t"]
     assert text == "2019-09-26 08:21:00"
+
+
+def test_valid_line_and_window_aggregate(spark, topic):
+    from tributary.functions.text import valid_line
+    from tributary.operators.windows import window_aggregate
+
+    lines = topic(["a,1", "", None, "a-b,1", "b,2"])
+    assert [r["line"] for r in lines.where(valid_line("line")).orderBy("msg_id").collect()] == ["a,1", "b,2"]
+    counts = window_aggregate(lines, [], "arrival_ts", 10_000, [F.count(F.lit(1)).alias("n")], 5_000)
+    assert sorted(r["n"] for r in counts.collect()) == [5, 5]
+
+
+def test_direct_jdbc_append_and_read(spark):
+    from tributary.sources import jdbc
+
+    url = "jdbc:derby:memory:append;create=true"
+    spark.createDataFrame([(1, 2)], "a int, b int").write.jdbc(url, jdbc.quote("t"))
+    jdbc.insert_rows(spark.createDataFrame([(3, 4), (5, 6)], "a int, b int"), url, "t", batch_size=2)
+    assert sorted(tuple(r) for r in jdbc.read_table(spark, url, "t").collect()) == [(1, 2), (3, 4), (5, 6)]
+
+
+def test_kafka_decode(spark):
+    from tributary.sources.messages import decode
+
+    ts = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
+    raw = spark.createDataFrame([(b"12", b"7,u,12,1", "t", 0, 5, ts)],
+                                "key binary, value binary, topic string, partition int, offset long, "
+                                "timestamp timestamp")
+    row = decode(raw).first()
+    assert (row["key"], row["value"], row["offset"]) == ("12", "7,u,12,1", 5)
+
+
+def test_line_stream_from_files(spark, scratch):
+    spark.createDataFrame([("x,1",), ("y,2",)], "value string").write.text(f"{scratch}/in")
+    q = (files.read_lines_stream(spark, f"{scratch}/in").writeStream.format("parquet")
+         .option("checkpointLocation", f"{scratch}/cp").trigger(availableNow=True).start(f"{scratch}/out"))
+    q.awaitTermination()
+    assert sorted(r["line"] for r in spark.read.parquet(f"{scratch}/out").collect()) == ["x,1", "y,2"]
+    files.print_rows(spark.read.parquet(f"{scratch}/out"))

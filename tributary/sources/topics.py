@@ -110,7 +110,3 @@ def parse_lines(df: DataFrame, layout: Layout, line: str = "line",
     if keep_invalid:
         return out
     return out.where(F.col("reject_reason").isNull()).drop("reject_reason")
-
-
-def event_time(df: DataFrame, ms_col: str, out: str = "event_ts") -> DataFrame:
-    return df.withColumn(out, T.millis_to_timestamp(ms_col))
