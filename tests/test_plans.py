@@ -39,10 +39,12 @@ def test_engagement_scan_is_pruned(spark, base):
 
 
 def test_window_counts_aggregate_partially_before_the_shuffle(spark, base, topic):
-    lines = load_table(spark, base, "key_lines")
+    lines = load_table(spark, base, "key_lines").repartition(4)  # several ranges
     p = plan(keyed_feed.SLIDING_KEY_COUNT.batch(lines))
     assert p.count("HashAggregate") >= 2
     assert "BroadcastExchange" in p  # only the per-range totals of the scan are broadcast
+    single = plan(keyed_feed.SLIDING_KEY_COUNT.batch(load_table(spark, base, "key_lines").coalesce(1)))
+    assert "BroadcastExchange" not in single  # one range needs no carried totals
 
 
 def test_jdbc_in_list_runs_in_the_database(spark):

@@ -160,6 +160,12 @@ def running(df: DataFrame, order_by: list[str], aggs: list[Running],
     schema = T.StructType(
         ordered.schema.fields + [T.StructField(o, T.LongType(), False) for o in locals_]
     )
+    if n == 1:
+        # One range holds everything: its local running values are the
+        # global ones, so no totals, copy or join are needed.
+        local = ordered.mapInArrow(_local_scan(aggs, inputs, locals_), schema)
+        return local.select(*df.columns, *[_finish(a, F.lit(_identity(a.kind)), F.col(loc), initial)
+                                           for a, loc in zip(aggs, locals_)])
     # One written copy in the shared checkpoint folder: totals and rows read
     # the same ranges, and the lineage stops here.
     copy = work_dir(spark, "ordered-scan")
@@ -183,23 +189,25 @@ def running(df: DataFrame, order_by: list[str], aggs: list[Running],
 
     joined = scanned.join(F.broadcast(prefix), "__range")
 
-    result = []
-    for a, loc in zip(aggs, locals_):
-        pre = F.col(f"__pre_{a.name}")
-        seed = initial.get(a.name)
-        if a.kind in ("max", "min"):
-            pick = F.greatest if a.kind == "max" else F.least
-            v = pick(pre, F.col(loc))
-            if seed is not None:
-                v = pick(v, F.lit(int(seed)))
-            v = F.when(v != F.lit(_identity(a.kind)), v)
-        else:
-            v = pre + F.col(loc)
-            if seed is not None:
-                v = v + F.lit(int(seed))
-        result.append(v.alias(a.name))
-    keep = [c for c in df.columns]
-    return joined.select(*keep, *result)
+    return joined.select(*df.columns, *[_finish(a, F.col(f"__pre_{a.name}"), F.col(loc), initial)
+                                        for a, loc in zip(aggs, locals_)])
+
+
+def _finish(a: Running, before: F.Column, local: F.Column, initial: dict) -> F.Column:
+    """Combine the value carried from earlier ranges, the range-local running
+    value and any seed into the aggregate's result column."""
+    seed = initial.get(a.name)
+    if a.kind in ("max", "min"):
+        pick = F.greatest if a.kind == "max" else F.least
+        v = pick(before, local)
+        if seed is not None:
+            v = pick(v, F.lit(int(seed)))
+        v = F.when(v != F.lit(_identity(a.kind)), v)
+    else:
+        v = before + local
+        if seed is not None:
+            v = v + F.lit(int(seed))
+    return v.alias(a.name)
 
 
 # --- per-key (segmented) running aggregates ------------------------------------------
@@ -296,6 +304,10 @@ def running_by(df: DataFrame, keys: list[str], order_by: list[str], aggs: list[R
     extra += [T.StructField("__first_seg", T.BooleanType(), False),
               T.StructField("__pos", T.LongType(), False)]
     schema = T.StructType(ordered.schema.fields + extra)
+    if n == 1:
+        # One range: every key starts inside it, so nothing is carried in.
+        local = ordered.mapInArrow(_segmented_local_scan(keys, aggs, inputs), schema)
+        return local.select(*df.columns, *[_segment_value(a) for a in aggs])
     copy = work_dir(spark, "segmented-scan")
     try:
         ordered.mapInArrow(_segmented_local_scan(keys, aggs, inputs), schema).write.parquet(copy)
@@ -320,15 +332,20 @@ def running_by(df: DataFrame, keys: list[str], order_by: list[str], aggs: list[R
                .agg(*[_combine(a.kind)(f"last_{a.name}").alias(f"__c_{a.name}") for a in aggs]))
     joined = scanned.join(F.broadcast(carried), "__range", "left")
 
-    result = []
-    for a in aggs:
-        local = F.col(f"__inc_{a.name}" if a.inclusive else f"__exc_{a.name}")
-        c = F.col(f"__c_{a.name}")
+    return joined.select(*df.columns, *[_segment_value(a, F.col(f"__c_{a.name}")) for a in aggs])
+
+
+def _segment_value(a: Running, carried: F.Column | None = None) -> F.Column:
+    """A segmented aggregate's result: the range-local value, combined with
+    the key's total from earlier ranges for rows of the range's first key."""
+    local = F.col(f"__inc_{a.name}" if a.inclusive else f"__exc_{a.name}")
+    v = local
+    if carried is not None:
         if a.kind in ("max", "min"):
             pick = F.greatest if a.kind == "max" else F.least
-            v = F.when(F.col("__first_seg") & c.isNotNull(), pick(local, c)).otherwise(local)
-            v = F.when(v != F.lit(_identity(a.kind)), v)
+            v = F.when(F.col("__first_seg") & carried.isNotNull(), pick(local, carried)).otherwise(local)
         else:
-            v = F.when(F.col("__first_seg") & c.isNotNull(), local + c).otherwise(local)
-        result.append(v.alias(a.name))
-    return joined.select(*df.columns, *result)
+            v = F.when(F.col("__first_seg") & carried.isNotNull(), local + carried).otherwise(local)
+    if a.kind in ("max", "min"):
+        v = F.when(v != F.lit(_identity(a.kind)), v)
+    return v.alias(a.name)
