@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tributary.plans import ads, engagement, grid, keyed_feed, profiles, readings
+from tributary.sources.tables import load_table
 from tributary.sources.topics import KEYED, parse_lines
 
 T0 = 1569486060000  # 2019-09-26 08:21:00 UTC, the sample feed's first event
@@ -229,3 +230,18 @@ def test_stream_reads_a_table_folder_in_place(spark, topic, scratch):
     streamed = keyed_feed.SLIDING_KEY_COUNT.run_stream(spark, f"{scratch}/tables", root=f"{scratch}/run")
     batch = keyed_feed.SLIDING_KEY_COUNT.batch(topic(lines))
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_whole_line_check_agrees_with_field_checks(spark, data_root, topic):
+    from tributary.sources import topics as tp
+
+    edge_lines = ["2147483647,u,9223372036854775807,1", "2147483648,u,1,1", "1,u,9223372036854775808,1",
+                  "0002147483647,u,00009223372036854775807,1", "1,u,1,1\n", "1,u,1,1,\n,", "1,u,1",
+                  " 1 ,\t1000\t,\r3\r", "a,1", "a,1 ,1", "a,,1"]
+    frames = [topic(edge_lines)] + [load_table(spark, str(data_root / "odd"), t)
+                                    for t in ("click_log", "ad_log", "key_lines")]
+    for layout in (tp.CLICKS, tp.ADS, tp.KEYED, tp.KEYED_TIME, tp.KEYED_TIME_TRIMMED, tp.PATTERN_EVENTS):
+        for frame in frames:
+            both = frame.select(tp.is_valid("line", layout).alias("one"),
+                                tp.reject_reason("line", layout).isNull().alias("fields"))
+            assert both.where(F.col("one") != F.col("fields")).count() == 0, layout

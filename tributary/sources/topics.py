@@ -66,6 +66,44 @@ PATTERN_EVENTS = Layout(
 )
 
 
+# Largest values of the two integer widths, as written in decimal.
+INT_MAX = "2147483647"
+LONG_MAX = "9223372036854775807"
+_DIGIT = "[0-9]"
+
+
+def digits_at_most(limit: str) -> str:
+    """Regex for ASCII digit strings (leading zeros allowed) whose value is at
+    most ``limit``: shorter numbers, or same-length ones that first fall below
+    ``limit`` at some digit, or ``limit`` itself."""
+    n = len(limit)
+    alternatives = [f"{_DIGIT}{{1,{n - 1}}}"]
+    for i, ch in enumerate(limit):
+        if ch != "0":
+            below = "0" if ch == "1" else f"[0-{int(ch) - 1}]"
+            rest = n - i - 1
+            alternatives.append(limit[:i] + below + (f"{_DIGIT}{{{rest}}}" if rest else ""))
+    alternatives.append(limit)
+    return "0*(?:" + "|".join(alternatives) + ")"
+
+
+def line_pattern(layout: Layout) -> str:
+    """One anchored regex a valid line matches: at least ``min_fields`` comma
+    fields, each numeric field digits within its width (edge characters up to
+    U+0020 allowed around it when the field is trimmed)."""
+    by_pos = {f.position: f for f in layout.fields}
+    parts = []
+    for pos in range(1, layout.min_fields + 1):
+        f = by_pos.get(pos)
+        if f is None or f.kind == "string":
+            parts.append("[^,]*")
+            continue
+        edge = r"[\x00-\x20]*" if f.trim else ""
+        digits = digits_at_most(INT_MAX if f.kind == "int" else LONG_MAX)
+        parts.append(f"{edge}{digits}{edge}")
+    return "(?s)^" + ",".join(parts) + r"(?:,.*)?\z"
+
+
 def _typed(raw: Column, f: Field) -> Column:
     value = T.jvm_trim(raw) if f.trim else raw
     if f.kind == "int":
@@ -96,17 +134,37 @@ def reject_reason(line: str | Column, layout: Layout) -> Column:
     return _reason(c, F.size(parts), typed, layout)
 
 
+def is_valid(line: str | Column, layout: Layout) -> Column:
+    """Whether a line parses under ``layout``, decided by one regular
+    expression over the whole line (no split)."""
+    c = T.col(line)
+    return (c.isNotNull() & (F.length(c) > 0) & ~c.contains(layout.marker)
+            & c.rlike(line_pattern(layout)))
+
+
 def parse_lines(df: DataFrame, layout: Layout, line: str = "line",
                 keep_invalid: bool = False) -> DataFrame:
     """Add one typed column per layout field.
 
-    With ``keep_invalid=False`` only valid lines are returned.  Otherwise every
-    row is kept and a ``reject_reason`` column (null for valid lines) is added,
-    so a caller can route rejects to a quarantine table.
+    With ``keep_invalid=False`` only valid lines are returned: they are
+    selected by :func:`is_valid`, which the optimizer can push into the scan
+    as a single cheap predicate, and only the surviving lines are split and
+    converted.  Otherwise every row is kept and a ``reject_reason`` column
+    (null for valid lines) is added, so a caller can route rejects to a
+    quarantine table.
     """
     parts = T.fields(line)
-    typed = [_typed(F.get(parts, f.position - 1), f).alias(f.name) for f in layout.fields]
-    out = df.select("*", *typed, reject_reason(line, layout).alias("reject_reason"))
     if keep_invalid:
-        return out
-    return out.where(F.col("reject_reason").isNull()).drop("reject_reason")
+        typed = [_typed(F.get(parts, f.position - 1), f).alias(f.name) for f in layout.fields]
+        return df.select("*", *typed, reject_reason(line, layout).alias("reject_reason"))
+    kept = df.where(is_valid(line, layout))
+    return kept.select("*", *[_converted(F.get(parts, f.position - 1), f).alias(f.name)
+                              for f in layout.fields])
+
+
+def _converted(raw: Column, f: Field) -> Column:
+    """A field of a line already known to be valid."""
+    value = T.jvm_trim(raw) if f.trim else raw
+    if f.kind == "string":
+        return value
+    return value.try_cast("int" if f.kind == "int" else "bigint")
