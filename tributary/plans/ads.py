@@ -290,7 +290,7 @@ SLIDING_CLICK_COUNT_PER_AD = EventTimeJob(
 def sliding_click_count_per_ad(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clicks per ad in sliding 10 s / 5 s event-time windows, 5 s watermark,
     consumed as a checkpointed stream."""
-    return SLIDING_CLICK_COUNT_PER_AD.run_stream(spark, base_dir)
+    return SLIDING_CLICK_COUNT_PER_AD.run_stream(spark, base_dir, trigger={"processingTime": "5 seconds"})
 
 
 # --- publishing ---------------------------------------------------------------------

@@ -64,8 +64,20 @@ class EventTimeJob:
             parts = parts.drop("batch_id")
         return self.finish(parts)
 
-    def run_stream(self, spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-        """Read the topic table as a stream, process all of it, return the result."""
+    def run_stream(self, spark: SparkSession, base_dir: str, root: str | None = None,
+                   trigger: dict | None = None) -> DataFrame:
+        """Read the topic table as a stream, process all of it, return the result.
+
+        By default the query runs until it has caught up (``availableNow``).
+        With a continuous trigger such as ``{"processingTime": "5 seconds"}``
+        it checkpoints on that cadence and is stopped once everything
+        available has been processed.
+        """
         root = root or work_dir(spark, self.name)
-        self.start(table_stream(spark, base_dir, self.topic), root).awaitTermination()
+        query = self.start(table_stream(spark, base_dir, self.topic), root, trigger)
+        if trigger and "availableNow" not in trigger:
+            query.processAllAvailable()
+            query.stop()
+        else:
+            query.awaitTermination()
         return self.result(spark, root)

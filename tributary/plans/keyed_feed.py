@@ -167,8 +167,9 @@ def sliding_key_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def topic_sliding_count_restart(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The sliding key count as a named, checkpointed, resumable topic consumer."""
-    return SLIDING_KEY_COUNT.run_stream(spark, base_dir)
+    """The sliding key count as a named topic consumer that checkpoints every
+    5 seconds and resumes from its checkpoint after a stop."""
+    return SLIDING_KEY_COUNT.run_stream(spark, base_dir, trigger={"processingTime": "5 seconds"})
 
 
 def tumbling_offset_count_late(spark: SparkSession, base_dir: str) -> DataFrame:
