@@ -91,3 +91,32 @@ def test_keyed_pattern_matches_model_per_key(spark, ids, seed):
     for user in ("u", "v"):
         want += model_matches([(e[0], e[2], e[3]) for e in events if e[1] == user])
     assert got == sorted(want)
+
+
+keyed_rows = st.lists(
+    st.tuples(st.sampled_from([1, 1, 1, 2, None]), st.sampled_from(["x", None]),
+              st.one_of(st.none(), st.integers(-(2**62), 2**62))),
+    min_size=0, max_size=60)
+
+
+@SETTINGS
+@given(rows=keyed_rows, ranges=st.integers(1, 6))
+def test_per_key_running_aggregates_match_a_sequential_model(spark, rows, ranges):
+    from tributary.operators.scan import running_by
+
+    data = [(i, k, k2, v) for i, (k, k2, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "seq long, k int, k2 string, v long")
+    out = running_by(df, ["k", "k2"], ["seq"], [
+        Running("mn", "min", "v"), Running("mx_before", "max", "v", inclusive=False),
+        Running("s", "sum", "v"), Running("n_before", "count", inclusive=False)], ranges=ranges)
+    got = {r["seq"]: (r["mn"], r["mx_before"], r["s"], r["n_before"]) for r in out.collect()}
+    state = {}
+    for seq, k, k2, v in data:
+        vals, s, n = state.setdefault((k, k2), ([], 0, 0))
+        expected_before = max(vals) if vals else None
+        if v is not None:
+            vals.append(v)
+        s += v or 0
+        assert got[seq] == (min(vals) if vals else None, expected_before, s, n)
+        state[(k, k2)] = (vals, s, n + 1)
+    assert len(got) == len(data)
