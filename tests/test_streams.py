@@ -36,16 +36,15 @@ def test_ingest_is_exactly_once_across_restarts(spark, data_root, scratch):
     lines = load_table(spark, base, "click_log")
     first, second = _halves(lines)
     topics_root = f"{scratch}/ingest"
-    from tributary.streaming.ingest import start_ingest
+    from tributary.streaming.ingest import ingested_rows, quarantined, start_ingest
 
     layout, columns = topics._ingest_columns("click_log")
     for part in (first, second):
         deliver(part, f"{topics_root}/topic")
-        for q in start_ingest(replayed_topic(spark, f"{topics_root}/topic"), layout, columns,
-                              f"{topics_root}/rows", f"{topics_root}/quarantine", f"{topics_root}/_cp"):
-            q.awaitTermination()
-    rows = spark.read.parquet(f"{topics_root}/rows")
-    bad = spark.read.parquet(f"{topics_root}/quarantine")
+        start_ingest(replayed_topic(spark, f"{topics_root}/topic"), layout, columns,
+                     f"{topics_root}/rows", f"{topics_root}/quarantine", f"{topics_root}/_cp").awaitTermination()
+    rows = ingested_rows(spark, f"{topics_root}/rows")
+    bad = quarantined(spark, f"{topics_root}/quarantine")
     ids = rows.select("msg_id").union(bad.select("msg_id"))
     assert ids.count() == lines.count() == ids.distinct().count()
     assert bad.where(F.col("line").isNull()).count() == lines.where(F.col("line").isNull()).count()
