@@ -23,8 +23,8 @@ from tributary.llm.words import NON_BLANK, mixed, slices, split_words
 from tributary.sources.tables import load_table
 
 #: Words that are classes of their own, and groups for the others.
-HEAD, GROUPS = 320, 320
-CONTEXT, WIDTH = 5, 40
+HEAD, GROUPS = 256, 256
+CONTEXT, WIDTH = 5, 32
 #: Words with at least this share of all tokens are broadcast, so no more than its inverse.
 FREQUENT_SHARE = 2.0**-19
 #: Tokens of text that the network is trained on, about.
@@ -58,13 +58,14 @@ class Network:
     def log_probability(self, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Natural log-probability of each token's class; texts start at ``first``."""
         before = contexts(classes, first)
-        out = np.empty(len(classes))
-        for i in range(0, len(classes), 8192):
-            part = slice(i, i + 8192)
-            logits = self.predicted(before[part]) @ self.output.T + self.bias
-            logits -= logits.max(axis=1, keepdims=True)
-            out[part] = (logits[np.arange(len(logits)), classes[part]]
-                         - np.log(np.exp(logits).sum(axis=1, dtype=np.float64)))
+        out, ones = np.empty(len(classes)), np.ones(len(self.bias), np.float32)
+        for i in range(0, len(classes), 2048):
+            part = slice(i, i + 2048)
+            logits = self.predicted(before[part]) @ self.output.T
+            logits += self.bias
+            # Training leaves logits close to log-probabilities, far inside the range of exp.
+            real = logits[np.arange(len(logits)), classes[part]]
+            out[part] = real - np.log(np.exp(logits, out=logits) @ ones)
         return out
 
     def predicted(self, before: np.ndarray) -> np.ndarray:
