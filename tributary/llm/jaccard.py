@@ -25,8 +25,12 @@ from tributary.sources.tables import load_table
 SHINGLE_WORDS = 5
 #: Sets are linked from this share of common shingles on, in hundredths.
 SIMILARITY = 75
-#: Shingles in more than this share of a batch's documents count as common.
-COMMON_SHARE = 0.004
+#: Shingles that this many documents of a batch share count as common, the most frequent first.
+COMMON_DOCUMENTS, COMMON_SHINGLES = 5, 500_000
+#: 64-bit words in a set's sketch.
+SKETCH_WORDS = 32
+#: A round that finds fewer links than this leaves the rest to the comparison by pairs.
+FEW_LINKS = 500
 #: Documents to look up beyond this number are joined by a shuffle, not by broadcast.
 BROADCAST_DOCUMENTS = 2_000_000
 
@@ -136,40 +140,73 @@ def signatures(hashes: np.ndarray, first: np.ndarray, common: np.ndarray) -> tup
     return np.concatenate([*sets, doc[keep]]), np.concatenate([*out, h[keep]])
 
 
+def sketches(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each set, whether an odd number of its shingles falls into each of 2,048 cells.
+
+    Two sketches differ in no more cells than the sets differ in shingles.
+    """
+    doc = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    cells = 64 * SKETCH_WORDS
+    odd = np.bincount(doc * cells + (hashes >> np.uint64(7)).astype(np.int64) % cells, minlength=(len(first) - 1) * cells) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, SKETCH_WORDS)
+
+
 def _common_shingles(docs: DataFrame) -> np.ndarray:
-    """Shingles of passages that many documents share, found in every batch of all documents.
+    """Shingles of passages that many documents share, looked for in every batch of documents.
 
-    They only decide which signatures are preferred.  At most one shingle in
-    COMMON_SHARE of an average text is among them.
+    They only decide which signatures are preferred, so their number may be limited.
     """
     def find(batches):
         for b in batches:
             parts = [h for _, h, _ in shingle_sets(b.column("text"))]
             if parts:
                 h, n = np.unique(np.concatenate(parts), return_counts=True)
-                often = n > max(4, COMMON_SHARE * b.num_rows)
+                often = n >= COMMON_DOCUMENTS
                 yield pa.record_batch([pa.array(h[often].view(np.int64)), pa.array(n[often])], names=["h", "n"])
 
-    rows = docs.count()
     found = (docs.select("text").mapInArrow(find, "h bigint, n bigint").groupBy("h").agg(F.sum("n").alias("n"))
-             .where(F.col("n") > max(4.0, COMMON_SHARE * rows / 2)).select("h").toArrow())
+             .orderBy(F.desc("n"), "h").limit(COMMON_SHINGLES).select("h").toArrow())
     return np.sort(found.column("h").to_numpy().view(np.uint64))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose complete sets are similar enough."""
-    one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    two = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
+def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose complete sets are similar enough.
+
+    Sketches rule out most pairs; only texts of the others are read again.
+    """
+    one, two = (nodes.groupBy("node").agg(
+        F.first("sketch").alias(f"sketch_{x}"), F.first("n_shingles").alias(f"size_{x}")).withColumnRenamed("node", x) for x in "ab")
+    apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
+                        lambda total, n: total + n)
+    pairs = stored(pairs.select("a", "b").join(one, "a").join(two, "b")
+                   .where(apart <= F.floor(F.least("size_a", "size_b") / 3)).select("a", "b"), "close-pairs")
+    involved = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
+    wanted = stored(nodes.join(involved, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("__id"))
+                    .select("__id").distinct(), "candidates")
+    if wanted.count() <= BROADCAST_DOCUMENTS:
+        wanted = F.broadcast(wanted)
+
+    def gather(batches):
+        for b in batches:
+            for _, h, first in shingle_sets(b.column("text")):
+                yield pa.record_batch([pa.array(_set_keys(h, first)), pa.ListArray.from_arrays(
+                    pa.array(first.astype(np.int32)), pa.array(h.view(np.int64)))], names=["node", "shingles"])
+
+    sets = stored(docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("__id"))).select("text")
+                  .mapInArrow(gather, "node bigint, shingles array<bigint>").dropDuplicates(["node"]), "candidate-sets")
     both = F.size(F.array_intersect("x", "y"))
-    return (pairs.select("a", "b").join(one, "a").join(two, "b")
-            .where(100 * both >= SIMILARITY * (F.size("x") + F.size("y") - both)).select("a", "b"))
+    return stored(pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+                  .where(100 * both >= SIMILARITY * (F.size("x") + F.size("y") - both)).select("a", "b"), "similar-pairs")
 
 
 def _merged(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """``shared`` with ``part``, the component that the links so far give each node."""
+    """Signatures whose sets are still in several components (``part``) after these links."""
+    same = Window.partitionBy("signature")
     found = components(links).withColumnRenamed("component", "__part")
-    return stored(shared.drop("part").join(found, "node", "left")
-                  .select("signature", "node", "size", F.coalesce("__part", "node").alias("part")), "shared-signatures")
+    return stored(shared.join(found, "node", "left")
+                  .select("signature", "node", "size", F.coalesce("__part", "node").alias("part"))
+                  .withColumn("low", F.min("part").over(same)).withColumn("high", F.max("part").over(same))
+                  .where("low != high").drop("low", "high"), "shared-signatures")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -181,12 +218,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     def keys(batches):
         for b in batches:
             for row, h, first in shingle_sets(b.column("text")):
+                sketch = pa.FixedSizeListArray.from_arrays(pa.array(sketches(h, first).ravel()), SKETCH_WORDS)
                 yield pa.record_batch([b.column("doc_id").slice(row, len(first) - 1), pa.array(np.diff(first)),
-                                       pa.array(_set_keys(h, first))], names=["doc_id", "n_shingles", "node"])
+                                       pa.array(_set_keys(h, first)), sketch.cast(pa.list_(pa.int64()))],
+                                      names=["doc_id", "n_shingles", "node", "sketch"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text")
-    nodes = stored(docs.mapInArrow(keys, f"doc_id {id_type}, n_shingles bigint, node bigint"), "shingle-sets")
+    nodes = stored(docs.mapInArrow(keys, f"doc_id {id_type}, n_shingles bigint, node bigint, "
+                                    "sketch array<bigint>"), "shingle-sets")
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs))
 
     def index(batches):
@@ -202,47 +242,32 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     .where("low != high").select("signature", "node", "size").distinct()
                     .withColumn("part", F.col("node")), "shared-signatures")
 
-    # Complete sets of all candidates, one document for each.
-    wanted = nodes.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"))
-    wanted = stored(wanted.select("doc_id").distinct(), "candidates")
-    if wanted.count() <= BROADCAST_DOCUMENTS:
-        wanted = F.broadcast(wanted)
-
-    def gather(batches):
-        for b in batches:
-            for _, h, first in shingle_sets(b.column("text")):
-                yield pa.record_batch([pa.array(_set_keys(h, first)), pa.ListArray.from_arrays(
-                    pa.array(first.astype(np.int32)), pa.array(h.view(np.int64)))], names=["node", "shingles"])
-
-    sets = stored(docs.join(wanted.withColumnRenamed("doc_id", "__id"), F.col("doc_id").eqNullSafe(F.col("__id")))
-                  .select("text").mapInArrow(gather, "node bigint, shingles array<bigint>")
-                  .dropDuplicates(["node"]), "candidate-sets")
-
     # First every set is compared with the one that leads most of its signatures.
     close = (F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * SIMILARITY)
-    head = F.min(F.struct(F.xxhash64("part"), "node", "size", "part")).over(same)
 
-    def led(rows: DataFrame) -> DataFrame:
-        return (rows.withColumn("h", head).withColumn("other_size", F.col("h.size"))
+    def led(rows: DataFrame, turn: int) -> DataFrame:
+        head = F.min(F.struct(F.xxhash64("part", F.lit(turn)), F.xxhash64("node", F.lit(turn)), "node", "size", "part"))
+        return (rows.withColumn("h", head.over(same)).withColumn("other_size", F.col("h.size"))
                 .where((F.col("part") != F.col("h.part")) & close)
                 .groupBy(F.col("h.node").alias("a"), F.col("node").alias("b")).agg(F.count("*").alias("n")))
 
-    best = led(shared).groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a"))
-    links = stored(_verified(best, sets), "similar-pairs")
-    shared = _merged(shared, links)
-    links = links.union(stored(_verified(led(shared), sets), "similar-pairs"))
-    shared = _merged(shared, links)
+    best = led(shared, 0).groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a"))
+    links = _verified(best, nodes, docs)
+    left = _merged(shared, links)
+    # Then with other leaders, as long as this still joins many components.
+    turn, found = 1, FEW_LINKS
+    while found >= FEW_LINKS:
+        more = _verified(led(left, turn), nodes, docs)
+        links, turn, found = links.union(more), turn + 1, more.count()
+        left = _merged(left, links)
     # What still shares a signature across components is compared pair by pair.
-    other = shared.select("signature", F.col("node").alias("a"), F.col("size").alias("other_size"),
-                          F.col("part").alias("other_part"))
-    apart = stored(shared.withColumn("low", F.min("part").over(same)).withColumn("high", F.max("part").over(same))
-                   .where("low != high").drop("low", "high"), "apart")
-    rest = (apart.join(other, "signature").where((F.col("other_part") < F.col("part")) & close)
+    other = left.select("signature", F.col("node").alias("a"), F.col("size").alias("other_size"),
+                        F.col("part").alias("other_part"))
+    rest = (left.join(other, "signature").where((F.col("other_part") < F.col("part")) & close)
             .select("a", F.col("node").alias("b")).distinct())
-    links = links.union(stored(_verified(rest, sets), "similar-pairs"))
+    links = links.union(_verified(rest, nodes, docs))
 
-    classes = nodes.join(components(links), "node", "left").withColumn(
+    classes = nodes.drop("sketch").join(components(links), "node", "left").withColumn(
         "class", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
     least = classes.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("component_id"))
     return classes.join(least, "class", "left").select(
