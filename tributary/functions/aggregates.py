@@ -8,11 +8,12 @@ An aggregate is four Python functions over plain values:
 * ``finish(acc)`` - the result value.
 
 It runs like Spark's own partial aggregation: every input partition folds
-its rows per key in one pass (``mapInPandas``), only the per-partition
-accumulators are shuffled by key, and a grouped ``applyInPandas`` merges
+its rows per key in one pass (``mapInArrow``, so integers and nulls stay exact), only the per-partition
+accumulators are shuffled by key, and a grouped ``applyInArrow`` merges
 them.  A hot key therefore costs one accumulator per partition in the
 shuffle, not its rows.  Accumulators travel pickled, so they may be any
-picklable value.  Prefer built-in aggregates whenever one fits.
+picklable value.  A task hands on its accumulators whenever it holds
+``KEYS_IN_MEMORY`` keys, so its memory is bounded.  Prefer built-in aggregates whenever one fits.
 """
 
 from __future__ import annotations
@@ -20,9 +21,12 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+KEYS_IN_MEMORY = 100_000
 
 
 def aggregate_by(df: DataFrame, keys: list[str], value_cols: list[str], zero: Callable,
@@ -33,26 +37,34 @@ def aggregate_by(df: DataFrame, keys: list[str], value_cols: list[str], zero: Ca
     partial_schema = T.StructType(key_fields + [T.StructField("__acc", T.BinaryType())])
     out_schema = T.StructType(key_fields + [T.StructField("result", result_type)])
 
-    def fold_partition(frames):
+    partial_arrow, out_arrow = to_arrow_schema(partial_schema), to_arrow_schema(out_schema)
+
+    def written(accs: dict) -> pa.RecordBatch:
+        rows = [(*k, pickle.dumps(a)) for k, a in accs.items()]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, f.type) for c, f in zip(zip(*rows), partial_arrow)], schema=partial_arrow)
+
+    def fold_partition(batches):
         accs: dict = {}
-        for pdf in frames:
-            for rec in pdf.itertuples(index=False):
-                k = tuple(rec[: len(keys)])
-                accs[k] = add(accs[k] if k in accs else zero(), tuple(rec[len(keys):]))
+        for batch in batches:
+            for rec in zip(*[c.to_pylist() for c in batch.columns]):
+                k = rec[: len(keys)]
+                accs[k] = add(accs[k] if k in accs else zero(), rec[len(keys):])
+                if len(accs) >= KEYS_IN_MEMORY:
+                    yield written(accs)
+                    accs = {}
         if accs:
-            rows = [list(k) + [pickle.dumps(a)] for k, a in accs.items()]
-            yield pd.DataFrame(rows, columns=keys + ["__acc"])
+            yield written(accs)
 
-    def merge_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    def merge_group(group: pa.Table) -> pa.Table:
         acc = zero()
-        for blob in pdf["__acc"]:
+        for blob in group.column("__acc").to_pylist():
             acc = merge(acc, pickle.loads(blob))
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row["result"] = finish(acc)
-        return pd.DataFrame([row])
+        row = [group.column(k)[0].as_py() for k in keys] + [finish(acc)]
+        return pa.Table.from_arrays([pa.array([v], f.type) for v, f in zip(row, out_arrow)], schema=out_arrow)
 
-    partials = df.select(*keys, *value_cols).mapInPandas(fold_partition, partial_schema)
-    return partials.groupBy(*keys).applyInPandas(merge_group, out_schema)
+    partials = df.select(*keys, *value_cols).mapInArrow(fold_partition, partial_schema)
+    return partials.groupBy(*keys).applyInArrow(merge_group, out_schema)
 
 
 def reduce_by(df: DataFrame, keys: list[str], value_col: str, reduce: Callable,

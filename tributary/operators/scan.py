@@ -110,7 +110,12 @@ def _local_scan(aggs: list[Running], inputs: list[str], outputs: list[str]):
     return scan
 
 
-MAX_RANGES = 20_000
+#: Per-range tables of more rows than this are joined by a shuffle, not by broadcast.
+BROADCAST_RANGES = 20_000
+
+
+def _small(per_range: DataFrame, ranges: int) -> DataFrame:
+    return F.broadcast(per_range) if ranges <= BROADCAST_RANGES else per_range
 
 
 def _ordered_ranges(df: DataFrame, n: int, order: list) -> tuple[DataFrame | None, DataFrame]:
@@ -129,13 +134,12 @@ def _ordered_ranges(df: DataFrame, n: int, order: list) -> tuple[DataFrame | Non
 
 
 def default_ranges(df: DataFrame) -> int:
-    """As many ranges as the input has partitions, within [1, MAX_RANGES].
+    """As many ranges as the input has partitions, at least one.
 
     Input partitions follow the data size (one per file split), so a small
-    table is scanned by a few tasks and a very large one by thousands, while
-    the broadcast table of per-range totals stays at most MAX_RANGES rows.
+    table is scanned by a few tasks and a very large one by as many as it needs.
     """
-    return max(1, min(MAX_RANGES, df.rdd.getNumPartitions()))
+    return max(1, df.rdd.getNumPartitions())
 
 
 def running(df: DataFrame, order_by: list[str], aggs: list[Running],
@@ -149,7 +153,7 @@ def running(df: DataFrame, order_by: list[str], aggs: list[Running],
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = min(ranges or default_ranges(df), MAX_RANGES)  # bounds the broadcast prefix table
+    n = ranges or default_ranges(df)
     initial = initial or {}
     inputs = [f"__in_{a.name}" for a in aggs]
     locals_ = [f"__loc_{a.name}" for a in aggs]
@@ -187,7 +191,7 @@ def running(df: DataFrame, order_by: list[str], aggs: list[Running],
           for a, i in zip(aggs, inputs)],
     )
 
-    joined = scanned.join(F.broadcast(prefix), "__range")
+    joined = scanned.join(_small(prefix, n), "__range")
 
     return joined.select(*df.columns, *[_finish(a, F.col(f"__pre_{a.name}"), F.col(loc), initial)
                                         for a, loc in zip(aggs, locals_)])
@@ -293,7 +297,7 @@ def running_by(df: DataFrame, keys: list[str], order_by: list[str], aggs: list[R
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = min(ranges or default_ranges(df), MAX_RANGES)  # bounds the broadcast carry table
+    n = ranges or default_ranges(df)
     inputs = [f"__in_{a.name}" for a in aggs]
     source, ordered = _ordered_ranges(
         df.select("*", *[_scan_input(a).alias(i) for a, i in zip(aggs, inputs)]), n, [*keys, *order_by])
@@ -330,7 +334,7 @@ def running_by(df: DataFrame, keys: list[str], order_by: list[str], aggs: list[R
     carried = (r.join(j, same_key & (F.col("__j") < F.col("__range")))
                .groupBy("__range")
                .agg(*[_combine(a.kind)(f"last_{a.name}").alias(f"__c_{a.name}") for a in aggs]))
-    joined = scanned.join(F.broadcast(carried), "__range", "left")
+    joined = scanned.join(_small(carried, n), "__range", "left")
 
     return joined.select(*df.columns, *[_segment_value(a, F.col(f"__c_{a.name}")) for a in aggs])
 

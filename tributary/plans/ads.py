@@ -3,13 +3,13 @@
 Both topics carry raw comma-separated payloads; :data:`CLICKS` and
 :data:`ADS` parse them.  Window joins key on ``(ad_id, window start)`` as a
 plain bigint pair so the join is an ordinary equi-join: the hot ad is spread
-over its many windows, and adaptive execution splits any partition that is
-still too large.
+over its many windows.  In batch form, adaptive execution also splits any
+partition that is still too large.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions import text as T
@@ -89,17 +89,20 @@ def interval_join(click_rows: DataFrame, serve_rows: DataFrame,
                   before_ms: int = 10 * SECOND) -> DataFrame:
     """Every serve of the clicked ad within ``before_ms`` up to the click.
 
-    A range join made an equi-join: serves are keyed by the bucket of width
-    ``before_ms`` that holds them, each click looks in its own bucket and the
-    one before, and the exact bound is a filter on the pairs.
+    A range join made an equi-join: clicks are keyed by the bucket of width
+    ``before_ms`` that holds them, each serve is put in its own bucket and the
+    one after (serves are the smaller side), and the exact bound is a filter on
+    the pairs.
     """
+    def bucket(t: str) -> Column:
+        return F.col(t) - F.pmod(F.col(t), F.lit(before_ms))
+
     c = (click_rows.select(F.col("msg_id").alias("click_msg_id"), "username", "ad_id",
                            F.col("emit_time").alias("click_t"))
-         .withColumn("bucket", F.explode(F.array(
-             F.floor(F.col("click_t") / before_ms), F.floor(F.col("click_t") / before_ms) - 1))))
+         .withColumn("bucket", bucket("click_t")))
     a = serve_rows.select(F.col("msg_id").alias("ad_msg_id"), "ad_name", "ad_type", "ad_id",
                           F.col("emit_time").alias("ad_t"),
-                          F.floor(F.col("emit_time") / before_ms).alias("bucket"))
+                          F.explode(F.array(bucket("emit_time"), bucket("emit_time") + before_ms)).alias("bucket"))
     lag = F.col("click_t") - F.col("ad_t")
     return (c.join(a, ["ad_id", "bucket"])
             .where(lag.between(0, before_ms))
@@ -140,7 +143,8 @@ def kept_under_joint_watermark(click_rows: DataFrame, serve_rows: DataFrame,
     marked = running(_joint_sides(click_rows, serve_rows), ["arrival_ts", "side", "msg_id"], [
         Running("click_max", "max", "click_t", inclusive=False),
         Running("ad_max", "max", "ad_t", inclusive=False)], initial=seeds)
-    joint = F.least(F.col("click_max"), F.col("ad_max")) - F.lit(delay_ms)
+    both = F.col("click_max").isNotNull() & F.col("ad_max").isNotNull()
+    joint = F.when(both, F.least("click_max", "ad_max") - F.lit(delay_ms))
     ws = tumbling_start("emit_time", size_ms)
     return marked.where(counts_in_window(joint, ws + F.lit(size_ms))).drop("click_max", "ad_max")
 

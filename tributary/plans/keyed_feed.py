@@ -15,13 +15,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tributary.functions import text as T
 from tributary.operators.patterns import match_pattern
 from tributary.operators.scan import Running, running_by
 from tributary.plans.feeds import EventTimeJob
 from tributary.session import work_dir
-from tributary.streaming.sink import latest_per_key, start_update_sink
+from tributary.streaming.sink import append_batch, read_batches
 from tributary.streaming.topic import table_stream
 from tributary.operators.watermark import counts_in_window, lateness_class, with_watermark_before
 from tributary.operators.windows import with_window
@@ -30,6 +31,8 @@ from tributary.sources.topics import (KEYED, KEYED_TIME, KEYED_TIME_TRIMMED, PAT
                                       parse_lines)
 
 SECOND = 1000
+#: Files of the feed that one micro-batch of a plain count takes.
+FILES_PER_BATCH = 1_000
 WINDOW_COLUMNS = ["key", "window_start", "window_end"]
 
 
@@ -114,12 +117,12 @@ def _truncated_average(parts: DataFrame) -> DataFrame:
 def _count_sums(lines: DataFrame, carried: int | None) -> DataFrame:
     return (_counted(lines, KEYED, 5 * SECOND, carried, 10 * SECOND, 5 * SECOND)
             .groupBy(*WINDOW_COLUMNS)
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("count").alias("sum_c")))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("count").cast("decimal(38,0)")).alias("sum_c")))
 
 
 def _exact_average(parts: DataFrame) -> DataFrame:
     return parts.select(*WINDOW_COLUMNS, F.col("n").cast("bigint").alias("n"),
-                        (F.col("sum_c") / F.col("n")).cast("double").alias("avg_count"))
+                        (F.col("sum_c").cast("double") / F.col("n")).alias("avg_count"))
 
 
 def _tumbling_sums(size_ms: int, delay_ms: int):
@@ -221,30 +224,35 @@ def arrival_token_counts(lines: DataFrame) -> DataFrame:
     return win.groupBy("token", "window_start", "window_end").agg(F.count(F.lit(1)).alias("n"))
 
 
-def arrival_window_counts(rows: DataFrame, key: str, delay: str = "10 seconds") -> DataFrame:
-    """Streaming count per ``key`` in 10 s / 5 s windows of ``arrival_ts``.
+def start_arrival_counts(stream: DataFrame, root: str, name: str, count) -> StreamingQuery:
+    """Count each micro-batch on its own and append the partial counts to ``root/counts``.
 
-    Arrival time only moves forward in a topic, so a short watermark delay
-    loses nothing and lets Spark drop the state of closed windows.
+    Counts add up, so neither state nor a watermark is kept and no row is ever late.
     """
-    w = F.window("arrival_ts", "10 seconds", "5 seconds").alias("w")
-    return (rows.withWatermark("arrival_ts", delay).groupBy(w, key)
-            .agg(F.count(F.lit(1)).alias("n"))
-            .select(key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n"))
+    def each(batch: DataFrame, batch_id: int) -> None:
+        append_batch(count(batch), f"{root}/counts", batch_id)
 
+    return (stream.writeStream.foreachBatch(each).option("checkpointLocation", f"{root}/_checkpoint")
+            .queryName(name).trigger(availableNow=True).start())
 
-def run_arrival_counts(spark: SparkSession, base_dir: str, name: str, keyed, key: str) -> DataFrame:
-    """Read the feed as a stream and keep arrival-window counts in update mode."""
+
+def arrival_counts_so_far(spark: SparkSession, root: str, key: str) -> DataFrame:
+    """The summed counts of all micro-batches up to now."""
+    return (read_batches(spark, f"{root}/counts").groupBy(key, "window_start", "window_end")
+            .agg(F.sum("n").alias("n")))
+
+
+def run_arrival_counts(spark: SparkSession, base_dir: str, name: str, count, key: str) -> DataFrame:
+    """Read the feed as a stream and count it in arrival-time windows."""
     root = work_dir(spark, name)
-    counts = arrival_window_counts(keyed(table_stream(spark, base_dir, "key_lines")), key)
-    start_update_sink(counts, root, name).awaitTermination()
-    return latest_per_key(spark, f"{root}/updates", [key, "window_start"], ["window_end", "n"]) \
-        .select(key, "window_start", "window_end", "n")
+    stream = table_stream(spark, base_dir, "key_lines", max_files_per_trigger=FILES_PER_BATCH)
+    start_arrival_counts(stream, root, name, count).awaitTermination()
+    return arrival_counts_so_far(spark, root, key)
 
 
 def arrival_token_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token counts in 10 s / 5 s windows over arrival (processing) time, as a stream."""
-    return run_arrival_counts(spark, base_dir, "arrival_token_count", arrival_tokens, "token")
+    return run_arrival_counts(spark, base_dir, "arrival_token_count", arrival_token_counts, "token")
 
 
 def arrival_first_fields(lines: DataFrame) -> DataFrame:
@@ -259,7 +267,7 @@ def arrival_first_field_counts(lines: DataFrame) -> DataFrame:
 
 def arrival_first_field_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Line counts per first field in 10 s / 5 s arrival-time windows, as a stream."""
-    return run_arrival_counts(spark, base_dir, "arrival_first_field_count", arrival_first_fields, "key")
+    return run_arrival_counts(spark, base_dir, "arrival_first_field_count", arrival_first_field_counts, "key")
 
 
 def word_counts(lines: DataFrame, line: str = "line", keep_empty: bool = True) -> DataFrame:
