@@ -29,8 +29,8 @@ SIMILARITY = 75
 COMMON_DOCUMENTS, COMMON_SHINGLES = 5, 500_000
 #: 64-bit words in a set's sketch.
 SKETCH_WORDS = 32
-#: A round that finds fewer links than this leaves the rest to the comparison by pairs.
-FEW_LINKS = 500
+#: A round that finds less than this share of the first round's links is the last before the comparison by pairs.
+FEW_LINKS = 0.1
 #: Documents to look up beyond this number are joined by a shuffle, not by broadcast.
 BROADCAST_DOCUMENTS = 2_000_000
 
@@ -239,7 +239,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = docs.mapInArrow(index, "signature bigint, node bigint, size bigint")
     same = Window.partitionBy("signature")
     shared = stored(rows.withColumn("low", F.min("node").over(same)).withColumn("high", F.max("node").over(same))
-                    .where("low != high").select("signature", "node", "size").distinct()
+                    .withColumn("members", F.bit_xor(F.xxhash64("node")).over(same)).where("low != high")
+                    # Two similar sets share many signatures; those with the same members are one from here on.
+                    .select(F.xxhash64("low", "high", "members").alias("signature"), "node", "size").distinct()
                     .withColumn("part", F.col("node")), "shared-signatures")
 
     # First every set is compared with the one that leads most of its signatures.
@@ -255,8 +257,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = _verified(best, nodes, docs)
     left = _merged(shared, links)
     # Then with other leaders, as long as this still joins many components.
-    turn, found = 1, FEW_LINKS
-    while found >= FEW_LINKS:
+    turn, found = 1, (first := max(1, links.count()))
+    while found >= FEW_LINKS * first:
         more = _verified(led(left, turn), nodes, docs)
         links, turn, found = links.union(more), turn + 1, more.count()
         left = _merged(left, links)
