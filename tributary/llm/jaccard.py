@@ -26,7 +26,7 @@ SHINGLE_WORDS = 5
 #: Sets are linked from this share of common shingles on, in hundredths.
 SIMILARITY = 75
 #: Shingles that this many documents of a batch share count as common, the most frequent first.
-COMMON_DOCUMENTS, COMMON_SHINGLES = 5, 500_000
+COMMON_DOCUMENTS, COMMON_SHINGLES = 2, 1_000_000
 #: 64-bit words in a set's sketch.
 SKETCH_WORDS = 32
 #: A round that finds less than this share of the first round's links is the last before the comparison by pairs.
