@@ -44,20 +44,21 @@ def shingle_sets(column: pa.Array):
         words = split_words(data, offsets, NON_BLANK)
         count = np.diff(words.first)
         place = np.arange(len(words.hash)) - np.repeat(words.first[:-1], count)
-        inside = place <= np.repeat(count, count) - SHINGLE_WORDS
-        at = np.flatnonzero(inside)
         runs = sequences(words.hash, SHINGLE_WORDS)
-        doc = np.repeat(np.arange(len(count)), count)
-        short = np.flatnonzero((count > 0) & (count < SHINGLE_WORDS))
-        whole = [sequences(words.hash[words.first[i]:words.first[i + 1]], int(count[i])) + np.uint64(count[i])
-                 for i in short]
-        hashes = np.concatenate([runs[at], *whole])
-        doc = np.concatenate([doc[at], short])
-        order = np.lexsort((hashes, doc))
-        hashes, doc = hashes[order], doc[order]
-        new = np.ones(len(doc), bool)
-        new[1:] = (hashes[1:] != hashes[:-1]) | (doc[1:] != doc[:-1])
-        yield row, hashes[new], np.searchsorted(doc[new], np.arange(len(count) + 1))
+        size = np.where(count < SHINGLE_WORDS, np.minimum(count, 1), count - SHINGLE_WORDS + 1)
+        first = np.concatenate([[0], np.cumsum(size)])
+        hashes = np.empty(first[-1], np.uint64)
+        hashes[np.repeat(count >= SHINGLE_WORDS, size)] = runs[np.flatnonzero(
+            place <= np.repeat(count, count) - SHINGLE_WORDS)]
+        for i in np.flatnonzero((count > 0) & (count < SHINGLE_WORDS)):
+            hashes[first[i]] = (sequences(words.hash[words.first[i]:words.first[i + 1]], int(count[i]))
+                                + np.uint64(count[i]))[0]
+        for i in np.flatnonzero(size > 1):
+            hashes[first[i]:first[i + 1]].sort()
+        new = np.ones(len(hashes), bool)
+        new[1:] = hashes[1:] != hashes[:-1]
+        new[first[:-1][size > 0]] = True
+        yield row, hashes[new], np.concatenate([[0], np.cumsum(new)])[first]
 
 
 def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -92,10 +93,15 @@ _LEAVING_OUT = np.array([d for _, d in _PLANS])
 
 
 def signatures(hashes: np.ndarray, first: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(set, signature)`` rows; sets of the required similarity share one at least."""
+    """``(set, signature)`` rows; sets of the required similarity share one at least.
+
+    ``common`` is sorted.
+    """
     n = np.diff(first)
     allowed = n // 3  # differences between a set and any similar one, at most
-    usual = ~np.isin(hashes, common) if len(common) else np.ones(len(hashes), bool)
+    usual = np.ones(len(hashes), bool)
+    if len(common):
+        usual = common[np.minimum(np.searchsorted(common, hashes), len(common) - 1)] != hashes
     own = np.maximum(np.frexp(n.astype(float))[1] - 1, 0)
     sets, out, lacking = [], [], np.zeros(len(n), bool)
     # A set that is similar to sets of the next band is indexed there as well.
