@@ -155,11 +155,12 @@ def running(df: DataFrame, order_by: list[str], aggs: list[Running],
     checkpoint_root(spark)
     n = ranges or default_ranges(df)
     initial = initial or {}
-    inputs = [f"__in_{a.name}" for a in aggs]
-    locals_ = [f"__loc_{a.name}" for a in aggs]
+    every = _with_seen(aggs)
+    inputs = [f"__in_{a.name}" for a in every]
+    locals_ = [f"__loc_{a.name}" for a in every]
 
     source, ordered = _ordered_ranges(
-        df.select("*", *[_scan_input(a).alias(i) for a, i in zip(aggs, inputs)]), n, list(order_by))
+        df.select("*", *[_scan_input(a).alias(i) for a, i in zip(every, inputs)]), n, list(order_by))
 
     schema = T.StructType(
         ordered.schema.fields + [T.StructField(o, T.LongType(), False) for o in locals_]
@@ -167,14 +168,13 @@ def running(df: DataFrame, order_by: list[str], aggs: list[Running],
     if n == 1:
         # One range holds everything: its local running values are the
         # global ones, so no totals, copy or join are needed.
-        local = ordered.mapInArrow(_local_scan(aggs, inputs, locals_), schema)
-        return local.select(*df.columns, *[_finish(a, F.lit(_identity(a.kind)), F.col(loc), initial)
-                                           for a, loc in zip(aggs, locals_)])
+        local = ordered.mapInArrow(_local_scan(every, inputs, locals_), schema)
+        return local.select(*df.columns, *_results(aggs, lambda a: F.col(f"__loc_{a.name}"), initial))
     # One written copy in the shared checkpoint folder: totals and rows read
     # the same ranges, and the lineage stops here.
     copy = work_dir(spark, "ordered-scan")
     try:
-        ordered.mapInArrow(_local_scan(aggs, inputs, locals_), schema).write.parquet(copy)
+        ordered.mapInArrow(_local_scan(every, inputs, locals_), schema).write.parquet(copy)
     finally:
         if source is not None:
             source.unpersist()
@@ -182,36 +182,45 @@ def running(df: DataFrame, order_by: list[str], aggs: list[Running],
 
     # Per-range totals, then the exclusive prefix over ranges: at most n rows.
     totals = scanned.groupBy("__range").agg(
-        *[_combine(a.kind)(i).alias(i) for a, i in zip(aggs, inputs)]
+        *[_combine(a.kind)(i).alias(i) for a, i in zip(every, inputs)]
     )
     before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(
         "__range",
         *[F.coalesce(_combine(a.kind)(i).over(before), F.lit(_identity(a.kind))).alias(f"__pre_{a.name}")
-          for a, i in zip(aggs, inputs)],
+          for a, i in zip(every, inputs)],
     )
 
     joined = scanned.join(_small(prefix, n), "__range")
 
-    return joined.select(*df.columns, *[_finish(a, F.col(f"__pre_{a.name}"), F.col(loc), initial)
-                                        for a, loc in zip(aggs, locals_)])
+    return joined.select(*df.columns, *_results(
+        aggs, lambda a: _both(a.kind, F.col(f"__pre_{a.name}"), F.col(f"__loc_{a.name}")), initial))
 
 
-def _finish(a: Running, before: F.Column, local: F.Column, initial: dict) -> F.Column:
-    """Combine the value carried from earlier ranges, the range-local running
-    value and any seed into the aggregate's result column."""
-    seed = initial.get(a.name)
-    if a.kind in ("max", "min"):
-        pick = F.greatest if a.kind == "max" else F.least
-        v = pick(before, local)
-        if seed is not None:
-            v = pick(v, F.lit(int(seed)))
-        v = F.when(v != F.lit(_identity(a.kind)), v)
-    else:
-        v = before + local
+def _seen(a: Running) -> Running:
+    """How many values a running max or min covers; with none, its result is null."""
+    return Running(f"__seen_{a.name}", "count", a.column, a.inclusive)
+
+
+def _with_seen(aggs: list[Running]) -> list[Running]:
+    return [*aggs, *[_seen(a) for a in aggs if a.kind in ("max", "min")]]
+
+
+def _both(kind: str, x: F.Column, y: F.Column) -> F.Column:
+    return F.greatest(x, y) if kind == "max" else F.least(x, y) if kind == "min" else x + y
+
+
+def _results(aggs: list[Running], value, initial: dict[str, int] | None = None) -> list[F.Column]:
+    """The result columns; ``value`` gives an aggregate's value over all rows so far."""
+    out = []
+    for a in aggs:
+        v, seed = value(a), (initial or {}).get(a.name)
         if seed is not None:
-            v = v + F.lit(int(seed))
-    return v.alias(a.name)
+            v = _both(a.kind, v, F.lit(int(seed)))
+        elif a.kind in ("max", "min"):
+            v = F.when(value(_seen(a)) > 0, v)
+        out.append(v.alias(a.name))
+    return out
 
 
 # --- per-key (segmented) running aggregates ------------------------------------------
@@ -298,11 +307,12 @@ def running_by(df: DataFrame, keys: list[str], order_by: list[str], aggs: list[R
     spark = df.sparkSession
     checkpoint_root(spark)
     n = ranges or default_ranges(df)
-    inputs = [f"__in_{a.name}" for a in aggs]
+    every = _with_seen(aggs)
+    inputs = [f"__in_{a.name}" for a in every]
     source, ordered = _ordered_ranges(
-        df.select("*", *[_scan_input(a).alias(i) for a, i in zip(aggs, inputs)]), n, [*keys, *order_by])
+        df.select("*", *[_scan_input(a).alias(i) for a, i in zip(every, inputs)]), n, [*keys, *order_by])
     extra = []
-    for a in aggs:
+    for a in every:
         extra += [T.StructField(f"__inc_{a.name}", T.LongType(), False),
                   T.StructField(f"__exc_{a.name}", T.LongType(), False)]
     extra += [T.StructField("__first_seg", T.BooleanType(), False),
@@ -310,46 +320,39 @@ def running_by(df: DataFrame, keys: list[str], order_by: list[str], aggs: list[R
     schema = T.StructType(ordered.schema.fields + extra)
     if n == 1:
         # One range: every key starts inside it, so nothing is carried in.
-        local = ordered.mapInArrow(_segmented_local_scan(keys, aggs, inputs), schema)
-        return local.select(*df.columns, *[_segment_value(a) for a in aggs])
+        local = ordered.mapInArrow(_segmented_local_scan(keys, every, inputs), schema)
+        return local.select(*df.columns, *_results(aggs, _segment_value))
     copy = work_dir(spark, "segmented-scan")
     try:
-        ordered.mapInArrow(_segmented_local_scan(keys, aggs, inputs), schema).write.parquet(copy)
+        ordered.mapInArrow(_segmented_local_scan(keys, every, inputs), schema).write.parquet(copy)
     finally:
         if source is not None:
             source.unpersist()
     scanned = spark.read.parquet(copy)
 
     key_struct = F.struct(*keys)
-    ranges_t = scanned.groupBy("__range").agg(
-        F.min_by(key_struct, "__pos").alias("fk"), F.max_by(key_struct, "__pos").alias("lk"),
-        *[F.max_by(f"__inc_{a.name}", "__pos").alias(f"last_{a.name}") for a in aggs])
-    r = ranges_t.select("__range", *[F.col(f"fk.{k}").alias(f"k_{k}") for k in keys])
-    j = ranges_t.select(F.col("__range").alias("__j"), *[F.col(f"lk.{k}").alias(f"l_{k}") for k in keys],
-                        *[f"last_{a.name}" for a in aggs])
-    same_key = F.lit(True)
-    for k in keys:
-        same_key = same_key & F.col(f"k_{k}").eqNullSafe(F.col(f"l_{k}"))
-    # For range r: combine the last segments of earlier ranges ending in r's first key.
-    carried = (r.join(j, same_key & (F.col("__j") < F.col("__range")))
-               .groupBy("__range")
-               .agg(*[_combine(a.kind)(f"last_{a.name}").alias(f"__c_{a.name}") for a in aggs]))
+    per_range = scanned.groupBy("__range").agg(
+        F.min_by(key_struct, "__pos").alias("first_key"), F.max_by(key_struct, "__pos").alias("last_key"),
+        *[F.max_by(f"__inc_{a.name}", "__pos").alias(f"last_{a.name}") for a in every])
+    # Ranges that end in one key follow each other, so a running total over
+    # them is what the next range takes over if it begins with that key.
+    ending = Window.partitionBy("last_key").orderBy("__range").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.orderBy("__range")
+    totals = F.struct(*[_combine(a.kind)(f"last_{a.name}").over(ending).alias(a.name) for a in every])
+    carried = (per_range.withColumn("totals", totals)
+               .select("__range", "first_key", F.lag("last_key").over(before).alias("key_before"),
+                       F.lag("totals").over(before).alias("carried"))
+               .where(F.col("first_key").eqNullSafe(F.col("key_before")))
+               .select("__range", *[F.col("carried")[a.name].alias(f"__c_{a.name}") for a in every]))
     joined = scanned.join(_small(carried, n), "__range", "left")
 
-    return joined.select(*df.columns, *[_segment_value(a, F.col(f"__c_{a.name}")) for a in aggs])
+    return joined.select(*df.columns, *_results(aggs, lambda a: _segment_value(a, F.col(f"__c_{a.name}"))))
 
 
 def _segment_value(a: Running, carried: F.Column | None = None) -> F.Column:
     """A segmented aggregate's result: the range-local value, combined with
     the key's total from earlier ranges for rows of the range's first key."""
     local = F.col(f"__inc_{a.name}" if a.inclusive else f"__exc_{a.name}")
-    v = local
-    if carried is not None:
-        if a.kind in ("max", "min"):
-            pick = F.greatest if a.kind == "max" else F.least
-            v = F.when(F.col("__first_seg") & carried.isNotNull(), pick(local, carried)).otherwise(local)
-        else:
-            v = F.when(F.col("__first_seg") & carried.isNotNull(), local + carried).otherwise(local)
-    if a.kind in ("max", "min"):
-        v = F.when(v != F.lit(_identity(a.kind)), v)
-    return v.alias(a.name)
+    if carried is None:
+        return local
+    return F.when(F.col("__first_seg") & carried.isNotNull(), _both(a.kind, local, carried)).otherwise(local)

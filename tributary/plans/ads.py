@@ -24,7 +24,7 @@ from tributary.session import work_dir
 from tributary.sources.topics import ADS, CLICKS, parse_lines
 from tributary.streaming.exact import path_exists
 from tributary.streaming.sink import append_batch, read_batches
-from tributary.streaming.topic import table_stream
+from tributary.streaming.topic import FILES_PER_BATCH, table_stream
 
 SECOND = 1000
 MINUTE = 60 * SECOND
@@ -80,7 +80,8 @@ def click_ad_window_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clicks paired with serves of the same ad in the same 10 s window, with
     both topics read as streams."""
     root = work_dir(spark, "click-ad-window-join")
-    start_window_join(table_stream(spark, base_dir, "click_log"), table_stream(spark, base_dir, "ad_log"),
+    start_window_join(table_stream(spark, base_dir, "click_log", FILES_PER_BATCH),
+                      table_stream(spark, base_dir, "ad_log", FILES_PER_BATCH),
                       f"{root}/pairs", f"{root}/_checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/pairs")
 

@@ -23,7 +23,7 @@ from tributary.operators.scan import Running, running_by
 from tributary.plans.feeds import EventTimeJob
 from tributary.session import work_dir
 from tributary.streaming.sink import append_batch, read_batches
-from tributary.streaming.topic import table_stream
+from tributary.streaming.topic import FILES_PER_BATCH, table_stream
 from tributary.operators.watermark import counts_in_window, lateness_class, with_watermark_before
 from tributary.operators.windows import with_window
 from tributary.sources.tables import load_table
@@ -31,8 +31,6 @@ from tributary.sources.topics import (KEYED, KEYED_TIME, KEYED_TIME_TRIMMED, PAT
                                       parse_lines)
 
 SECOND = 1000
-#: Files of the feed that one micro-batch of a plain count takes.
-FILES_PER_BATCH = 1_000
 WINDOW_COLUMNS = ["key", "window_start", "window_end"]
 
 

@@ -10,7 +10,7 @@ from tributary.session import work_dir
 from tributary.sources.tables import load_table
 from tributary.sources.topics import ADS, CLICKS, KEYED, KEYED_TIME, Layout, parse_lines
 from tributary.streaming.ingest import ingested_rows, start_ingest
-from tributary.streaming.topic import table_stream
+from tributary.streaming.topic import FILES_PER_BATCH, table_stream
 
 # Each topic with its payload layout and the field holding the event time.
 TOPIC_TIMES: dict[str, tuple[Layout, str]] = {
@@ -73,7 +73,7 @@ def ingest_topic(spark: SparkSession, base_dir: str, topic: str, root: str | Non
     returns the typed table once the stream has caught up."""
     layout, columns = _ingest_columns(topic)
     root = root or work_dir(spark, f"ingest-{topic}")
-    start_ingest(table_stream(spark, base_dir, topic), layout, columns, f"{root}/rows",
+    start_ingest(table_stream(spark, base_dir, topic, FILES_PER_BATCH), layout, columns, f"{root}/rows",
                  f"{root}/quarantine", f"{root}/_checkpoint", name=f"ingest_{topic}").awaitTermination()
     return ingested_rows(spark, f"{root}/rows")
 

@@ -24,6 +24,10 @@ TOPIC_SCHEMA = T.StructType([
 ])
 
 
+#: Files that one micro-batch takes in jobs whose result does not depend on the order of files.
+FILES_PER_BATCH = 1_000
+
+
 def deliver(rows: DataFrame, folder: str, order_by: tuple[str, ...] = ("arrival_ts", "msg_id")) -> None:
     """Append ``rows`` to a replay folder as one delivery, sorted in ``order_by``."""
     rows.sortWithinPartitions(*order_by).write.mode("append").parquet(folder)
