@@ -175,20 +175,21 @@ def _common_shingles(docs: DataFrame) -> np.ndarray:
     return np.sort(found.column("h").to_numpy().view(np.uint64))
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, distinct: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` whose complete sets are similar enough.
 
     Sketches rule out most pairs; only texts of the others are read again.
+    ``distinct`` has one row for each set.
     """
-    one, two = (nodes.groupBy("node").agg(
-        F.first("sketch").alias(f"sketch_{x}"), F.first("n_shingles").alias(f"size_{x}")).withColumnRenamed("node", x) for x in "ab")
+    one, two = (distinct.select(F.col("node").alias(x), F.col("sketch").alias(f"sketch_{x}"),
+                                F.col("n_shingles").alias(f"size_{x}")) for x in "ab")
     apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
                         lambda total, n: total + n)
     pairs = stored(pairs.select("a", "b").join(one, "a").join(two, "b")
                    .where(apart <= F.floor(F.least("size_a", "size_b") / 3)).select("a", "b"), "close-pairs")
     involved = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
-    wanted = stored(nodes.join(involved, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("__id"))
-                    .select("__id").distinct(), "candidates")
+    wanted = stored(distinct.join(involved, "node", "left_semi").select(F.col("doc_id").alias("__id")).distinct(),
+                    "candidates")
     if wanted.count() <= BROADCAST_DOCUMENTS:
         wanted = F.broadcast(wanted)
 
@@ -233,6 +234,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     nodes = stored(docs.mapInArrow(keys, f"doc_id {id_type}, n_shingles bigint, node bigint, "
                                     "sketch array<bigint>"), "shingle-sets")
+    distinct = stored(nodes.groupBy("node").agg(
+        F.first("sketch").alias("sketch"), F.first("n_shingles").alias("n_shingles"), F.min("doc_id").alias("doc_id")),
+        "distinct-sets")
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs))
 
     def index(batches):
@@ -260,12 +264,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 .groupBy(F.col("h.node").alias("a"), F.col("node").alias("b")).agg(F.count("*").alias("n")))
 
     best = led(shared, 0).groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a"))
-    links = _verified(best, nodes, docs)
+    links = _verified(best, distinct, docs)
     left = _merged(shared, links)
     # Then with other leaders, as long as this still joins many components.
     turn, found = 1, (first := max(1, links.count()))
     while found >= FEW_LINKS * first:
-        more = _verified(led(left, turn), nodes, docs)
+        more = _verified(led(left, turn), distinct, docs)
         links, turn, found = links.union(more), turn + 1, more.count()
         left = _merged(left, links)
     # What still shares a signature across components is compared pair by pair.
@@ -273,7 +277,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                         F.col("part").alias("other_part"))
     rest = (left.join(other, "signature").where((F.col("other_part") < F.col("part")) & close)
             .select("a", F.col("node").alias("b")).distinct())
-    links = links.union(_verified(rest, nodes, docs))
+    links = links.union(_verified(rest, distinct, docs))
 
     classes = nodes.drop("sketch").join(components(links), "node", "left").withColumn(
         "class", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
