@@ -3,10 +3,13 @@
 A byte goes if it lies in a string of LENGTH bytes that also starts earlier,
 in a document with a smaller id or further up in the same one.
 
-Every such string contains a 50-byte anchor, the one with the smallest hash.
-Only strings whose anchor occurs in several documents can repeat across them,
-so only their fingerprints are compared; repeats within a document are found there.  Each fingerprint travels once per
-document, and the comparison is an ordinary aggregation.
+Every such string has an anchor, the ANCHOR bytes in it with the smallest hash.
+Neighbouring strings mostly share theirs, so a text falls into runs of strings
+with one anchor, and one hash stands for all strings of a run.  Runs whose
+anchor occurs once in the corpus hold nothing repeated.  A run that an earlier
+document has as well is repeated as a whole.  Only where an anchor has several
+surroundings, at the edges of a copy, are single strings compared, once for
+each different run.  All comparisons are ordinary aggregations.
 """
 
 from __future__ import annotations
@@ -24,20 +27,32 @@ LENGTH, ANCHOR = 100, 50
 _BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
-def _hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """Hashes of all strings of ``width`` bytes."""
-    power, inverse = _power_tables(len(data) + 1)
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[data] * power[:len(data)])])
-    return mixed((total[width:] - total[:-width]) * inverse[:len(total) - width])
+class _Strings:
+    """Hashes of the strings of LENGTH bytes in one text, and the runs that they form."""
 
+    def __init__(self, data: np.ndarray):
+        power, self._inverse = _power_tables(len(data) + 1)
+        self._total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTES[data] * power[:len(data)], out=self._total[1:])
+        low, span, width = self._all(ANCHOR), LENGTH - ANCHOR + 1, 1
+        while 2 * width <= span:
+            low, width = np.minimum(low[:-width], low[width:]), 2 * width
+        more = span - width
+        low = np.minimum(low[:len(low) - more], low[more:])
+        start = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]]))
+        end = np.append(start[1:], len(low))
+        self.anchors, self.sizes = low[start], end - start
+        self.runs = mixed((self._total[end + LENGTH - 1] - self._total[start]) * self._inverse[start])
 
-def _anchors(data: np.ndarray) -> np.ndarray:
-    """For each string of LENGTH bytes, the smallest hash of the ANCHOR-byte strings in it."""
-    low, span, width = _hashes(data, ANCHOR), LENGTH - ANCHOR + 1, 1
-    while 2 * width <= span:
-        low, width = np.minimum(low[:-width], low[width:]), 2 * width
-    more = span - width
-    return np.minimum(low[:len(low) - more], low[more:])
+    def _all(self, width: int) -> np.ndarray:
+        return mixed((self._total[width:] - self._total[:-width]) * self._inverse[:len(self._total) - width])
+
+    def hashes(self) -> np.ndarray:
+        return self._all(LENGTH)
+
+    def within(self, runs: np.ndarray) -> np.ndarray:
+        """Whether each string lies in one of these runs."""
+        return np.repeat(np.isin(self.runs, runs), self.sizes)
 
 
 def _each(batch: pa.RecordBatch):
@@ -46,54 +61,93 @@ def _each(batch: pa.RecordBatch):
         yield i, doc_id, data[offsets[i]:offsets[i + 1]]
 
 
+def _hash_list(column: pa.Array, row: int) -> np.ndarray:
+    value = column[row]
+    return value.values.to_numpy().view(np.uint64) if value.is_valid else np.zeros(0, np.uint64)
+
+
+def _rows(ids: list, parts: list[list[np.ndarray]], names: list[str]) -> pa.RecordBatch:
+    """One row for each hash of each document."""
+    columns = [np.repeat(np.array(ids, np.int64), [len(p[0]) for p in parts])]
+    columns += [np.concatenate(c).view(np.int64) for c in zip(*parts)]
+    return pa.record_batch([pa.array(c) for c in columns], names=["doc_id", *names])
+
+
+def _repeated_in(own: np.ndarray) -> np.ndarray:
+    """Whether each string has an equal one before it in the same text."""
+    again = np.zeros(len(own), bool)
+    in_order = np.sort(own)
+    if (in_order[1:] == in_order[:-1]).any():
+        again[:] = True
+        again[np.unique(own, return_index=True)[1]] = False
+    return again
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """Per ``doc_id`` the ``kept`` bytes, and ``n_bytes``, ``n_removed`` and ``n_spans``.
+    """Per row of ``docs`` its ``doc_id``, the ``kept`` bytes, ``n_bytes``, ``n_removed`` and ``n_spans``.
 
-    Ids are unique.  Null and empty texts have no bytes; texts shorter than
-    LENGTH lose none.
+    Null and empty texts have no bytes; texts shorter than LENGTH lose none.
+    Rows with one id do not count as earlier than each other, and rows without
+    an id are compared with themselves only.
     """
-    docs = docs.select("doc_id", "text").where("doc_id is not null")
+    docs = docs.select("doc_id", "text")
 
-    def anchor(batches):
+    def find(batches):
         for b in batches:
+            ids, parts = [], []
             for _, doc_id, data in _each(b):
-                if len(data) >= LENGTH:
-                    value = np.unique(_anchors(data))
-                    yield pa.record_batch([pa.array(np.full(len(value), doc_id)), pa.array(value.view(np.int64))],
-                                          names=["doc_id", "anchor"])
-
-    anchors = stored(docs.mapInArrow(anchor, "doc_id bigint, anchor bigint"), "anchors")
-    shared = anchors.groupBy("anchor").agg(F.count("*").alias("docs")).where("docs > 1").select("anchor")
-    wanted = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
-
-    def fingerprint(batches):
+                if doc_id is not None and len(data) >= LENGTH:
+                    strings = _Strings(data)
+                    runs, at = np.unique(strings.runs, return_index=True)
+                    ids.append(doc_id)
+                    parts.append([strings.anchors[at], runs])
+            if ids:
+                yield _rows(ids, parts, ["anchor", "run"])
+
+    runs = stored(docs.mapInArrow(find, "doc_id bigint, anchor bigint, run bigint"), "runs")
+    shared = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    runs = stored(runs.join(shared, "anchor"), "shared-runs")
+    first = stored(runs.groupBy("anchor", "run").agg(F.min("doc_id").alias("first")), "first-runs")
+    whole = (runs.join(first.select("run", "first"), "run").where("doc_id > first")
+             .groupBy("doc_id").agg(F.collect_list("run").alias("runs")))
+
+    # Different runs with one anchor may still have some strings in common.
+    forked = first.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    forks = stored(first.join(forked, "anchor").groupBy(F.col("first").alias("doc_id"))
+                   .agg(F.collect_list("run").alias("runs")), "forked-runs")
+
+    def single(batches):
         for b in batches:
-            anchors = b.column("anchors")
+            ids, parts = [], []
             for i, doc_id, data in _each(b):
-                wanted = anchors[i].values.to_numpy().view(np.uint64)
-                found = np.unique(_hashes(data, LENGTH)[np.isin(_anchors(data), wanted)])
-                yield pa.record_batch([pa.array(np.full(len(found), doc_id)), pa.array(found.view(np.int64))],
-                                      names=["doc_id", "string"])
-
-    strings = stored(docs.join(wanted, "doc_id").mapInArrow(fingerprint, "doc_id bigint, string bigint"), "strings")
-    first = strings.groupBy("string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    taken = (strings.join(first.select("string", "first"), "string").where("doc_id > first")
-             .groupBy("doc_id").agg(F.collect_list("string").alias("taken")))
+                if len(data) >= LENGTH:
+                    strings = _Strings(data)
+                    ids.append(doc_id)
+                    parts.append([np.unique(strings.hashes()[strings.within(_hash_list(b.column("runs"), i))])])
+            if ids:
+                yield _rows(ids, parts, ["string"])
+
+    strings = stored(docs.join(forks, "doc_id").mapInArrow(single, "doc_id bigint, string bigint"), "strings")
+    earliest = (strings.groupBy("string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                .where("first < last").select("string", "first"))
+    part = (strings.join(earliest, "string").where("doc_id > first")
+            .groupBy("doc_id").agg(F.collect_list("string").alias("strings")))
+    taken = stored(whole.join(part, "doc_id", "full"), "repeated-strings")
 
     def cut(batches):
         for b in batches:
-            taken, rows = b.column("taken"), []
+            rows = []
             for i, doc_id, data in _each(b):
                 gone = np.zeros(len(data) + 1, np.int64)
                 if len(data) >= LENGTH:
-                    own = _hashes(data, LENGTH)
-                    again = np.ones(len(own), bool)
-                    again[np.unique(own, return_index=True)[1]] = False
-                    if taken[i].is_valid:
-                        again |= np.isin(own, taken[i].values.to_numpy().view(np.uint64))
+                    strings = _Strings(data)
+                    own = strings.hashes()
+                    again = _repeated_in(own) | strings.within(_hash_list(b.column("runs"), i))
+                    if len(single := _hash_list(b.column("strings"), i)):
+                        again |= np.isin(own, single)
                     at = np.flatnonzero(again)
-                    np.add.at(gone, at, 1)
-                    np.add.at(gone, at + LENGTH, -1)
+                    gone[at] += 1
+                    gone[at + LENGTH] -= 1
                 removed = np.cumsum(gone)[:-1] > 0
                 rows.append((doc_id, data[~removed].tobytes(), len(data), int(removed.sum()),
                              int((np.diff(removed.astype(np.int8), prepend=0) == 1).sum())))
