@@ -23,7 +23,7 @@ from tributary.llm.words import NON_BLANK, mixed, slices, split_words
 from tributary.sources.tables import load_table
 
 #: Words that are classes of their own, and groups for the others.
-HEAD, GROUPS = 256, 256
+HEAD, GROUPS = 128, 128
 CONTEXT, WIDTH = 5, 32
 #: Words with at least this share of all tokens are broadcast, so no more than its inverse.
 FREQUENT_SHARE = 2.0**-19
@@ -31,6 +31,8 @@ FREQUENT_SHARE = 2.0**-19
 TRAINING_TOKENS = 1_500_000
 EPOCHS, BATCH, NOISE = 3, 1_000, 200
 SMOOTHING = 0.1
+#: Logits are halved so often before their exponentials are taken.
+HALVINGS = 7
 #: The token that ends every text; no word has this hash in practice.
 END = 0x5EED
 
@@ -47,6 +49,22 @@ class Vocabulary:
     words: int
 
 
+def _exponentials(halved: np.ndarray) -> np.ndarray:
+    """exp of the logits: a short series for the halved ones, squared as often as they were halved.
+
+    Plain products are vectorised on every processor, which exp is not.  The
+    relative error stays below 0.0002 for logits up to 10 (without bias).
+    """
+    out = halved / np.float32(6)
+    out += np.float32(0.5)
+    for _ in range(2):
+        out *= halved
+        out += np.float32(1)
+    for _ in range(HALVINGS):
+        np.multiply(out, out, out=out)
+    return out
+
+
 @dataclass
 class Network:
     """Vectors for context tokens by distance, and for next tokens with their biases."""
@@ -58,15 +76,14 @@ class Network:
     def log_probability(self, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Natural log-probability of each token's class; texts start at ``first``."""
         before = contexts(classes, first)
-        out, ones = np.empty(len(classes)), np.ones(len(self.bias), np.float32)
-        for i in range(0, len(classes), 2048):
-            part = slice(i, i + 2048)
-            logits = self.predicted(before[part]) @ self.output.T
-            logits += self.bias
-            # Training leaves logits close to log-probabilities, far inside the range of exp.
+        out = np.empty(len(classes))
+        output, weight = self.output.T / np.float32(2**HALVINGS), np.exp(self.bias)
+        for i in range(0, len(classes), 256):
+            part = slice(i, i + 256)
+            logits = self.predicted(before[part]) @ output
             real = logits[np.arange(len(logits)), classes[part]]
-            out[part] = real - np.log(np.exp(logits, out=logits) @ ones)
-        return out
+            out[part] = 2**HALVINGS * real - np.log(_exponentials(logits) @ weight)
+        return out + self.bias[classes]
 
     def predicted(self, before: np.ndarray) -> np.ndarray:
         return sum(self.context[d][before[:, d]] for d in range(CONTEXT))
