@@ -24,3 +24,12 @@ def test_repeats_match_a_plain_search(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4)
     got = {r["doc_id"]: (bytes(r["kept"]), r["n_bytes"], r["n_removed"], r["n_spans"]) for r in remove_repeats(docs).collect()}
     assert got == want
+
+
+def test_rows_without_an_id_or_with_the_same_one(spark):
+    text = "".join(random.Random(7).choices("abcdefgh ", k=300))
+    rows = [(None, text), (None, text + text), (5, text), (5, text), (6, text), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = sorted((r["doc_id"] or 0, r["n_bytes"], r["n_removed"], r["n_spans"]) for r in remove_repeats(docs).collect())
+    assert got == [(0, 300, 0, 0), (0, 600, 300, 1), (5, 300, 0, 0), (5, 300, 0, 0), (6, 300, 300, 1), (7, 0, 0, 0)]
+    assert remove_repeats(docs.limit(0)).count() == 0
