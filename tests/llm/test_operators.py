@@ -150,3 +150,15 @@ def test_near_duplicate_vectors(spark):
     a, b = np.nonzero(np.triu(unit @ unit.T >= 0.95, 1))
     assert {(r["a"], r["b"]) for r in links.collect() if r["a"] < r["b"]} == set(zip(a.tolist(), b.tolist()))
     assert nodes.count() == 340 and nodes.where("copies = 2").count() == 5
+
+
+def test_every_pair_of_a_dense_group_counts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(neighbours, "GROUP", 40)
+    rng = np.random.default_rng(2)
+    vectors = np.concatenate([rng.normal(size=16) + rng.normal(size=(500, 16)) * 0.05, rng.normal(size=(100, 16))])
+    spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>").write.parquet(
+        f"{scratch}/embeddings.parquet")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    n_links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    got = {r["vec_id"]: r["n_links"] for r in neighbours.embedding_groups(spark, scratch).collect()}
+    assert n_links.max() > 400 and got == dict(enumerate(n_links.tolist()))
