@@ -162,3 +162,18 @@ def test_every_pair_of_a_dense_group_counts(spark, scratch, monkeypatch):
     n_links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
     got = {r["vec_id"]: r["n_links"] for r in neighbours.embedding_groups(spark, scratch).collect()}
     assert n_links.max() > 400 and got == dict(enumerate(n_links.tolist()))
+
+
+def test_rare_near_duplicates_are_found(spark, monkeypatch):
+    # First lists that miss most pairs, and a first sample that holds none.
+    for name, value in {"AUDITED": 1, "DIVISIONS": 1, "CELL": 4, "NEIGHBOURS": 1}.items():
+        monkeypatch.setattr(neighbours, name, value)
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=(2000, 32))
+    vectors = np.concatenate([base, base[:60] + rng.normal(size=(60, 32)) * 0.2])
+    _, links = neighbours.similar_vectors(spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>"))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    a, b = np.nonzero(np.triu(unit @ unit.T >= 0.95, 1))
+    assert len(a) > 40
+    assert {(r["a"], r["b"]) for r in links.collect() if r["a"] < r["b"]} == set(zip(a.tolist(), b.tolist()))

@@ -5,7 +5,8 @@ Neighbours of neighbours are likely to be neighbours, so each round compares,
 for every vector (linked ones together), the members of its neighbourhood with
 one another, and the vectors in the same cells of a new division of space.
 Links found are only kept as far as they join groups.  The rounds end when an
-exact search for a sample of vectors shows that next to no pair is missing.
+exact search for a sample of vectors shows that next to no pair is missing; if
+pairs are too rare for a sample to tell, they go on until one finds no link.
 Then all pairs within each group are compared, each once, and only counted.
 """
 
@@ -28,8 +29,9 @@ NEIGHBOURS = 8
 DIVISIONS, CELL = 5, 40
 #: Larger neighbourhoods are dealt at random into parts of about this size; groups are compared part by part.
 GROUP = 2_000
-#: Vectors that are searched exactly to measure recall, at most.
-AUDITED = 400
+#: Vectors that are searched exactly to measure recall: eight times as many each time, until they have TRUE_PAIRS.
+AUDITED, MOST_AUDITED = 400, 25_600
+TRUE_PAIRS = 400
 ENOUGH_RECALL = 0.995
 
 
@@ -103,6 +105,17 @@ def _dealt(members: DataFrame, turn: int) -> DataFrame:
         "x", F.pmod(F.xxhash64("node", F.lit(turn)), F.coalesce("parts", F.lit(1))))).drop("x", "parts")
 
 
+def _audit(nodes: DataFrame, count: int) -> tuple[DataFrame, bool]:
+    """All near-duplicates of a sample of vectors, and whether they are enough to measure recall by."""
+    audited = AUDITED
+    while True:
+        true = _true_pairs(nodes, audited)
+        enough = audited >= count or true.count() >= TRUE_PAIRS
+        if enough or audited >= MOST_AUDITED:
+            return true, enough
+        audited = min(8 * audited, MOST_AUDITED)
+
+
 def _true_pairs(nodes: DataFrame, audited: int) -> DataFrame:
     """All near-duplicates of ``audited`` vectors, found exactly."""
     sample = nodes.orderBy(F.xxhash64("node")).select("node", "vector").limit(audited).toArrow()
@@ -143,7 +156,7 @@ def grouped_vectors(vectors: DataFrame) -> DataFrame:
     parts = nodes.select("node", F.col("node").alias("component"))
     if not count:
         return nodes.join(parts, "node")
-    true = _true_pairs(nodes, AUDITED)
+    true, enough = _audit(nodes, count)
     lists, turn = None, 0
     while True:
         members = _cells(nodes, count, width, turn).withColumn("keep", F.lit(NEIGHBOURS))
@@ -152,11 +165,11 @@ def grouped_vectors(vectors: DataFrame) -> DataFrame:
         found = stored(_compare(_dealt(stored(members, "members"), turn).join(nodes.select("node", "vector"), "node")
                                 .join(parts, "node")), "neighbours")
         links = found.where(F.col("similarity") >= SIMILARITY).select("a", "b")
-        if not links.isEmpty():
+        if more := not links.isEmpty():
             joint = components(parts.toDF("a", "b").union(links))
             parts = stored(nodes.select("node").join(joint, "node", "left")
                            .select("node", F.coalesce("component", "node").alias("component")), "components")
-        if turn and _recall(true, parts) >= ENOUGH_RECALL:
+        if turn and (enough or not more) and _recall(true, parts) >= ENOUGH_RECALL:
             return nodes.join(parts, "node")
         one, two = (parts.toDF(x, f"component_{x}") for x in "ab")
         nearest = Window.partitionBy("a").orderBy(F.desc("similarity"), "b")
