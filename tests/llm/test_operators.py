@@ -177,3 +177,16 @@ def test_rare_near_duplicates_are_found(spark, monkeypatch):
     a, b = np.nonzero(np.triu(unit @ unit.T >= 0.95, 1))
     assert len(a) > 40
     assert {(r["a"], r["b"]) for r in links.collect() if r["a"] < r["b"]} == set(zip(a.tolist(), b.tolist()))
+
+
+def test_language_model_learns_from_all_texts(spark, monkeypatch):
+    # A word is always followed by the same one; a few texts are too little to learn that from.
+    monkeypatch.setattr(language_model, "TRAINING_TOKENS", 20_000)
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"{w}a {w}b" for w in rng.integers(0, 40, 50)) for _ in range(1500)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts + [None] * 3000)], "doc_id bigint, text string").repartition(4)
+    counts = language_model.count_words(docs).cache()
+    v = language_model.vocabulary(counts)
+    scored = language_model.score_texts(docs.where("text is not null"), counts, v, language_model.fit_network(docs, v))
+    gain = scored.agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0]
+    assert gain > 0.6

@@ -3,8 +3,8 @@
 The model predicts the next token from the ones before it: each preceding
 token adds a vector for its distance, and the sum is compared with a vector
 for every possible class of next token.  It is trained by noise-contrastive
-estimation and scored with full matrix products, so its probabilities add up
-to one.  The most frequent words are classes of their own; all others are
+estimation on all texts, in parallel, and scored with full matrix products, so
+its probabilities add up to one.  The most frequent words are classes of their own; all others are
 grouped by their last letters, and within a group a word counts by its
 frequency.  Word counts come from the whole corpus and stay distributed.
 """
@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ HEAD, GROUPS = 128, 128
 CONTEXT, WIDTH = 5, 32
 #: Words with at least this share of all tokens are broadcast, so no more than its inverse.
 FREQUENT_SHARE = 2.0**-19
-#: Tokens of text that the network is trained on, about.
+#: Small inputs are trained on in few tasks, so that each has about this many tokens.
 TRAINING_TOKENS = 1_500_000
 EPOCHS, BATCH, NOISE = 3, 1_000, 200
 SMOOTHING = 0.1
@@ -164,63 +165,89 @@ def _classes(hashes: np.ndarray, groups: np.ndarray, v: Vocabulary) -> tuple[np.
     return np.where(at >= 0, v.classes[at], groups), at
 
 
-def train(classes: np.ndarray, first: np.ndarray, seed: int = 5) -> Network:
-    """Noise-contrastive estimation: tell real next tokens from ones drawn by frequency.
+def _class_shares(v: Vocabulary) -> np.ndarray:
+    """Each class's share of all tokens."""
+    size = v.group_sizes.copy()
+    own = (v.classes > 0) & (v.classes < HEAD)
+    size[v.classes[own]] += v.counts[own]
+    return size / size.sum()
 
-    All tokens of a step share their noise, so a step is a few small matrix
-    products.  Step sizes adapt to the gradients seen so far.
+
+def _step(parameters: np.ndarray, history: np.ndarray, rows: np.ndarray, gradient: np.ndarray, rate: float = 0.1) -> None:
+    """Change some rows of the parameters; steps adapt to the gradients seen so far."""
+    order = np.argsort(rows.astype(np.int16), kind="stable")
+    rows = rows[order]
+    start = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+    total, rows = np.add.reduceat(gradient[order], start), rows[start]
+    history[rows] += total**2
+    parameters[rows] -= rate * total / np.sqrt(history[rows])
+
+
+def train(state: np.ndarray, shares: np.ndarray, classes: np.ndarray, first: np.ndarray, rng: np.random.Generator) -> None:
+    """One pass of noise-contrastive estimation: tell real next tokens from ones drawn by frequency.
+
+    ``state`` is changed in place.  It holds the parameters and the squares of
+    their gradients, each as CONTEXT + 1 matrices with a row for each class;
+    the last one is for next tokens, with the bias as its last column.  All
+    tokens of a step share their noise, so a step is a few small matrix products.
     """
-    rng = np.random.default_rng(seed)
-    n = HEAD + GROUPS
-    frequency = (np.bincount(classes, minlength=n) + SMOOTHING) / (len(classes) + SMOOTHING * n)
-    shape = rng.normal(0, 0.1, (CONTEXT + 1, n, WIDTH)).astype(np.float32)
-    net = Network(shape[:CONTEXT], shape[CONTEXT], np.log(frequency).astype(np.float32))
-    noise_log = np.log(NOISE * frequency).astype(np.float32)
-    seen = [np.full(p.shape, 1e-3, np.float32) for p in (net.context, net.output, net.bias)]
-    before = contexts(classes, first)
-
-    def step(parameter, history, rows, gradient, rate=0.1):
-        unique, place = np.unique(rows, return_inverse=True)
-        total = np.zeros((len(unique), *gradient.shape[1:]), np.float32)
-        order = np.argsort(place, kind="stable")
-        total[:] = np.add.reduceat(gradient[order], np.searchsorted(place[order], np.arange(len(unique))))
-        history[unique] += total**2
-        parameter[unique] -= rate * total / np.sqrt(history[unique])
-
-    for _ in range(EPOCHS):
-        order = rng.permutation(len(classes))
-        for i in range(0, len(order), BATCH):
-            at = order[i:i + BATCH]
-            real, past = classes[at], before[at]
-            noise = rng.choice(n, NOISE, p=frequency)
-            r = net.predicted(past)
-            real_wrong = 1 / (1 + np.exp(-((r * net.output[real]).sum(1) + net.bias[real] - noise_log[real]))) - 1
-            noise_wrong = 1 / (1 + np.exp(-(r @ net.output[noise].T + net.bias[noise] - noise_log[noise])))
-            back = (real_wrong[:, None] * net.output[real] + noise_wrong @ net.output[noise]) / len(at)
-            rows = np.concatenate([real, noise])
-            step(net.output, seen[1], rows, np.concatenate([real_wrong[:, None] * r, noise_wrong.T @ r]) / len(at))
-            step(net.bias, seen[2], rows, np.concatenate([real_wrong, noise_wrong.sum(0)]) / len(at))
-            for d in range(CONTEXT):
-                step(net.context[d], seen[0][d], past[:, d], back)
-    return net
+    (*context, output), (*context_seen, output_seen) = state
+    noise_log = np.log(NOISE * shares).astype(np.float32)
+    before, upto = contexts(classes, first), np.cumsum(shares)
+    order = rng.permutation(len(classes))
+    for i in range(0, len(order), BATCH):
+        at = order[i:i + BATCH]
+        real, past = classes[at], before[at]
+        noise = np.minimum(np.searchsorted(upto, rng.random(NOISE), "right"), len(shares) - 1)
+        r = sum(context[d][past[:, d]] for d in range(CONTEXT))
+        r[:, -1] = 1  # meets the bias
+        real_wrong = 1 / (1 + np.exp(noise_log[real] - (r * output[real]).sum(1))) - 1
+        noise_wrong = 1 / (1 + np.exp(noise_log[noise] - r @ output[noise].T))
+        back = (real_wrong[:, None] * output[real] + noise_wrong @ output[noise]) / np.float32(len(at))
+        back[:, -1] = 0
+        _step(output, output_seen, np.concatenate([real, noise]),
+              np.concatenate([real_wrong[:, None] * r, noise_wrong.T @ r]) / np.float32(len(at)))
+        for d in range(CONTEXT):
+            _step(context[d], context_seen[d], past[:, d], back)
 
 
 def fit_network(docs: DataFrame, v: Vocabulary) -> Network:
-    """Train on documents picked by a hash of their text, about TRAINING_TOKENS tokens in all."""
-    shared = docs.sparkSession.sparkContext.broadcast(v)
-
-    def encode(batches):
-        for b in batches:
-            for _, first, hashes, groups in _tokens(b.column("text")):
-                classes = _classes(hashes, groups, shared.value)[0].astype(np.int32)
-                yield pa.record_batch([pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(classes))],
-                                      names=["classes"])
-
-    share = min(1.0, TRAINING_TOKENS / max(1, v.tokens))
-    picked = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
-    texts = sorted((t.values.to_numpy() for t in picked.mapInArrow(encode, "classes array<int>").toArrow()
-                    .column("classes")), key=lambda t: (len(t), t.tobytes()))
-    return train(np.concatenate([np.zeros(0, np.int32), *texts]), np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64))
+    """Train on all texts: each task on its own ones, with the results averaged after every epoch."""
+    n, shares = HEAD + GROUPS, _class_shares(v)
+    state = np.full((2, CONTEXT + 1, n, WIDTH + 1), 1e-3, np.float32)
+    state[0] = np.random.default_rng(5).normal(0, 0.1, state[0].shape)
+    state[0, :CONTEXT, :, -1], state[0, CONTEXT, :, -1] = 0, np.log(shares)
+    context = docs.sparkSession.sparkContext
+    words = context.broadcast(v)
+    texts = docs.select("text").coalesce(max(1, -(-v.tokens // TRAINING_TOKENS)))
+
+    def average(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("task")  # the same sum in every run
+        values = rows.column("state").combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+        mean = np.average(values, axis=0, weights=rows.column("tokens").to_numpy())
+        return pa.table({"class": rows.column("class")[:1], "state": pa.array([mean.astype(np.float32)])})
+
+    for epoch in range(EPOCHS):
+        start = context.broadcast(state)
+
+        def learn(batches):
+            state, tokens, task = start.value.copy(), 0, TaskContext.get().partitionId()
+            rng = np.random.default_rng([epoch, task])
+            for b in batches:
+                for _, first, hashes, groups in _tokens(b.column("text")):
+                    train(state, shares, _classes(hashes, groups, words.value)[0], first, rng)
+                    tokens += len(hashes)
+            if tokens:
+                rows = np.moveaxis(state, 2, 0).reshape(n, -1)
+                yield pa.record_batch([pa.array(np.arange(n)), pa.array(np.full(n, task)), pa.array(np.full(n, tokens)),
+                                       pa.array(list(rows), pa.list_(pa.float32()))], names=["class", "task", "tokens", "state"])
+
+        means = (texts.mapInArrow(learn, "class bigint, task bigint, tokens bigint, state array<float>")
+                 .groupBy("class").applyInArrow(average, "class bigint, state array<float>").toArrow().sort_by("class"))
+        if len(means):
+            rows = means.column("state").combine_chunks().flatten().to_numpy()
+            state = np.ascontiguousarray(np.moveaxis(rows.reshape(n, 2, CONTEXT + 1, WIDTH + 1), 0, 2))
+    return Network(state[0, :CONTEXT, :, :-1].copy(), state[0, CONTEXT, :, :-1].copy(), state[0, CONTEXT, :, -1].copy())
 
 
 def score_texts(docs: DataFrame, counts: DataFrame, v: Vocabulary, net: Network) -> DataFrame:
