@@ -190,3 +190,9 @@ def test_language_model_learns_from_all_texts(spark, monkeypatch):
     scored = language_model.score_texts(docs.where("text is not null"), counts, v, language_model.fit_network(docs, v))
     gain = scored.agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0]
     assert gain > 0.6
+
+
+def test_frequent_words_are_classes_of_their_own(spark):
+    docs = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(300)))], "doc_id bigint, text string")
+    v = language_model.vocabulary(language_model.count_words(docs).cache())
+    assert len(set(v.classes.tolist())) == 301  # and the end of the text
