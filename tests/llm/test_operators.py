@@ -196,3 +196,12 @@ def test_frequent_words_are_classes_of_their_own(spark):
     docs = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(300)))], "doc_id bigint, text string")
     v = language_model.vocabulary(language_model.count_words(docs).cache())
     assert len(set(v.classes.tolist())) == 301  # and the end of the text
+
+
+def test_benchmark_items_without_an_id_are_found(spark):
+    bench = spark.createDataFrame([(None, "only three words"), (1, "four other words here")], "item_id bigint, text string")
+    docs = spark.createDataFrame([(0, "with only three words"), (1, "clean")], "doc_id bigint, text string")
+    got = {r["doc_id"]: (r["leak_items"], [tuple(s) for s in r["leak_spans"]])
+           for r in decontamination.find_contamination(docs, bench).collect()}
+    assert got == {0: ([], [(1, 3)]), 1: ([], [])}
+    assert {r["text"] for r in decontamination.remove_contamination(docs, bench).collect()} == {"with ", "clean"}

@@ -117,7 +117,10 @@ class Phrases:
 
 
 def item_phrases(benchmark: DataFrame) -> DataFrame:
-    """The distinct phrases of all items: ``words`` (their hashes) and ``items`` that hold them."""
+    """The distinct phrases of all items: ``words`` (their hashes) and ``items`` that hold them.
+
+    Items without an id have phrases as well, but do not appear in ``items``.
+    """
     def cut(batches):
         for b in batches:
             ids, found = b.column("item_id"), []
@@ -130,7 +133,7 @@ def item_phrases(benchmark: DataFrame) -> DataFrame:
             yield pa.record_batch([ids.take(pa.array([r for r, _ in found], pa.int64())),
                                    pa.array([h for _, h in found], pa.list_(pa.int64()))], names=["item_id", "words"])
 
-    return (benchmark.select("item_id", "text").where("item_id is not null")
+    return (benchmark.select("item_id", "text")
             .mapInArrow(cut, "item_id bigint, words array<bigint>")
             .groupBy("words").agg(F.collect_set("item_id").alias("items")))
 
@@ -239,7 +242,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     the benchmark items that share PHRASE_WORDS consecutive words with it (or
     all words, if they have fewer), ``leak_spans`` the shared stretches by the
     numbers of their first and last word, merged.  Null and empty texts have no
-    words; neither have items without words.  Input columns with these names
+    words; neither have items without words.  What is shared with an item
+    without an id is in ``leak_spans`` only.  Input columns with these names
     are replaced.
     """
     docs = docs.drop("leak_words", "leak_items", "leak_spans")
