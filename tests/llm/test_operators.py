@@ -205,3 +205,15 @@ def test_benchmark_items_without_an_id_are_found(spark):
            for r in decontamination.find_contamination(docs, bench).collect()}
     assert got == {0: ([], [(1, 3)]), 1: ([], [])}
     assert {r["text"] for r in decontamination.remove_contamination(docs, bench).collect()} == {"with ", "clean"}
+
+
+def test_quality_shows_late_in_long_texts(spark):
+    rng = np.random.default_rng(6)
+    names = [["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 9)) for _ in range(400)] for _ in range(3)]
+    start = " ".join(rng.choice(names[2], 700))  # the same in all texts
+    rows = [(i, f"{start} {' '.join(rng.choice(names[i % 2], 2000))}" if i < 40 else " ".join(rng.choice(names[i % 2], 60)))
+            for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality")).where("doc_id < 40")
+    model = quality.fit_quality(docs, labels)
+    assert all(any(w.encode() in d for w in names[q]) for q, d in ((1, model.good), (0, model.bad)))

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -27,6 +27,8 @@ from tributary.sources.tables import load_table
 FIT_TEXTS = 4_000
 #: Characters that each of them adds to its dictionary's training text, at most.
 FIT_CHARS = 6_000
+#: Longer texts add pieces of this many characters from hashed places.
+PIECE = 2_000
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
 
@@ -57,13 +59,21 @@ def _features(sizes: np.ndarray) -> np.ndarray:
 
 
 def _dictionary(texts: list[bytes]) -> bytes:
-    pieces = [t[i:i + 2000] for t in texts for i in range(0, len(t), 2000)]
+    pieces = [t[i:i + PIECE] for t in texts for i in range(0, len(t), PIECE)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, pieces).as_bytes()
     except (zstandard.ZstdError, ValueError):  # too little text to choose from: use it as it is
         return b"".join(pieces)[:DICTIONARY_BYTES]
 
 
+def _excerpt() -> Column:
+    """At most FIT_CHARS characters of ``text``, from all over it."""
+    count = F.ceil(F.length("text") / PIECE).cast("int")
+    places = F.transform(F.sequence(F.lit(0), count - 1), lambda i: F.struct(F.xxhash64("hash", i), i.alias("i")))
+    chosen = F.array_sort(F.transform(F.slice(F.array_sort(places), 1, FIT_CHARS // PIECE), lambda p: p["i"]))
+    return F.array_join(F.transform(chosen, lambda i: F.col("text").substr(i * PIECE + 1, F.lit(PIECE))), "")
+
+
 def _compressed_sizes(good: bytes, bad: bytes) -> Callable[[pa.Array], np.ndarray]:
     tools = []
     for content in (good, bad):
@@ -99,7 +109,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     picked = stored(docs.select("doc_id", "text").join(F.broadcast(classes[0].union(classes[1])), "doc_id")
                     .where(F.length("text") > 0).select("text", "__good"), "quality-sample")
     texts: dict[int, list[bytes]] = {0: [], 1: []}
-    for row in picked.select(F.substring("text", 1, FIT_CHARS).alias("t"), "__good").toLocalIterator():
+    for row in picked.withColumn("hash", F.xxhash64("text")).select(_excerpt().alias("t"), "__good").toLocalIterator():
         texts[row["__good"]].append(row["t"].encode())
     if not texts[0] or not texts[1]:
         return None
