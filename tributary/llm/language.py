@@ -89,7 +89,7 @@ def fit_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     place = {lang: i for i, lang in enumerate(langs)}
     table[[place[n] for n in names], counts.column("bucket").to_numpy()] = counts.column("n").to_numpy()
     table = table.reshape(len(langs), ORDERS, BUCKETS) + 0.5
-    table = np.log(table / table.sum(axis=2, keepdims=True)).reshape(len(langs), -1)
+    table = np.log(table / table.sum(axis=2, keepdims=True)).reshape(len(langs), ORDERS * BUCKETS)
     return langs, np.hstack([table, np.zeros((len(langs), 1))]).astype(np.float32)
 
 

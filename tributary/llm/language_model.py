@@ -26,7 +26,7 @@ from tributary.sources.tables import load_table
 #: Words that are classes of their own, and groups for the others.
 HEAD, GROUPS = 320, 320
 CONTEXT, WIDTH = 5, 40
-#: Words with at least this share of all tokens are broadcast, so no more than its inverse.
+#: Words with at least this share of all tokens are broadcast, so no more than its inverse; the end token always is.
 FREQUENT_SHARE = 2.0**-19
 #: Small inputs are trained on in few tasks, so that each has about this many tokens.
 TRAINING_TOKENS = 1_500_000
@@ -140,7 +140,7 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     """Sizes of all groups and the frequent words, from the counts of all words."""
     per_group = counts.groupBy("group").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow().to_pandas()
     tokens, words = int(per_group["n"].sum()), int(per_group["words"].sum())
-    frequent = counts.where(F.col("n") >= max(1.0, tokens * FREQUENT_SHARE)).toArrow().to_pandas()
+    frequent = counts.where((F.col("n") >= max(1.0, tokens * FREQUENT_SHARE)) | (F.col("word") == END)).toArrow().to_pandas()
     frequent["word"] = frequent["word"].to_numpy(np.int64).view(np.uint64)
     frequent = frequent.sort_values(["n", "word"], ascending=[False, True])
     classes = frequent["group"].to_numpy(np.int64).copy()

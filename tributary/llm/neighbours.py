@@ -16,11 +16,13 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.llm.graph import components
 from tributary.llm.storage import stored
+from tributary.llm.vectors import matrix
 from tributary.sources.tables import load_table
 
 SIMILARITY = 0.95
@@ -35,15 +37,20 @@ TRUE_PAIRS = 400
 ENOUGH_RECALL = 0.995
 
 
-def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+def _matrix(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
     """Rows of unit length in double precision."""
-    if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
-    m = column.flatten().to_numpy().astype(float).reshape(len(column), -1)
-    m /= np.abs(m).max(axis=1, keepdims=True)
+    m = matrix(column, width)
+    m /= np.abs(m).max(axis=1, keepdims=True, initial=1e-300)
     return m / np.sqrt((m * m).sum(axis=1, keepdims=True))
 
 
+def _cosines(a: pa.ChunkedArray, b: pa.ChunkedArray) -> np.ndarray:
+    """Between all rows of both columns; -2 for vectors of unequal width."""
+    sizes = [pc.list_value_length(c).to_numpy() for c in (a, b)]
+    width = max(s.max(initial=0) for s in sizes)
+    return np.where(sizes[0][:, None] == sizes[1], _matrix(a, width) @ _matrix(b, width).T, -2)
+
+
 def _forest(near: np.ndarray) -> np.ndarray:
     """Enough of these links to connect all that they connect."""
     out, waiting = np.zeros_like(near), near.any(axis=1)
@@ -63,8 +70,8 @@ def _compare(members: DataFrame) -> DataFrame:
     def compare(group: pa.Table) -> pa.Table:
         ids, at = np.unique(group.column("node").to_numpy(), return_index=True)
         component = group.column("component").to_numpy()[at]
-        m = _matrix(group.column("vector").take(pa.array(at)))
-        s = m @ m.T
+        vectors = group.column("vector").take(pa.array(at))
+        s = _cosines(vectors, vectors)
         s[component[:, None] == component] = -2
         kept = _forest(s >= SIMILARITY)
         if len(ids) > 1:
@@ -83,7 +90,7 @@ def _cells(nodes: DataFrame, count: int, width: int, turn: int) -> DataFrame:
 
     def side(batches):
         for b in batches:
-            signs = (_matrix(b.column("vector")) @ planes > 0).reshape(b.num_rows, DIVISIONS, bits)
+            signs = (_matrix(b.column("vector"), width) @ planes > 0).reshape(b.num_rows, DIVISIONS, bits)
             cell = signs @ (1 << np.arange(bits, dtype=np.int64)) * DIVISIONS + np.arange(DIVISIONS)
             yield pa.record_batch([b.column("node"), pa.array(list(cell), pa.list_(pa.int64()))], names=["node", "cells"])
 
@@ -119,14 +126,14 @@ def _audit(nodes: DataFrame, count: int) -> tuple[DataFrame, bool]:
 def _true_pairs(nodes: DataFrame, audited: int) -> DataFrame:
     """All near-duplicates of ``audited`` vectors, found exactly."""
     sample = nodes.orderBy(F.xxhash64("node")).select("node", "vector").limit(audited).toArrow()
-    ids, wanted = sample.column("node").to_numpy(), _matrix(sample.column("vector"))
+    ids, wanted = sample.column("node").to_numpy(), sample.column("vector")
 
     def search(batches):
         for b in batches:
-            m, node = _matrix(b.column("vector")), b.column("node").to_numpy()
+            node = b.column("node").to_numpy()
             for i in range(0, len(ids), 400):
                 some = ids[i:i + 400]
-                row, of = np.nonzero((m @ wanted[i:i + 400].T >= SIMILARITY) & (node[:, None] != some))
+                row, of = np.nonzero((_cosines(b.column("vector"), wanted[i:i + 400]) >= SIMILARITY) & (node[:, None] != some))
                 yield pa.record_batch([pa.array(some[of]), pa.array(node[row])], names=["a", "b"])
 
     return stored(nodes.select("node", "vector").mapInArrow(search, "a bigint, b bigint"), "true-pairs")
@@ -146,7 +153,7 @@ def grouped_vectors(vectors: DataFrame) -> DataFrame:
     ``vectors`` has ``vec_id`` and ``embedding``.  The result has ``node`` (the
     smallest id of equal vectors), ``vector``, ``copies`` and ``component`` (the
     smallest node of the group).  Vectors that are null, zero or hold null or
-    non-finite numbers are left out.
+    non-finite numbers are left out.  Vectors of unequal width are never linked.
     """
     v = F.col("vector")
     usable = F.forall(v, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x)) & F.exists(v, lambda x: x != 0)
@@ -192,7 +199,7 @@ def _within_groups(nodes: DataFrame, result: Callable[..., pa.Table], schema: st
         rows, columns = (group.take(pa.array(np.flatnonzero(part == p))) for p in (i, j))
         if not len(rows) or not len(columns):
             return result(group.slice(0, 0), group.slice(0, 0), np.zeros((0, 0), bool))
-        near = _matrix(rows.column("vector")) @ _matrix(columns.column("vector")).T >= SIMILARITY
+        near = _cosines(rows.column("vector"), columns.column("vector")) >= SIMILARITY
         return result(rows, columns, np.triu(near, 1) if i == j else near)
 
     linked = nodes.where("node != component")
