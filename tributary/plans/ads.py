@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions import text as T
-from tributary.operators.scan import Running, running, running_by
+from tributary.operators.scan import Running, running
+from tributary.operators.sessions import sessions
 from tributary.operators.watermark import counts_in_window, with_watermark_before
 from tributary.operators.windows import with_window
 from tributary.sources.tables import load_table
@@ -28,6 +29,8 @@ from tributary.streaming.topic import FILES_PER_BATCH, table_stream
 
 SECOND = 1000
 MINUTE = 60 * SECOND
+#: A user who hasn't clicked for this long is no longer active.
+IDLE = 30 * MINUTE
 
 
 def clicks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,6 +52,11 @@ def tumbling_start(ms: str, size_ms: int) -> F.Column:
     return F.col(ms) - F.pmod(F.col(ms), F.lit(size_ms))
 
 
+def tumbling_end(start: Column, size_ms: int) -> Column:
+    """End (ms) of the window that begins at ``start``, or the largest number if that is smaller."""
+    return F.coalesce(F.try_add(start, F.lit(size_ms)), F.lit(2**63 - 1))
+
+
 # --- joins ----------------------------------------------------------------------
 
 def window_join(click_rows: DataFrame, serve_rows: DataFrame, size_ms: int = 10 * SECOND) -> DataFrame:
@@ -90,20 +98,20 @@ def interval_join(click_rows: DataFrame, serve_rows: DataFrame,
                   before_ms: int = 10 * SECOND) -> DataFrame:
     """Every serve of the clicked ad within ``before_ms`` up to the click.
 
-    A range join made an equi-join: clicks are keyed by the bucket of width
-    ``before_ms`` that holds them, each serve is put in its own bucket and the
+    A range join made an equi-join: clicks are keyed by the number of the
+    ``before_ms`` wide bucket that holds them, each serve is put in its own bucket and the
     one after (serves are the smaller side), and the exact bound is a filter on
     the pairs.
     """
     def bucket(t: str) -> Column:
-        return F.col(t) - F.pmod(F.col(t), F.lit(before_ms))
+        return F.expr(f"({t} - pmod({t}, {before_ms})) div {before_ms}")
 
     c = (click_rows.select(F.col("msg_id").alias("click_msg_id"), "username", "ad_id",
                            F.col("emit_time").alias("click_t"))
          .withColumn("bucket", bucket("click_t")))
     a = serve_rows.select(F.col("msg_id").alias("ad_msg_id"), "ad_name", "ad_type", "ad_id",
                           F.col("emit_time").alias("ad_t"),
-                          F.explode(F.array(bucket("emit_time"), bucket("emit_time") + before_ms)).alias("bucket"))
+                          F.explode(F.array(bucket("emit_time"), bucket("emit_time") + 1)).alias("bucket"))
     lag = F.col("click_t") - F.col("ad_t")
     return (c.join(a, ["ad_id", "bucket"])
             .where(lag.between(0, before_ms))
@@ -147,7 +155,7 @@ def kept_under_joint_watermark(click_rows: DataFrame, serve_rows: DataFrame,
     both = F.col("click_max").isNotNull() & F.col("ad_max").isNotNull()
     joint = F.when(both, F.least("click_max", "ad_max") - F.lit(delay_ms))
     ws = tumbling_start("emit_time", size_ms)
-    return marked.where(counts_in_window(joint, ws + F.lit(size_ms))).drop("click_max", "ad_max")
+    return marked.where(counts_in_window(joint, tumbling_end(ws, size_ms))).drop("click_max", "ad_max")
 
 
 def watermarked_window_join(click_rows: DataFrame, serve_rows: DataFrame,
@@ -254,35 +262,21 @@ def sliding_clicks_per_ad(click_rows: DataFrame, carried_max: int | None = None)
 
 # --- sessions ---------------------------------------------------------------------
 
-def sessions(events: DataFrame, user: str, time_ms: str, tiebreak: str,
-             gap_ms: int = 30 * MINUTE) -> DataFrame:
-    """Group each user's events into sessions closed by a gap of ``gap_ms``.
+def user_click_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's clicks grouped into sessions closed by 30 idle minutes."""
+    return sessions_of(clicks(spark, base_dir), ["user_id"])
+
 
-    A new session starts at an event at least ``gap_ms`` after the user's
-    previous event; equal times stay together.  Both steps are per-user
-    segmented scans (the previous event's time, then the running count of
-    session starts), so a user with a huge share of the events is spread
-    over many tasks; the final grouping aggregates partially before its
-    shuffle.  Returns ``user, start_ms, last_ms, events``.
-    """
-    order = [time_ms, tiebreak]
-    t = F.col(time_ms)
-    prev = running_by(events.select(user, time_ms, tiebreak), [user], order,
-                      [Running("__prev", "max", time_ms, inclusive=False)])
-    starts = (F.col("__prev").isNull() | (t - F.col("__prev") >= gap_ms)).cast("bigint")
-    numbered = running_by(prev.withColumn("__starts", starts), [user], order,
-                          [Running("__session", "sum", "__starts")])
-    return numbered.groupBy(user, "__session").agg(
-        F.min(t).alias("start_ms"), F.max(t).alias("last_ms"),
-        F.count(F.lit(1)).alias("events")).drop("__session")
+def click_sessions_per_ad(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's clicks on one ad grouped into sessions closed by 30 idle minutes."""
+    return sessions_of(clicks(spark, base_dir), ["user_id", "ad_id"])
 
 
-def user_click_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each user's clicks grouped into sessions closed by 30 idle minutes."""
-    s = sessions(clicks(spark, base_dir), "user_id", "emit_time", "msg_id")
-    return s.select("user_id",
-                    T.millis_to_timestamp("start_ms").alias("session_start"),
-                    T.millis_to_timestamp(F.col("last_ms") + 30 * MINUTE).alias("session_end"),
+def sessions_of(click_rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Sessions of clicks with equal ``keys``; one lasts until IDLE after its last click."""
+    s = sessions(click_rows, keys, "emit_time", "msg_id", IDLE)
+    return s.select(*keys, T.millis_to_timestamp("start_ms").alias("session_start"),
+                    T.millis_to_timestamp(F.try_add("last_ms", F.lit(IDLE))).alias("session_end"),
                     F.col("events").cast("bigint").alias("clicks"))
 
 
@@ -338,7 +332,7 @@ def late_click_share(click_rows: DataFrame, size_ms: int = 10 * SECOND,
     ev = with_watermark_before(click_rows.select("msg_id", "arrival_ts", "emit_time"),
                                "emit_time", delay_ms)
     ws = tumbling_start("emit_time", size_ms)
-    dropped = (~counts_in_window("wm", ws + F.lit(size_ms))).cast("bigint")
+    dropped = (~counts_in_window("wm", tumbling_end(ws, size_ms))).cast("bigint")
     per_window = (ev.withColumn("ws", ws).groupBy("ws")
                   .agg(F.count(F.lit(1)).alias("clicks"), F.sum(dropped).alias("dropped")))
     return per_window.select(T.millis_to_timestamp("ws").alias("window_start"), "clicks",

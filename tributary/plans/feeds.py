@@ -28,7 +28,7 @@ from tributary.session import work_dir
 from tributary.sources.topics import Layout, parse_lines
 from tributary.streaming import exact
 from tributary.streaming.sink import read_batches
-from tributary.streaming.topic import table_stream
+from tributary.streaming.replay import BATCH_ROWS, ordered_stream
 
 
 @dataclass(frozen=True)
@@ -65,16 +65,18 @@ class EventTimeJob:
         return self.finish(parts)
 
     def run_stream(self, spark: SparkSession, base_dir: str, root: str | None = None,
-                   trigger: dict | None = None) -> DataFrame:
+                   trigger: dict | None = None, batch_rows: int = BATCH_ROWS) -> DataFrame:
         """Read the topic table as a stream, process all of it, return the result.
 
         By default the query runs until it has caught up (``availableNow``).
         With a continuous trigger such as ``{"processingTime": "5 seconds"}``
         it checkpoints on that cadence and is stopped once everything
-        available has been processed.
+        available has been processed.  Micro-batches follow arrival order and
+        have about ``batch_rows`` messages.
         """
         root = root or work_dir(spark, self.name)
-        query = self.start(table_stream(spark, base_dir, self.topic), root, trigger)
+        query = self.start(ordered_stream(spark, base_dir, self.topic, f"{root}/replay", "arrival_ts", batch_rows),
+                           root, trigger)
         if trigger and "availableNow" not in trigger:
             query.processAllAvailable()
             query.stop()

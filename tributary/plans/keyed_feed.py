@@ -126,10 +126,15 @@ def _exact_average(parts: DataFrame) -> DataFrame:
 def _tumbling_sums(size_ms: int, delay_ms: int):
     def partials(lines: DataFrame, carried: int | None) -> DataFrame:
         return (_counted(lines, KEYED, delay_ms, carried, size_ms)
-                .groupBy(*WINDOW_COLUMNS).agg(F.sum("count").alias("total")))
+                .groupBy(*WINDOW_COLUMNS).agg(F.sum(F.col("count").cast("decimal(38,0)")).alias("total")))
     return partials
 
 
+def _total_of_64_bits(parts: DataFrame) -> DataFrame:
+    """Totals beyond 64 bits are null, so that one window can't end the stream."""
+    return parts.select(*WINDOW_COLUMNS, F.col("total").try_cast("bigint").alias("total"))
+
+
 _WINDOW_KEY = tuple(WINDOW_COLUMNS)
 
 SLIDING_KEY_COUNT = EventTimeJob(
@@ -153,13 +158,13 @@ SLIDING_EXACT_AVERAGE = EventTimeJob(
     ("n", "sum_c"), _exact_average)
 TUMBLING_PARSED_SUM = EventTimeJob(
     "tumbling_parsed_sum", "key_lines", KEYED, "t", _tumbling_sums(10 * SECOND, 5 * SECOND),
-    _WINDOW_KEY, ("total",))
+    _WINDOW_KEY, ("total",), _total_of_64_bits)
 # Ascending timestamps: the watermark trails the largest time by 1 ms.  At
 # the end of a bounded replay every window still open is emitted, which the
 # combined result already holds.
 REPLAY_TUMBLING_SUM_FLUSH = EventTimeJob(
     "replay_tumbling_sum_flush", "key_lines", KEYED, "t", _tumbling_sums(2 * SECOND, 1),
-    _WINDOW_KEY, ("total",))
+    _WINDOW_KEY, ("total",), _total_of_64_bits)
 
 
 def sliding_key_count(spark: SparkSession, base_dir: str) -> DataFrame:
