@@ -47,7 +47,7 @@ def test_similar_sets_share_a_signature(size):
         gone = rng.permutation(len(union))[:len(union) // 4]  # a similarity of 0.75, split at random
         cut = rng.integers(0, len(gone) + 1)
         a, b = np.delete(union, gone[:cut]), np.delete(union, gone[cut:])
-        of, key = jaccard.signatures(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]), none)
+        of, key = jaccard.signatures(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]), none, none)
         assert np.intersect1d(key[of == 0], key[of == 1]).size
 
 
@@ -217,3 +217,28 @@ def test_quality_shows_late_in_long_texts(spark):
     labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality")).where("doc_id < 40")
     model = quality.fit_quality(docs, labels)
     assert all(any(w.encode() in d for w in names[q]) for q, d in ((1, model.good), (0, model.bad)))
+
+
+def test_jaccard_groups_equal_those_of_a_plain_join(spark, monkeypatch):
+    """Random documents around a shared passage: far more of them meet than are similar."""
+    monkeypatch.setattr(jaccard, "PAIRED", 5)  # so that common signatures are compared block by block
+    monkeypatch.setattr(jaccard, "BLOCK", 20)
+    rng = np.random.default_rng(11)
+    passage = words(90, 40).split()
+    texts = []
+    for i in range(160):
+        own = words(100 + i // 4, int(rng.integers(8, 40))).split() if i % 4 == 0 else own
+        text = np.array(own + passage, object)
+        for _ in range(int(rng.integers(0, 4))):
+            text[rng.integers(len(text))] = f"x{rng.integers(9)}"
+        texts.append(" ".join(text))
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    group = list(range(len(sets)))
+    links = [(i, j) for j in range(len(sets)) for i in range(j) if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])]
+    for _ in sets:
+        for i, j in links:
+            group[i] = group[j] = min(group[i], group[j])
+    assert 20 < len(set(group)) < 140
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard.near_duplicates(docs).collect()}
+    assert got == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tributary.llm.graph import components
 from tributary.llm.storage import stored
+from tributary.llm.vectors import lists
 from tributary.llm.words import NON_BLANK, mixed, sequences, slices, split_words
 from tributary.sources.tables import load_table
 
@@ -27,10 +28,12 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75
 #: Shingles that this many documents of a batch share count as common, the most frequent first.
 COMMON_DOCUMENTS, COMMON_SHINGLES = 2, 1_000_000
+#: Common shingles are told apart by whether they occur at least so often.
+OFTEN = (2, 16, 128, 1024)
 #: 64-bit words in a set's sketch.
 SKETCH_WORDS = 32
-#: A round that finds less than this share of the first round's links is the last before the comparison by pairs.
-FEW_LINKS = 0.1
+#: Sets that share a signature are paired by a join up to this number, beyond it block by block.
+PAIRED, BLOCK = 50, 4_000
 #: Documents to look up beyond this number are joined by a shuffle, not by broadcast.
 BROADCAST_DOCUMENTS = 2_000_000
 
@@ -92,16 +95,18 @@ _SEGMENTS = np.array([s for s, _ in _PLANS])
 _LEAVING_OUT = np.array([d for _, d in _PLANS])
 
 
-def signatures(hashes: np.ndarray, first: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def signatures(hashes: np.ndarray, first: np.ndarray, common: np.ndarray,
+               counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``(set, signature)`` rows; sets of the required similarity share one at least.
 
-    ``common`` is sorted.
+    ``common`` is sorted; ``counts`` says how often these shingles occur.
     """
     n = np.diff(first)
     allowed = n // 3  # differences between a set and any similar one, at most
-    usual = np.ones(len(hashes), bool)
+    often = np.zeros(len(hashes), np.int8)
     if len(common):
-        usual = common[np.minimum(np.searchsorted(common, hashes), len(common) - 1)] != hashes
+        at = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
+        often = np.where(common[at] == hashes, np.searchsorted(OFTEN, counts, "right")[at], 0).astype(np.int8)
     own = np.maximum(np.frexp(n.astype(float))[1] - 1, 0)
     sets, out, lacking = [], [], np.zeros(len(n), bool)
     # A set that is similar to sets of the next band is indexed there as well.
@@ -116,7 +121,9 @@ def signatures(hashes: np.ndarray, first: np.ndarray, common: np.ndarray) -> tup
         content = np.zeros(start[-1], np.uint64)
         np.add.at(content, at, h)
         size = np.bincount(at, minlength=start[-1])
-        rare = np.bincount(at[usual[member]], minlength=start[-1]) > 0
+        cost = np.full(start[-1], len(OFTEN), np.int8)  # as common as the rarest shingle
+        for level in range(len(OFTEN) - 1, -1, -1):
+            cost[at[often[member] <= level]] = level
         label = (spot + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + band[doc].astype(np.uint64)
         used = np.flatnonzero(size)
         of = np.searchsorted(start, used, "right") - 1
@@ -127,7 +134,7 @@ def signatures(hashes: np.ndarray, first: np.ndarray, common: np.ndarray) -> tup
         survives = np.bincount(of, np.where(less[of] & (size[used] > 1), 2, 1), len(n))
         lacking |= taking_part & (survives <= allowed)
         # Segments of common shingles alone are the costliest, so they come last.
-        order = np.lexsort((key, ~rare[used], of))
+        order = np.lexsort((key, cost[used], of))
         of, key = of[order], key[order]
         rank = np.arange(len(of)) - np.searchsorted(of, of)
         keep = less[of] | (rank <= allowed[of])
@@ -139,7 +146,7 @@ def signatures(hashes: np.ndarray, first: np.ndarray, common: np.ndarray) -> tup
     # Sets that fill too few segments are indexed by their cheapest single shingles.
     member = np.repeat(lacking, n)
     doc, h = np.repeat(np.arange(len(n)), n)[member], hashes[member]
-    order = np.lexsort((h, ~usual[member], doc))
+    order = np.lexsort((h, often[member], doc))
     doc, h = doc[order], h[order]
     rank = np.arange(len(doc)) - np.searchsorted(doc, doc)
     keep = rank <= n[doc] // 4
@@ -151,28 +158,42 @@ def sketches(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
 
     Two sketches differ in no more cells than the sets differ in shingles.
     """
-    doc = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    cells = 64 * SKETCH_WORDS
-    odd = np.bincount(doc * cells + (hashes >> np.uint64(7)).astype(np.int64) % cells, minlength=(len(first) - 1) * cells) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, SKETCH_WORDS)
+    cells, out = 64 * SKETCH_WORDS, np.zeros((len(first) - 1, SKETCH_WORDS), np.int64)
+    for i in range(0, len(out), 1_000):
+        borders = first[i:i + 1_001]
+        doc = np.repeat(np.arange(len(borders) - 1), np.diff(borders))
+        cell = (hashes[borders[0]:borders[-1]] >> np.uint64(7)).astype(np.int64) % cells
+        odd = (np.bincount(doc * cells + cell, minlength=(len(borders) - 1) * cells) & 1).astype(np.uint8)
+        out[i:i + 1_000] = np.packbits(odd).view(np.int64).reshape(-1, SKETCH_WORDS)
+    return out
 
 
-def _common_shingles(docs: DataFrame) -> np.ndarray:
-    """Shingles of passages that many documents share, looked for in every batch of documents.
+def _common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles of passages that many documents share, looked for in pieces of about 8 MB, and how often they occur.
 
     They only decide which signatures are preferred, so their number may be limited.
     """
+    def counted(parts):
+        h, n = np.unique(np.concatenate(parts), return_counts=True)
+        often = n >= COMMON_DOCUMENTS
+        return pa.record_batch([pa.array(h[often].view(np.int64)), pa.array(n[often])], names=["h", "n"])
+
     def find(batches):
+        parts = []
         for b in batches:
-            parts = [h for _, h, _ in shingle_sets(b.column("text"))]
-            if parts:
-                h, n = np.unique(np.concatenate(parts), return_counts=True)
-                often = n >= COMMON_DOCUMENTS
-                yield pa.record_batch([pa.array(h[often].view(np.int64)), pa.array(n[often])], names=["h", "n"])
+            for _, h, _ in shingle_sets(b.column("text")):
+                parts.append(h)
+                if sum(map(len, parts)) > 1_000_000:
+                    yield counted(parts)
+                    parts = []
+        if parts:
+            yield counted(parts)
 
     found = (docs.select("text").mapInArrow(find, "h bigint, n bigint").groupBy("h").agg(F.sum("n").alias("n"))
-             .orderBy(F.desc("n"), "h").limit(COMMON_SHINGLES).select("h").toArrow())
-    return np.sort(found.column("h").to_numpy().view(np.uint64))
+             .orderBy(F.desc("n"), "h").limit(COMMON_SHINGLES).toArrow())
+    shingles = found.column("h").to_numpy().view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], found.column("n").to_numpy()[order]
 
 
 def _verified(pairs: DataFrame, distinct: DataFrame, docs: DataFrame) -> DataFrame:
@@ -185,8 +206,8 @@ def _verified(pairs: DataFrame, distinct: DataFrame, docs: DataFrame) -> DataFra
                                 F.col("n_shingles").alias(f"size_{x}")) for x in "ab")
     apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
                         lambda total, n: total + n)
-    pairs = stored(pairs.select("a", "b").join(one, "a").join(two, "b")
-                   .where(apart <= F.floor(F.least("size_a", "size_b") / 3)).select("a", "b"), "close-pairs")
+    pairs = stored(pairs.select("a", "b").distinct().join(one, "a").join(two, "b")
+                   .where(7 * apart <= F.col("size_a") + F.col("size_b")).select("a", "b"), "close-pairs")
     involved = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
     wanted = stored(distinct.join(involved, "node", "left_semi").select(F.col("doc_id").alias("__id")).distinct(),
                     "candidates")
@@ -206,16 +227,68 @@ def _verified(pairs: DataFrame, distinct: DataFrame, docs: DataFrame) -> DataFra
                   .where(100 * both >= SIMILARITY * (F.size("x") + F.size("y") - both)).select("a", "b"), "similar-pairs")
 
 
-def _merged(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """Signatures whose sets are still in several components (``part``) after these links."""
+def _apart(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """Signatures whose sets are in several components (``part``) after these links, and how many they are."""
     same = Window.partitionBy("signature")
     found = components(links).withColumnRenamed("component", "__part")
     return stored(shared.join(found, "node", "left")
                   .select("signature", "node", "size", F.coalesce("__part", "node").alias("part"))
                   .withColumn("low", F.min("part").over(same)).withColumn("high", F.max("part").over(same))
+                  .withColumn("members", F.count("*").over(same))
                   .where("low != high").drop("low", "high"), "shared-signatures")
 
 
+def _pairs_of_few(shared: DataFrame) -> DataFrame:
+    """All pairs of sets in different components that share one of the rarer signatures."""
+    few = shared.where(F.col("members") <= PAIRED)
+    other = few.select("signature", F.col("node").alias("a"), F.col("size").alias("other_size"), F.col("part").alias("other_part"))
+    return (few.join(other, "signature").where((F.col("other_part") < F.col("part")) & _close_sizes())
+            .select("a", F.col("node").alias("b")).distinct())
+
+
+def _close_sizes() -> F.Column:
+    return F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * SIMILARITY
+
+
+def _pairs_of_many(shared: DataFrame, distinct: DataFrame, nearest: bool) -> DataFrame:
+    """Pairs of sets in different components that share a common signature and have similar sketches.
+
+    The sets are compared in blocks, and only similar ones become rows; with
+    ``nearest``, only the nearest pair of a block between any two components.
+    """
+    def compare(group: pa.Table) -> pa.Table:
+        i, j = group.column("i")[0].as_py(), group.column("j")[0].as_py()
+        block, size, node, part = (group.column(c).to_numpy() for c in ("block", "size", "node", "part"))
+        sketch = group.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(group), -1)
+        rows, columns = (np.flatnonzero(block == x) for x in (i, j))
+        columns = columns[np.argsort(size[columns], kind="stable")]
+        a, b, apart = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0, int)]
+        for r in rows:
+            near = columns[np.searchsorted(size[columns], SIMILARITY * size[r] / 100):
+                           np.searchsorted(size[columns], 100 * size[r] / SIMILARITY, "right")]
+            near = near[part[near] != part[r]]
+            n = np.bitwise_count(sketch[near] ^ sketch[r]).sum(axis=1, dtype=np.int64)
+            kept = 7 * n <= size[near] + size[r]
+            a.append(np.full(kept.sum(), r))
+            b.append(near[kept])
+            apart.append(n[kept])
+        a, b, apart = map(np.concatenate, (a, b, apart))
+        if nearest and len(a):
+            one, two = np.minimum(part[a], part[b]), np.maximum(part[a], part[b])
+            order = np.lexsort((apart, two, one))
+            new = np.ones(len(a), bool)
+            new[1:] = (np.diff(one[order]) != 0) | (np.diff(two[order]) != 0)
+            a, b = a[order][new], b[order][new]
+        return pa.table({"a": np.minimum(node[a], node[b]), "b": np.maximum(node[a], node[b])})
+
+    many = (shared.where(F.col("members") > PAIRED).join(distinct.select("node", "sketch"), "node")
+            .withColumn("blocks", F.ceil(F.col("members") / BLOCK)).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+            .select("signature", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                    "block", "node", "size", "part", "sketch"))
+    return many.groupBy("signature", "i", "j").applyInArrow(compare, "a bigint, b bigint").distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
 
@@ -225,9 +298,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     def keys(batches):
         for b in batches:
             for row, h, first in shingle_sets(b.column("text")):
-                sketch = pa.FixedSizeListArray.from_arrays(pa.array(sketches(h, first).ravel()), SKETCH_WORDS)
                 yield pa.record_batch([b.column("doc_id").slice(row, len(first) - 1), pa.array(np.diff(first)),
-                                       pa.array(_set_keys(h, first)), sketch.cast(pa.list_(pa.int64()))],
+                                       pa.array(_set_keys(h, first)), lists(sketches(h, first))],
                                       names=["doc_id", "n_shingles", "node", "sketch"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -242,42 +314,36 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     def index(batches):
         for b in batches:
             for _, h, first in shingle_sets(b.column("text")):
-                of, key = signatures(h, first, common.value)
+                of, key = signatures(h, first, *common.value)
                 yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(_set_keys(h, first)[of]),
-                                       pa.array(np.diff(first)[of])], names=["signature", "node", "size"])
+                                       pa.array(np.diff(first)[of].astype(np.int32))], names=["signature", "node", "size"])
 
-    rows = docs.mapInArrow(index, "signature bigint, node bigint, size bigint")
     same = Window.partitionBy("signature")
-    shared = stored(rows.withColumn("low", F.min("node").over(same)).withColumn("high", F.max("node").over(same))
-                    .withColumn("members", F.bit_xor(F.xxhash64("node")).over(same)).where("low != high")
-                    # Two similar sets share many signatures; those with the same members are one from here on.
-                    .select(F.xxhash64("low", "high", "members").alias("signature"), "node", "size").distinct()
-                    .withColumn("part", F.col("node")), "shared-signatures")
+    before = F.lag("node").over(same.orderBy("node"))
+    rows = docs.mapInArrow(index, "signature bigint, node bigint, size int")
+    # Copies of a set count once; of two sets or more, a signature is shared.
+    shared = (rows.withColumn("before", before).where("before is null or before != node")
+              .withColumn("low", F.min("node").over(same)).withColumn("high", F.max("node").over(same))
+              .withColumn("members", F.bit_xor(F.xxhash64("node")).over(same)).where("low != high")
+              # Two similar sets share many signatures; those with the same members are one from here on.
+              .select(F.xxhash64("low", "high", "members").alias("signature"), "node", "size").distinct())
+    shared = stored(shared, "shared-signatures")
 
     # First every set is compared with the one that leads most of its signatures.
-    close = (F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * SIMILARITY)
-
-    def led(rows: DataFrame, turn: int) -> DataFrame:
-        head = F.min(F.struct(F.xxhash64("part", F.lit(turn)), F.xxhash64("node", F.lit(turn)), "node", "size", "part"))
-        return (rows.withColumn("h", head.over(same)).withColumn("other_size", F.col("h.size"))
-                .where((F.col("part") != F.col("h.part")) & close)
-                .groupBy(F.col("h.node").alias("a"), F.col("node").alias("b")).agg(F.count("*").alias("n")))
-
-    best = led(shared, 0).groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a"))
-    links = _verified(best, distinct, docs)
-    left = _merged(shared, links)
-    # Then with other leaders, as long as this still joins many components.
-    turn, found = 1, (first := max(1, links.count()))
-    while found >= FEW_LINKS * first:
-        more = _verified(led(left, turn), distinct, docs)
-        links, turn, found = links.union(more), turn + 1, more.count()
-        left = _merged(left, links)
-    # What still shares a signature across components is compared pair by pair.
-    other = left.select("signature", F.col("node").alias("a"), F.col("size").alias("other_size"),
-                        F.col("part").alias("other_part"))
-    rest = (left.join(other, "signature").where((F.col("other_part") < F.col("part")) & close)
-            .select("a", F.col("node").alias("b")).distinct())
-    links = links.union(_verified(rest, distinct, docs))
+    head = F.min(F.struct(F.xxhash64("node"), "node", "size"))
+    led = (shared.withColumn("h", head.over(same)).withColumn("other_size", F.col("h.size"))
+           .where((F.col("node") != F.col("h.node")) & _close_sizes())
+           .groupBy(F.col("h.node").alias("a"), F.col("node").alias("b")).agg(F.count("*").alias("n")))
+    links = _verified(led.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")), distinct, docs)
+    # Then with all others that share a signature, as long as they are not connected yet.  Where
+    # many share one, the nearest pairs come first, since these join most of the components.
+    left = _apart(shared, links)
+    links = links.union(_verified(_pairs_of_few(left).union(_pairs_of_many(left, distinct, True)), distinct, docs))
+    left = left.where(F.col("members") > PAIRED)
+    if not left.isEmpty():
+        left = _apart(left.select("signature", "node", "size"), links)
+        links = links.union(_verified(_pairs_of_many(left.withColumn("members", F.lit(PAIRED) + F.col("members")), distinct, False),
+                                      distinct, docs))
 
     classes = nodes.drop("sketch").join(components(links), "node", "left").withColumn(
         "class", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
