@@ -33,7 +33,7 @@ OFTEN = (2, 16, 128, 1024)
 #: 64-bit words in a set's sketch.
 SKETCH_WORDS = 32
 #: Sets that share a signature are paired by a join up to this number, beyond it block by block.
-PAIRED, BLOCK = 50, 4_000
+PAIRED, BLOCK = 24, 2_000
 #: Documents to look up beyond this number are joined by a shuffle, not by broadcast.
 BROADCAST_DOCUMENTS = 2_000_000
 
@@ -250,35 +250,50 @@ def _close_sizes() -> F.Column:
     return F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * SIMILARITY
 
 
-def _pairs_of_many(shared: DataFrame, distinct: DataFrame, nearest: bool) -> DataFrame:
+def _shortest_forest(a: np.ndarray, b: np.ndarray, length: np.ndarray, part: np.ndarray) -> np.ndarray:
+    """Which links, the shortest ones, connect all components that the links ``a``, ``b`` connect."""
+    label = np.unique(part, return_inverse=True)[1]
+    left, kept = np.argsort(length, kind="stable"), []
+    while len(left := left[label[a[left]] != label[b[left]]]):
+        # Every component takes its shortest link, then the connected ones become one.
+        ends = np.column_stack([label[a[left]], label[b[left]]]).ravel()
+        chosen = left[np.unique(np.unique(ends, return_index=True)[1] // 2)]
+        kept.append(chosen)
+        root = np.arange(len(label))
+        for x, y in zip(label[a[chosen]], label[b[chosen]]):
+            while root[x] != x:
+                x = root[x]
+            while root[y] != y:
+                y = root[y]
+            root[max(x, y)] = min(x, y)
+        while (root != root[root]).any():
+            root = root[root]
+        label = root[label]
+    return np.concatenate(kept) if kept else left
+
+
+def _pairs_of_many(shared: DataFrame, distinct: DataFrame, forest: bool) -> DataFrame:
     """Pairs of sets in different components that share a common signature and have similar sketches.
 
     The sets are compared in blocks, and only similar ones become rows; with
-    ``nearest``, only the nearest pair of a block between any two components.
+    ``forest``, only enough of a block's pairs to connect the same components.
     """
     def compare(group: pa.Table) -> pa.Table:
         i, j = group.column("i")[0].as_py(), group.column("j")[0].as_py()
         block, size, node, part = (group.column(c).to_numpy() for c in ("block", "size", "node", "part"))
         sketch = group.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(group), -1)
         rows, columns = (np.flatnonzero(block == x) for x in (i, j))
-        columns = columns[np.argsort(size[columns], kind="stable")]
-        a, b, apart = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0, int)]
-        for r in rows:
-            near = columns[np.searchsorted(size[columns], SIMILARITY * size[r] / 100):
-                           np.searchsorted(size[columns], 100 * size[r] / SIMILARITY, "right")]
-            near = near[part[near] != part[r]]
-            n = np.bitwise_count(sketch[near] ^ sketch[r]).sum(axis=1, dtype=np.int64)
-            kept = 7 * n <= size[near] + size[r]
-            a.append(np.full(kept.sum(), r))
-            b.append(near[kept])
-            apart.append(n[kept])
-        a, b, apart = map(np.concatenate, (a, b, apart))
-        if nearest and len(a):
-            one, two = np.minimum(part[a], part[b]), np.maximum(part[a], part[b])
-            order = np.lexsort((apart, two, one))
-            new = np.ones(len(a), bool)
-            new[1:] = (np.diff(one[order]) != 0) | (np.diff(two[order]) != 0)
-            a, b = a[order][new], b[order][new]
+        found, at_once = [], max(1, 50_000 // max(1, len(columns)))
+        for k in range(0, len(rows), at_once):
+            r = rows[k:k + at_once, None]
+            n = np.bitwise_count(sketch[r] ^ sketch[columns]).sum(axis=-1, dtype=np.int64)
+            small, large = np.minimum(size[r], size[columns]), np.maximum(size[r], size[columns])
+            one, two = np.nonzero((part[r] != part[columns]) & (7 * n <= small + large) & (100 * small >= SIMILARITY * large))
+            found.append((r[one, 0], columns[two], n[one, two]))
+        a, b, apart = map(np.concatenate, zip(*found)) if found else np.zeros((3, 0), int)
+        if forest:
+            kept = _shortest_forest(a, b, apart, part)
+            a, b = a[kept], b[kept]
         return pa.table({"a": np.minimum(node[a], node[b]), "b": np.maximum(node[a], node[b])})
 
     many = (shared.where(F.col("members") > PAIRED).join(distinct.select("node", "sketch"), "node")
@@ -336,7 +351,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
            .groupBy(F.col("h.node").alias("a"), F.col("node").alias("b")).agg(F.count("*").alias("n")))
     links = _verified(led.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")), distinct, docs)
     # Then with all others that share a signature, as long as they are not connected yet.  Where
-    # many share one, the nearest pairs come first, since these join most of the components.
+    # many share one, enough pairs to connect similar ones come first, as most of these are links.
     left = _apart(shared, links)
     links = links.union(_verified(_pairs_of_few(left).union(_pairs_of_many(left, distinct, True)), distinct, docs))
     left = left.where(F.col("members") > PAIRED)
