@@ -16,18 +16,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tributary.llm.storage import stored
 from tributary.sources.tables import load_table
 
-#: Labelled texts of each class that a model is fitted on, at most.
-FIT_TEXTS = 4_000
-#: Characters that each of them adds to its dictionary's training text, at most.
-FIT_CHARS = 6_000
-#: Longer texts add pieces of this many characters from hashed places.
+#: Labelled texts of each class that a model is fitted on, at most; they are read whole.
+FIT_TEXTS = 1_500
+#: One in so many of them stays out of the dictionaries, to calibrate scores on.
+LEFT_OUT = 4
+#: Dictionaries are built from pieces of this many bytes.
 PIECE = 2_000
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
@@ -66,14 +66,6 @@ def _dictionary(texts: list[bytes]) -> bytes:
         return b"".join(pieces)[:DICTIONARY_BYTES]
 
 
-def _excerpt() -> Column:
-    """At most FIT_CHARS characters of ``text``, from all over it."""
-    count = F.ceil(F.length("text") / PIECE).cast("int")
-    places = F.transform(F.sequence(F.lit(0), count - 1), lambda i: F.struct(F.xxhash64("hash", i), i.alias("i")))
-    chosen = F.array_sort(F.transform(F.slice(F.array_sort(places), 1, FIT_CHARS // PIECE), lambda p: p["i"]))
-    return F.array_join(F.transform(chosen, lambda i: F.col("text").substr(i * PIECE + 1, F.lit(PIECE))), "")
-
-
 def _compressed_sizes(good: bytes, bad: bytes) -> Callable[[pa.Array], np.ndarray]:
     tools = []
     for content in (good, bad):
@@ -101,29 +93,39 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     """Fit on at most FIT_TEXTS documents of each class, picked by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; others are
-    ignored).  Without a labelled text of either class there is no model.
+    ignored).  Without labelled texts of both classes there is no model.  Scores
+    are calibrated on texts that neither dictionary has seen, if there are any.
     """
     classes = [labels.where(F.col("quality") == q).select("doc_id", F.col("quality").alias("__good")).distinct()
                .orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_TEXTS) for q in (0, 1)]
     # At most 2 * FIT_TEXTS ids, so the texts themselves are not shuffled.
+    # Copies of a text are on the same side, or calibration would see known text.
     picked = stored(docs.select("doc_id", "text").join(F.broadcast(classes[0].union(classes[1])), "doc_id")
-                    .where(F.length("text") > 0).select("text", "__good"), "quality-sample")
-    texts: dict[int, list[bytes]] = {0: [], 1: []}
-    for row in picked.withColumn("hash", F.xxhash64("text")).select(_excerpt().alias("t"), "__good").toLocalIterator():
-        texts[row["__good"]].append(row["t"].encode())
-    if not texts[0] or not texts[1]:
+                    .where(F.length("text") > 0).select("text", "__good").withColumn(
+                        "left_out", F.pmod(F.xxhash64("text"), F.lit(LEFT_OUT)) == 0), "quality-sample")
+
+    def learn(group: pa.Table) -> pa.Table:
+        texts = sorted(t.encode() for t in group.column("text").to_pylist())
+        return pa.table({"good": group.column("__good")[:1].cast(pa.int32()), "dictionary": [_dictionary(texts)]})
+
+    found = {r["good"]: bytes(r["dictionary"]) for r in picked.where("not left_out").groupBy("__good")
+             .applyInArrow(learn, "good int, dictionary binary").collect()}  # one for each class
+    if len(found) < 2:
         return None
-    good, bad = (_dictionary(sorted(texts[q])) for q in (1, 0))
+    good, bad = found[1], found[0]
 
     def measure(batches):
         sizes = _compressed_sizes(good, bad)
         for b in batches:
             s = sizes(b.column("text"))
-            yield pa.record_batch([pa.array(s[:, i]) for i in range(3)] + [b.column("__good").cast(pa.int64())],
-                                  names=["g", "b", "n", "y"])
+            yield pa.record_batch([pa.array(s[:, i]) for i in range(3)] + [b.column("__good").cast(pa.int64()), b.column("left_out")],
+                                  names=["g", "b", "n", "y", "left_out"])
 
-    rows = np.array(picked.mapInArrow(measure, "g long, b long, n long, y long").collect(), np.int64)
+    rows = np.array(picked.mapInArrow(measure, "g long, b long, n long, y long, left_out boolean").collect(), np.int64)
     rows = rows[np.lexsort(rows.T)]
+    unseen = rows[rows[:, 4] == 1]
+    if len(np.unique(unseen[:, 3])) == 2:
+        rows = unseen
     x = _features(rows[:, :3])
     mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-9
     mean[0], scale[0] = 0, 1
