@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from tributary.operators.changelog import sum_changelog
 from tributary.session import work_dir
 from tributary.sources.tables import load_table
+from tributary.sources.versions import named_dir, replace
 from tributary.streaming.sink import latest_per_key, start_update_sink
 from tributary.streaming.stateful import changelog_rows, start_sum_changelog
 from tributary.streaming.topic import table_stream
@@ -104,10 +105,10 @@ def write_changelog_csv(changes: DataFrame, path: str, mode: str = "errorifexist
 def profile_age_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Changelog of the per-(sex, id) age sum over the replayed profile stream,
     with per-group state carried between micro-batches; the changelog is
-    written as headed CSV and returned as read back from it."""
+    written as headed CSV in place of earlier output and returned as read back from it."""
     root = work_dir(spark, "profile-changelog")
     stream = replay_profiles(spark, base_dir, root).where(F.col("id") < 192)
     start_sum_changelog(stream, root, ["sex", "id"], "seq", "age", ["id"], "age_sum",
                         name="profile_age_changelog").awaitTermination()
-    write_changelog_csv(changelog_rows(spark, root), f"{root}/csv")
-    return spark.read.schema(CHANGELOG_SCHEMA).option("header", True).csv(f"{root}/csv")
+    written = replace(changelog_rows(spark, root), named_dir(spark, "profile-age-changes"), write_changelog_csv)
+    return spark.read.schema(CHANGELOG_SCHEMA).option("header", True).csv(written)
