@@ -24,9 +24,11 @@ from tributary.llm.storage import stored
 from tributary.sources.tables import load_table
 
 #: Labelled texts of each class that a model is fitted on, at most; they are read whole.
-FIT_TEXTS = 1_500
+FIT_TEXTS = 4_000
 #: One in so many of them stays out of the dictionaries, to calibrate scores on.
 LEFT_OUT = 4
+#: Weight of the penalty on calibration weights.
+PENALTY = 0.3
 #: Dictionaries are built from pieces of this many bytes.
 PIECE = 2_000
 DICTIONARY_BYTES = 112_640
@@ -83,9 +85,9 @@ def _compressed_sizes(good: bytes, bad: bytes) -> Callable[[pa.Array], np.ndarra
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     w = np.zeros(x.shape[1])
-    for _ in range(50):  # Newton steps with a small penalty, so separable classes converge too
+    for _ in range(50):  # Newton steps with a penalty, so that separable classes don't make scores extreme
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w += np.linalg.solve((x.T * (p * (1 - p))) @ x + 1e-2 * np.eye(len(w)), x.T @ (y - p) - 1e-2 * w)
+        w += np.linalg.solve((x.T * (p * (1 - p))) @ x + PENALTY * np.eye(len(w)), x.T @ (y - p) - PENALTY * w)
     return w
 
 
