@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a longer text is handled on its own.
 SLICE_BYTES = 2 << 20
+SLICE_ROWS = 1_000
 
 _BYTE = np.arange(256)
 #: Anything between ASCII blanks (space and 0x09 to 0x0D).
@@ -74,13 +75,15 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
 
 
 def slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """``(from row, to row, bytes, offsets)`` in pieces of about SLICE_BYTES."""
-    data, offsets = text_bytes(column)
-    row = 0
-    while row < len(column):
-        to = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
-        yield row, to, data[offsets[row]:offsets[to]], offsets[row:to + 1] - offsets[row]
-        row = to
+    """``(from row, to row, bytes, offsets)`` in pieces of about SLICE_BYTES, and SLICE_ROWS at most."""
+    for begin in range(0, len(column), SLICE_ROWS):
+        part = column.slice(begin, SLICE_ROWS)  # only this much is copied at a time
+        data, offsets = text_bytes(part)
+        row = 0
+        while row < len(part):
+            to = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
+            yield begin + row, begin + to, data[offsets[row]:offsets[to]], offsets[row:to + 1] - offsets[row]
+            row = to
 
 
 def split_words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> Words:
