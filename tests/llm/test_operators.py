@@ -192,6 +192,20 @@ def test_language_model_learns_from_all_texts(spark, monkeypatch):
     assert gain > 0.6
 
 
+def test_training_splits_each_text_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            read.add(b.num_rows)
+            yield b
+
+    docs = spark.createDataFrame([(words(i, 30),) for i in range(50)], "text string")
+    v = language_model.vocabulary(language_model.count_words(docs).cache())
+    language_model.fit_network(docs.mapInArrow(counted, "text string"), v)
+    assert read.value == 50  # whatever the number of epochs
+
+
 def test_frequent_words_are_classes_of_their_own(spark):
     docs = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(300)))], "doc_id bigint, text string")
     v = language_model.vocabulary(language_model.count_words(docs).cache())

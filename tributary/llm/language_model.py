@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +31,7 @@ FREQUENT_SHARE = 2.0**-19
 #: Small inputs are trained on in few tasks, so that each has about this many tokens.
 TRAINING_TOKENS = 1_500_000
 EPOCHS, BATCH, NOISE = 3, 1_000, 200
+RATE = 0.1
 SMOOTHING = 0.1
 #: Logits are halved so often before their exponentials are taken.
 HALVINGS = 7
@@ -56,7 +57,7 @@ def _exponentials(halved: np.ndarray) -> np.ndarray:
     Plain products are vectorised on every processor, which exp is not.  The
     relative error stays below 0.0002 for logits up to 10 (without bias).
     """
-    out = halved / np.float32(6)
+    out = halved * np.float32(1 / 6)
     out += np.float32(0.5)
     for _ in range(2):
         out *= halved
@@ -75,19 +76,28 @@ class Network:
     bias: np.ndarray
 
     def log_probability(self, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Natural log-probability of each token's class; texts start at ``first``."""
-        before = contexts(classes, first)
-        out = np.empty(len(classes))
-        output, weight = self.output.T / np.float32(2**HALVINGS), np.exp(self.bias)
-        for i in range(0, len(classes), 256):
-            part = slice(i, i + 256)
-            logits = self.predicted(before[part]) @ output
-            real = logits[np.arange(len(logits)), classes[part]]
-            out[part] = 2**HALVINGS * real - np.log(_exponentials(logits) @ weight)
-        return out + self.bias[classes]
-
-    def predicted(self, before: np.ndarray) -> np.ndarray:
-        return sum(self.context[d][before[:, d]] for d in range(CONTEXT))
+        """Natural log-probability of each token's class; texts start at ``first``.
+
+        The exponential of a sum is a product, so it is taken once for each
+        class at each distance, not for each token.
+        """
+        before = contexts(classes, first).T.astype(np.int64)
+        logits = self.context @ self.output.T
+        real = sum(logits[d][before[d], classes] for d in range(CONTEXT)) + self.bias[classes]
+        factors = np.exp(logits)
+        factors[0] *= np.exp(self.bias)
+        total = np.empty(len(classes), np.float32)
+        product, factor = np.empty((2, 64, len(self.bias)), np.float32)
+        for i in range(0, len(classes), 64):
+            past = before[:, i:i + 64]
+            product, factor = product[:past.shape[1]], factor[:past.shape[1]]
+            factors[0].take(past[0], axis=0, out=product, mode="clip")
+            for d in range(1, CONTEXT):
+                factors[d].take(past[d], axis=0, out=factor, mode="clip")
+                if d < CONTEXT - 1:
+                    product *= factor
+            np.einsum("ij,ij->i", product, factor, out=total[i:i + 64])
+        return real - np.log(total)
 
 
 def contexts(classes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -173,16 +183,6 @@ def _class_shares(v: Vocabulary) -> np.ndarray:
     return size / size.sum()
 
 
-def _step(parameters: np.ndarray, history: np.ndarray, rows: np.ndarray, gradient: np.ndarray, rate: float = 0.1) -> None:
-    """Change some rows of the parameters; steps adapt to the gradients seen so far."""
-    order = np.argsort(rows.astype(np.int16), kind="stable")
-    rows = rows[order]
-    start = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
-    total, rows = np.add.reduceat(gradient[order], start), rows[start]
-    history[rows] += total**2
-    parameters[rows] -= rate * total / np.sqrt(history[rows])
-
-
 def train(state: np.ndarray, shares: np.ndarray, classes: np.ndarray, first: np.ndarray, rng: np.random.Generator) -> None:
     """One pass of noise-contrastive estimation: tell real next tokens from ones drawn by frequency.
 
@@ -190,36 +190,73 @@ def train(state: np.ndarray, shares: np.ndarray, classes: np.ndarray, first: np.
     their gradients, each as CONTEXT + 1 matrices with a row for each class;
     the last one is for next tokens, with the bias as its last column.  All
     tokens of a step share their noise, so a step is a few small matrix products.
+    Steps adapt to the gradients seen so far.
     """
-    (*context, output), (*context_seen, output_seen) = state
-    noise_log = np.log(NOISE * shares).astype(np.float32)
-    before, upto = contexts(classes, first), np.cumsum(shares)
+    parameters, seen = state
+    output, n = parameters[CONTEXT], len(shares)
+    noise_log, upto = np.log(NOISE * shares).astype(np.float32), np.cumsum(shares)
     order = rng.permutation(len(classes))
+    past, classes = contexts(classes, first)[order].T.astype(np.int64), classes[order].astype(np.int64)
+    gradient, spare = np.zeros_like(parameters), np.empty_like(parameters)
+    # Rows are added up as complex numbers, two values at once.
+    pairs = gradient.reshape(-1).view(np.complex64)
+    places = np.arange(len(pairs)).reshape(CONTEXT + 1, n, -1)
+    drawn_noise = np.minimum(np.searchsorted(upto, rng.random((-(-len(order) // BATCH), NOISE)), "right"), n - 1)
     for i in range(0, len(order), BATCH):
-        at = order[i:i + BATCH]
-        real, past = classes[at], before[at]
-        noise = np.minimum(np.searchsorted(upto, rng.random(NOISE), "right"), len(shares) - 1)
-        r = sum(context[d][past[:, d]] for d in range(CONTEXT))
+        real, before = classes[i:i + BATCH], past[:, i:i + BATCH]
+        # Noise that is drawn several times is computed once.
+        times = np.bincount(drawn_noise[i // BATCH])
+        noise = np.flatnonzero(times)
+        r = parameters[0].take(before[0], axis=0)
+        for d in range(1, CONTEXT):
+            r += parameters[d].take(before[d], axis=0)
         r[:, -1] = 1  # meets the bias
-        real_wrong = 1 / (1 + np.exp(noise_log[real] - (r * output[real]).sum(1))) - 1
-        noise_wrong = 1 / (1 + np.exp(noise_log[noise] - r @ output[noise].T))
-        back = (real_wrong[:, None] * output[real] + noise_wrong @ output[noise]) / np.float32(len(at))
+        back, drawn = output.take(real, axis=0), output[noise]
+        real_wrong = 1 / (1 + np.exp(noise_log[real] - np.einsum("ij,ij->i", r, back))) - 1
+        odds = -drawn
+        odds[:, -1] += noise_log[noise]
+        noise_wrong = _exponentials(r @ (odds / np.float32(2**HALVINGS)).T)
+        noise_wrong += 1
+        np.divide(times[noise].astype(np.float32), noise_wrong, out=noise_wrong)
+        back *= real_wrong[:, None]
+        back += noise_wrong @ drawn
+        back /= np.float32(len(real))
         back[:, -1] = 0
-        _step(output, output_seen, np.concatenate([real, noise]),
-              np.concatenate([real_wrong[:, None] * r, noise_wrong.T @ r]) / np.float32(len(at)))
+        gradient[CONTEXT, noise] = noise_wrong.T @ r / np.float32(len(real))
+        r *= (real_wrong / np.float32(len(real)))[:, None]
+        np.add.at(pairs, places[CONTEXT].take(real, axis=0).ravel(), r.view(np.complex64).ravel())
         for d in range(CONTEXT):
-            _step(context[d], context_seen[d], past[:, d], back)
+            np.add.at(pairs, places[d].take(before[d], axis=0).ravel(), back.view(np.complex64).ravel())
+        seen += np.multiply(gradient, gradient, out=spare)
+        gradient /= np.sqrt(seen, out=spare)
+        gradient *= np.float32(RATE)
+        parameters -= gradient
+        gradient[:] = 0
+
+
+def class_numbers(docs: DataFrame, v: Broadcast) -> DataFrame:
+    """``classes``: the class of every token of each text, two bytes each."""
+    def number(batches):
+        for b in batches:
+            for _, first, hashes, groups in _tokens(b.column("text")):
+                classes = _classes(hashes, groups, v.value)[0].astype(np.int16)
+                yield pa.record_batch([pa.Array.from_buffers(pa.binary(), len(first) - 1, [
+                    None, pa.py_buffer((2 * first).astype(np.int32)), pa.py_buffer(classes)])], names=["classes"])
+
+    return docs.select("text").mapInArrow(number, "classes binary")
 
 
 def fit_network(docs: DataFrame, v: Vocabulary) -> Network:
     """Train on all texts: each task on its own ones, with the results averaged after every epoch."""
     n, shares = HEAD + GROUPS, _class_shares(v)
-    state = np.full((2, CONTEXT + 1, n, WIDTH + 1), 1e-3, np.float32)
-    state[0] = np.random.default_rng(5).normal(0, 0.1, state[0].shape)
-    state[0, :CONTEXT, :, -1], state[0, CONTEXT, :, -1] = 0, np.log(shares)
+    width = WIDTH + 1 + (WIDTH + 1) % 2  # an even number, the bias last
+    state = np.full((2, CONTEXT + 1, n, width), 1e-3, np.float32)
+    state[0] = 0
+    state[0, :, :, :WIDTH] = np.random.default_rng(5).normal(0, 0.1, (CONTEXT + 1, n, WIDTH + 1))[:, :, :WIDTH]
+    state[0, CONTEXT, :, -1] = np.log(shares)
     context = docs.sparkSession.sparkContext
-    words = context.broadcast(v)
-    texts = docs.select("text").coalesce(max(1, -(-v.tokens // TRAINING_TOKENS)))
+    numbers = class_numbers(docs, context.broadcast(v)).persist(StorageLevel.DISK_ONLY)
+    texts = numbers.coalesce(max(1, -(-v.tokens // TRAINING_TOKENS)))
 
     def average(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("task")  # the same sum in every run
@@ -234,9 +271,9 @@ def fit_network(docs: DataFrame, v: Vocabulary) -> Network:
             state, tokens, task = start.value.copy(), 0, TaskContext.get().partitionId()
             rng = np.random.default_rng([epoch, task])
             for b in batches:
-                for _, first, hashes, groups in _tokens(b.column("text")):
-                    train(state, shares, _classes(hashes, groups, words.value)[0], first, rng)
-                    tokens += len(hashes)
+                for _, _, data, offsets in slices(b.column("classes")):
+                    train(state, shares, data.view(np.int16), offsets // 2, rng)
+                    tokens += len(data) // 2
             if tokens:
                 rows = np.moveaxis(state, 2, 0).reshape(n, -1)
                 yield pa.record_batch([pa.array(np.arange(n)), pa.array(np.full(n, task)), pa.array(np.full(n, tokens)),
@@ -246,8 +283,9 @@ def fit_network(docs: DataFrame, v: Vocabulary) -> Network:
                  .groupBy("class").applyInArrow(average, "class bigint, state array<float>").toArrow().sort_by("class"))
         if len(means):
             rows = means.column("state").combine_chunks().flatten().to_numpy()
-            state = np.ascontiguousarray(np.moveaxis(rows.reshape(n, 2, CONTEXT + 1, WIDTH + 1), 0, 2))
-    return Network(state[0, :CONTEXT, :, :-1].copy(), state[0, CONTEXT, :, :-1].copy(), state[0, CONTEXT, :, -1].copy())
+            state = np.ascontiguousarray(np.moveaxis(rows.reshape(n, 2, CONTEXT + 1, width), 0, 2))
+    numbers.unpersist()
+    return Network(state[0, :CONTEXT, :, :WIDTH].copy(), state[0, CONTEXT, :, :WIDTH].copy(), state[0, CONTEXT, :, -1].copy())
 
 
 def score_texts(docs: DataFrame, counts: DataFrame, v: Vocabulary, net: Network) -> DataFrame:
