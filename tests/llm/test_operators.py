@@ -2,9 +2,11 @@
 
 import math
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -233,6 +235,17 @@ def test_quality_shows_late_in_long_texts(spark):
     assert all(any(w.encode() in d for w in names[q]) for q, d in ((1, model.good), (0, model.bad)))
 
 
+def test_shingling_needs_little_memory_beside_the_texts():
+    texts = pa.array([words(i, 400) for i in range(2000)])
+    list(jaccard.shingle_sets(texts[:10]))  # tables that are made once
+    tracemalloc.start()
+    for _, hashes, first in jaccard.shingle_sets(texts):
+        jaccard.signatures(hashes, first, np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40e6, peak
+
+
 def test_jaccard_groups_equal_those_of_a_plain_join(spark, monkeypatch):
     """Random documents around a shared passage: far more of them meet than are similar."""
     monkeypatch.setattr(jaccard, "PAIRED", 5)  # so that common signatures are compared block by block

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm.storage import stored
-from tributary.llm.words import NON_BLANK, mixed, slices, split_words
+from tributary.llm.words import NON_BLANK, SLICE_BYTES, mixed, slices, split_words, text_bytes
 from tributary.sources.tables import load_table
 
 #: Words that are classes of their own, and groups for the others.
@@ -30,6 +30,8 @@ CONTEXT, WIDTH = 5, 40
 FREQUENT_SHARE = 2.0**-19
 #: Small inputs are trained on in few tasks, so that each has about this many tokens.
 TRAINING_TOKENS = 1_500_000
+#: Bytes of text whose tokens are shuffled together in training.
+TRAINING_BYTES = 2 << 20
 EPOCHS, BATCH, NOISE = 3, 1_000, 200
 RATE = 0.1
 SMOOTHING = 0.1
@@ -121,9 +123,9 @@ def _groups(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return HEAD + (mixed(key) % np.uint64(GROUPS)).astype(np.int64)
 
 
-def _tokens(column: pa.Array):
+def _tokens(column: pa.Array, size: int = SLICE_BYTES):
     """Per slice: first row, token borders of its texts, hashes and groups, with an end token after each text."""
-    for row, _, data, offsets in slices(column):
+    for row, _, data, offsets in slices(column, size):
         words = split_words(data, offsets, NON_BLANK)
         at = words.first[1:]
         hashes = np.insert(words.hash, at, np.uint64(END))
@@ -235,15 +237,18 @@ def train(state: np.ndarray, shares: np.ndarray, classes: np.ndarray, first: np.
 
 
 def class_numbers(docs: DataFrame, v: Broadcast) -> DataFrame:
-    """``classes``: the class of every token of each text, two bytes each."""
+    """``classes``: the class of every token of each text, two bytes each; texts of a ``part`` are trained on together."""
     def number(batches):
+        part = 0
         for b in batches:
-            for _, first, hashes, groups in _tokens(b.column("text")):
+            for _, first, hashes, groups in _tokens(b.column("text"), TRAINING_BYTES):
+                part += 1
                 classes = _classes(hashes, groups, v.value)[0].astype(np.int16)
-                yield pa.record_batch([pa.Array.from_buffers(pa.binary(), len(first) - 1, [
-                    None, pa.py_buffer((2 * first).astype(np.int32)), pa.py_buffer(classes)])], names=["classes"])
+                yield pa.record_batch([pa.array(np.full(len(first) - 1, part)), pa.Array.from_buffers(
+                    pa.binary(), len(first) - 1, [None, pa.py_buffer((2 * first).astype(np.int32)), pa.py_buffer(classes)])],
+                    names=["part", "classes"])
 
-    return docs.select("text").mapInArrow(number, "classes binary")
+    return docs.select("text").mapInArrow(number, "part bigint, classes binary")
 
 
 def fit_network(docs: DataFrame, v: Vocabulary) -> Network:
@@ -255,8 +260,8 @@ def fit_network(docs: DataFrame, v: Vocabulary) -> Network:
     state[0, :, :, :WIDTH] = np.random.default_rng(5).normal(0, 0.1, (CONTEXT + 1, n, WIDTH + 1))[:, :, :WIDTH]
     state[0, CONTEXT, :, -1] = np.log(shares)
     context = docs.sparkSession.sparkContext
-    numbers = class_numbers(docs, context.broadcast(v)).persist(StorageLevel.DISK_ONLY)
-    texts = numbers.coalesce(max(1, -(-v.tokens // TRAINING_TOKENS)))
+    texts = docs.select("text").coalesce(max(1, -(-v.tokens // TRAINING_TOKENS)))
+    numbers = class_numbers(texts, context.broadcast(v)).persist(StorageLevel.DISK_ONLY)
 
     def average(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("task")  # the same sum in every run
@@ -271,7 +276,9 @@ def fit_network(docs: DataFrame, v: Vocabulary) -> Network:
             state, tokens, task = start.value.copy(), 0, TaskContext.get().partitionId()
             rng = np.random.default_rng([epoch, task])
             for b in batches:
-                for _, _, data, offsets in slices(b.column("classes")):
+                borders = np.flatnonzero(np.diff(b.column("part").to_numpy(), prepend=0, append=0))
+                for begin, end in zip(borders, borders[1:]):
+                    data, offsets = text_bytes(b.column("classes").slice(begin, end - begin))
                     train(state, shares, data.view(np.int16), offsets // 2, rng)
                     tokens += len(data) // 2
             if tokens:
@@ -279,7 +286,7 @@ def fit_network(docs: DataFrame, v: Vocabulary) -> Network:
                 yield pa.record_batch([pa.array(np.arange(n)), pa.array(np.full(n, task)), pa.array(np.full(n, tokens)),
                                        pa.array(list(rows), pa.list_(pa.float32()))], names=["class", "task", "tokens", "state"])
 
-        means = (texts.mapInArrow(learn, "class bigint, task bigint, tokens bigint, state array<float>")
+        means = (numbers.mapInArrow(learn, "class bigint, task bigint, tokens bigint, state array<float>")
                  .groupBy("class").applyInArrow(average, "class bigint, state array<float>").toArrow().sort_by("class"))
         if len(means):
             rows = means.column("state").combine_chunks().flatten().to_numpy()

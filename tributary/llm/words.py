@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a longer text is handled on its own.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 SLICE_ROWS = 1_000
 
 _BYTE = np.arange(256)
@@ -74,14 +74,14 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """``(from row, to row, bytes, offsets)`` in pieces of about SLICE_BYTES, and SLICE_ROWS at most."""
+def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """``(from row, to row, bytes, offsets)`` in pieces of about ``size`` bytes, and SLICE_ROWS at most."""
     for begin in range(0, len(column), SLICE_ROWS):
         part = column.slice(begin, SLICE_ROWS)  # only this much is copied at a time
         data, offsets = text_bytes(part)
         row = 0
         while row < len(part):
-            to = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
+            to = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
             yield begin + row, begin + to, data[offsets[row]:offsets[to]], offsets[row:to + 1] - offsets[row]
             row = to
 
