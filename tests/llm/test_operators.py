@@ -53,6 +53,18 @@ def test_similar_sets_share_a_signature(size):
         assert np.intersect1d(key[of == 0], key[of == 1]).size
 
 
+def test_sketches_tell_large_sets_apart():
+    rng = np.random.default_rng(8)
+    one, two = (np.unique(rng.integers(0, 2**63, 9000).astype(np.uint64)) for _ in range(2))
+    near = np.sort(np.concatenate([one[:8000], two[:100]]))  # half as many cells
+    sets = [one, two, near, one[:100]]
+    found = jaccard.sketches(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+    a, b, c, small = (np.array(found[i].as_py()).view(np.uint64) for i in range(4))
+    assert 7 * np.bitwise_count(a ^ b).sum() > len(one) + len(two)
+    assert 7 * np.bitwise_count(a[:len(c)] ^ a[len(c):] ^ c).sum() <= len(one) + len(near)
+    assert len(small) < len(a)
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (5, 5)], "a bigint, b bigint")
     got = {r["node"]: r["component"] for r in graph.components(links).collect()}

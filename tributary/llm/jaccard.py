@@ -14,12 +14,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.llm.graph import components
 from tributary.llm.storage import stored
-from tributary.llm.vectors import lists
 from tributary.llm.words import NON_BLANK, mixed, sequences, slices, split_words
 from tributary.sources.tables import load_table
 
@@ -30,8 +29,8 @@ SIMILARITY = 75
 COMMON_DOCUMENTS, COMMON_SHINGLES = 2, 1_000_000
 #: Common shingles are told apart by whether they occur at least so often.
 OFTEN = (2, 16, 128, 1024)
-#: 64-bit words in a set's sketch.
-SKETCH_WORDS = 32
+#: 64-bit words in a set's sketch: at least and, for very long texts, at most.
+SKETCH_WORDS = (32, 2_048)
 #: Sets that share a signature are paired by a join up to this number, beyond it block by block.
 PAIRED, BLOCK = 24, 2_000
 #: Documents to look up beyond this number are joined by a shuffle, not by broadcast.
@@ -153,19 +152,27 @@ def signatures(hashes: np.ndarray, first: np.ndarray, common: np.ndarray,
     return np.concatenate([*sets, doc[keep]]), np.concatenate([*out, h[keep]])
 
 
-def sketches(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """For each set, whether an odd number of its shingles falls into each of 2,048 cells.
+def sketches(hashes: np.ndarray, first: np.ndarray) -> pa.ListArray:
+    """For each set, whether an odd number of its shingles falls into each of its cells.
 
-    Two sketches differ in no more cells than the sets differ in shingles.
+    Two sketches differ in no more cells than the sets differ in shingles.  A
+    set has at least as many cells as shingles, so that this tells large sets
+    apart too.  Cells double in number: the halves of a sketch, one laid over
+    the other, are the sketch with half as many.
     """
-    cells, out = 64 * SKETCH_WORDS, np.zeros((len(first) - 1, SKETCH_WORDS), np.int64)
-    for i in range(0, len(out), 1_000):
-        borders = first[i:i + 1_001]
-        doc = np.repeat(np.arange(len(borders) - 1), np.diff(borders))
-        cell = (hashes[borders[0]:borders[-1]] >> np.uint64(7)).astype(np.int64) % cells
-        odd = (np.bincount(doc * cells + cell, minlength=(len(borders) - 1) * cells) & 1).astype(np.uint8)
-        out[i:i + 1_000] = np.packbits(odd).view(np.int64).reshape(-1, SKETCH_WORDS)
-    return out
+    least, most = SKETCH_WORDS
+    n = np.maximum(np.diff(first), 1)
+    words = np.clip(2 ** np.ceil(np.log2(n / 64)), least, most).astype(np.int64)
+    start = np.concatenate([[0], np.cumsum(words)])
+    out = np.empty(start[-1], np.int64)
+    for i in range(0, len(n), 1_000):
+        borders, begin = first[i:i + 1_001], start[i:i + 1_001]
+        count = np.diff(borders)
+        cell = (hashes[borders[0]:borders[-1]] >> np.uint64(7)).astype(np.int64) % np.repeat(64 * words[i:i + 1_000], count)
+        cell += np.repeat(64 * (begin[:-1] - begin[0]), count)
+        odd = (np.bincount(cell, minlength=64 * (begin[-1] - begin[0])) & 1).astype(np.uint8)
+        out[begin[0]:begin[-1]] = np.packbits(odd).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(start.astype(np.int32)), pa.array(out))
 
 
 def _common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -204,8 +211,15 @@ def _verified(pairs: DataFrame, distinct: DataFrame, docs: DataFrame) -> DataFra
     """
     one, two = (distinct.select(F.col("node").alias(x), F.col("sketch").alias(f"sketch_{x}"),
                                 F.col("n_shingles").alias(f"size_{x}")) for x in "ab")
-    apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
-                        lambda total, n: total + n)
+
+    def halved(sketch: str, other: str) -> Column:
+        """The sketch with as many cells as the other one; those of similar sets differ by one doubling at most."""
+        words = F.size(other)
+        return F.when(F.size(sketch) > words, F.zip_with(F.slice(sketch, 1, words), F.slice(sketch, words + 1, words),
+                                                         lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(sketch))
+
+    apart = F.aggregate(F.zip_with(halved("sketch_a", "sketch_b"), halved("sketch_b", "sketch_a"),
+                                   lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
     pairs = stored(pairs.select("a", "b").distinct().join(one, "a").join(two, "b")
                    .where(7 * apart <= F.col("size_a") + F.col("size_b")).select("a", "b"), "close-pairs")
     involved = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
@@ -246,7 +260,7 @@ def _pairs_of_few(shared: DataFrame) -> DataFrame:
             .select("a", F.col("node").alias("b")).distinct())
 
 
-def _close_sizes() -> F.Column:
+def _close_sizes() -> Column:
     return F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * SIMILARITY
 
 
@@ -281,15 +295,27 @@ def _pairs_of_many(shared: DataFrame, distinct: DataFrame, forest: bool) -> Data
     def compare(group: pa.Table) -> pa.Table:
         i, j = group.column("i")[0].as_py(), group.column("j")[0].as_py()
         block, size, node, part = (group.column(c).to_numpy() for c in ("block", "size", "node", "part"))
-        sketch = group.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(group), -1)
-        rows, columns = (np.flatnonzero(block == x) for x in (i, j))
-        found, at_once = [], max(1, 50_000 // max(1, len(columns)))
-        for k in range(0, len(rows), at_once):
-            r = rows[k:k + at_once, None]
-            n = np.bitwise_count(sketch[r] ^ sketch[columns]).sum(axis=-1, dtype=np.int64)
-            small, large = np.minimum(size[r], size[columns]), np.maximum(size[r], size[columns])
-            one, two = np.nonzero((part[r] != part[columns]) & (7 * n <= small + large) & (100 * small >= SIMILARITY * large))
-            found.append((r[one, 0], columns[two], n[one, two]))
+        sketch = group.column("sketch").combine_chunks()
+        words, sketch = sketch.value_lengths().to_numpy(), sketch.flatten().to_numpy().view(np.uint64)
+        start, found = np.cumsum(words) - words, []
+        for w in np.unique(words):
+            # Sets of this many words with each other and with those of twice as many.
+            near = np.flatnonzero((words == w) | (words == 2 * w))
+            cells = np.zeros((len(near), w), np.uint64)
+            for times in (1, 2):
+                of = np.flatnonzero(words[near] == times * w)
+                for half in range(times):
+                    cells[of] ^= sketch[start[near[of], None] + half * w + np.arange(w)]
+            rows, columns = (np.flatnonzero(block[near] == x) for x in (i, j))
+            at_once = max(1, 1_600_000 // (w * max(1, len(columns))))
+            c = near[columns]
+            for k in range(0, len(rows), at_once):
+                r = near[rows[k:k + at_once], None]
+                n = np.bitwise_count(cells[rows[k:k + at_once], None] ^ cells[columns]).sum(axis=-1, dtype=np.int64)
+                small, large = np.minimum(size[r], size[c]), np.maximum(size[r], size[c])
+                one, two = np.nonzero((part[r] != part[c]) & (np.minimum(words[r], words[c]) == w)
+                                      & (7 * n <= small + large) & (100 * small >= SIMILARITY * large))
+                found.append((r[one, 0], c[two], n[one, two]))
         a, b, apart = map(np.concatenate, zip(*found)) if found else np.zeros((3, 0), int)
         if forest:
             kept = _shortest_forest(a, b, apart, part)
@@ -314,7 +340,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         for b in batches:
             for row, h, first in shingle_sets(b.column("text")):
                 yield pa.record_batch([b.column("doc_id").slice(row, len(first) - 1), pa.array(np.diff(first)),
-                                       pa.array(_set_keys(h, first)), lists(sketches(h, first))],
+                                       pa.array(_set_keys(h, first)), sketches(h, first)],
                                       names=["doc_id", "n_shingles", "node", "sketch"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
